@@ -203,3 +203,49 @@ DISTINCT_COUNTS_PER_COLUMN = (
 )
 
 DEDUPE_MANIFEST = "SELECT DISTINCT * FROM manifest"
+
+# Quality and change feed.
+
+_RULES = f"""
+SELECT PassengerId, 'title' AS rule FROM p WHERE {TITLE} NOT IN ({', '.join(f"'{t}'" for t in m.TITLE_CODES)}) OR Name IS NULL
+UNION ALL SELECT PassengerId, 'sex' FROM p WHERE Sex IS NULL OR Sex NOT IN ('male', 'female')
+UNION ALL SELECT PassengerId, 'port' FROM p WHERE Embarked IS NOT NULL AND Embarked NOT IN ('S', 'C', 'Q')
+UNION ALL SELECT PassengerId, 'family' FROM p WHERE SibSp IS NULL OR Parch IS NULL
+UNION ALL SELECT PassengerId, 'class' FROM p WHERE Pclass IS NULL OR Pclass NOT IN (1, 2, 3)
+UNION ALL SELECT PassengerId, 'label' FROM p WHERE Survived IS NULL OR Survived NOT IN (0, 1)"""
+
+VALIDATE_MANIFEST_ROWS = f"WITH {PASSENGERS} {_RULES}"
+
+_ATTRS = ", ".join(m.ATTRIBUTES)
+
+CHANGES = "c AS (SELECT DISTINCT * FROM manifest_changes)"
+
+
+def _latest(upto: str = "") -> str:
+    where = f"WHERE changed_at <= {upto}" if upto else ""
+    return f"""WITH {PASSENGERS}, {CHANGES},
+v AS (SELECT PassengerId, 0 AS src, CAST(NULL AS TIMESTAMPTZ) AS made, CAST(NULL AS BIGINT) AS cid, 'base' AS op, {_ATTRS} FROM p
+      UNION ALL SELECT PassengerId, 1, changed_at, change_id, op, {_ATTRS} FROM c {where}),
+w AS (SELECT *, row_number() OVER (PARTITION BY PassengerId ORDER BY src DESC, made DESC, cid DESC) AS rn FROM v)
+SELECT PassengerId, {_ATTRS} FROM w WHERE rn = 1 AND op <> 'delete'"""
+
+
+UPSERT_MANIFEST_CHANGES = _latest()
+MANIFEST_AS_OF = _latest("TIMESTAMPTZ '2026-06-01 00:00:00+00'")
+
+PASSENGER_CHANGE_HISTORY = f"""WITH {PASSENGERS}, {CHANGES},
+v AS (SELECT PassengerId, 0 AS src, CAST(NULL AS BIGINT) AS change_id, 'base' AS op, CAST(NULL AS TIMESTAMPTZ) AS valid_from, {_ATTRS} FROM p
+      UNION ALL SELECT PassengerId, 1, change_id, op, changed_at,
+      {', '.join(f"CASE WHEN op = 'delete' THEN NULL ELSE {a} END" for a in m.ATTRIBUTES)} FROM c),
+o AS (SELECT *, row_number() OVER (PARTITION BY PassengerId ORDER BY src, valid_from, change_id) AS rn,
+             max(CASE WHEN src = 0 THEN 1 ELSE 0 END) OVER (PARTITION BY PassengerId) AS hb,
+             lead(valid_from) OVER (PARTITION BY PassengerId ORDER BY src, valid_from, change_id) AS valid_to,
+             lead(src) OVER (PARTITION BY PassengerId ORDER BY src, valid_from, change_id) AS nxt FROM v)
+SELECT PassengerId, CAST(rn - hb AS INTEGER) AS version, change_id, op, valid_from, valid_to, nxt IS NULL AS is_current, {_ATTRS} FROM o"""
+
+LATE_CHANGE_REPORT = f"""WITH {CHANGES}
+SELECT a.change_id, a.PassengerId, a.changed_at, a.arrived_at, count(*) AS overtaken_by
+FROM c a JOIN c b ON a.PassengerId = b.PassengerId
+ AND (b.changed_at > a.changed_at OR (b.changed_at = a.changed_at AND b.change_id > a.change_id))
+ AND b.arrived_at < a.arrived_at
+GROUP BY 1, 2, 3, 4"""
