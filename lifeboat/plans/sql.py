@@ -249,3 +249,62 @@ FROM c a JOIN c b ON a.PassengerId = b.PassengerId
  AND (b.changed_at > a.changed_at OR (b.changed_at = a.changed_at AND b.change_id > a.change_id))
  AND b.arrived_at < a.arrived_at
 GROUP BY 1, 2, 3, 4"""
+
+# Raw CSV exports. Fields are found by splitting at every comma and gluing
+# pieces back together while the running count of quotes is odd.
+
+
+def _convert(v: str, name: str) -> str:
+    t = m.COLUMN_TYPES[name].simpleString()
+    if t in ("int", "bigint"):
+        duck = "INTEGER" if t == "int" else "BIGINT"
+        return f"CASE WHEN {v} <> '' AND regexp_full_match({v}, '-?[0-9]+') THEN TRY_CAST({v} AS {duck}) END"
+    if t == "double":
+        return f"CASE WHEN {v} <> '' AND regexp_full_match({v}, '-?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST({v} AS DOUBLE) END"
+    return f"CASE WHEN {v} <> '' THEN {v} END"
+
+
+_FIELD_PIVOT = ",\n       ".join(f"max(CASE WHEN fno = {i} THEN v END) AS f{i}" for i in range(len(m.COLUMNS)))
+_TYPED = ",\n       ".join(f"{_convert(f'f{i}', c)} AS {c}" for i, c in enumerate(m.COLUMNS))
+_BAD = " OR ".join(f"(f{i} <> '' AND ({_convert(f'f{i}', c)}) IS NULL)" for i, c in enumerate(m.COLUMNS))
+
+PARSED_LINES = f"""
+b AS (SELECT line_id, file_name, line_no, line,
+             CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS b0 FROM manifest_lines),
+k AS (SELECT *, CASE WHEN suffix(b0, chr(13)) THEN substr(b0, 1, length(b0) - 1) ELSE b0 END AS c FROM b),
+k2 AS (SELECT *, CASE WHEN c = '' OR c = '{m.HEADER}' THEN 'skipped' ELSE 'data' END AS kind,
+              (length(c) - length(replace(c, '"', ''))) % 2 = 1 AS unclosed FROM k),
+pc AS (SELECT line_id, unnest(string_split(c, ',')) AS piece, unnest(range(1, len(string_split(c, ',')) + 1)) AS idx
+       FROM k2 WHERE kind = 'data'),
+pq AS (SELECT *, sum(length(piece) - length(replace(piece, '"', ''))) OVER (PARTITION BY line_id ORDER BY idx) % 2 AS par FROM pc),
+pf AS (SELECT *, coalesce(sum(CASE WHEN par = 0 THEN 1 ELSE 0 END) OVER (PARTITION BY line_id ORDER BY idx
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS fno FROM pq),
+fr AS (SELECT line_id, fno, string_agg(piece, ',' ORDER BY idx) AS raw FROM pf GROUP BY 1, 2),
+fv AS (SELECT line_id, fno, CASE WHEN length(raw) >= 2 AND starts_with(raw, '"') AND suffix(raw, '"')
+              THEN replace(substr(raw, 2, length(raw) - 2), '""', '"') ELSE raw END AS v FROM fr),
+fl AS (SELECT line_id, count(*) AS nf,
+       {_FIELD_PIVOT}
+       FROM fv GROUP BY line_id),
+parsed AS (SELECT k2.line_id, k2.file_name, k2.line_no, k2.line, k2.kind,
+       CASE WHEN k2.kind <> 'data' THEN NULL
+            WHEN k2.unclosed OR fl.nf <> {len(m.COLUMNS)} THEN 'field_count'
+            WHEN {_BAD} THEN 'bad_value' END AS reason,
+       {_TYPED}
+       FROM k2 LEFT JOIN fl USING (line_id))"""
+
+_POSITIONAL = ", ".join(m.COLUMNS)
+
+INGEST_MANIFEST_CSV = f"""WITH {PARSED_LINES}
+SELECT file_name, line_no, {_POSITIONAL} FROM parsed WHERE kind = 'data' AND reason IS NULL"""
+
+INGEST_REJECTED_LINES = f"""WITH {PARSED_LINES}
+SELECT file_name, line_no, line, reason FROM parsed WHERE reason IS NOT NULL"""
+
+CONFORM_POSITIONAL_IMPORT = f"""WITH {PARSED_LINES}
+SELECT file_name, line_no, {_POSITIONAL} FROM parsed WHERE kind = 'data' AND (reason IS NULL OR reason <> 'field_count')"""
+
+INGEST_FILE_SUMMARY = f"""WITH {PARSED_LINES}
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE kind = 'skipped') AS skipped,
+       count(*) FILTER (WHERE kind = 'data' AND reason IS NULL) AS valid,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
+FROM parsed GROUP BY file_name"""
