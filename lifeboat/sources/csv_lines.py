@@ -24,8 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A comma is a separator when an even number of quotes follows it (so it is outside quotes).
-SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# One field after its leading comma: characters other than comma and quote, or
+# whole quoted segments (which may hold commas). Matching it repeatedly over
+# "," + line yields the fields in one linear pass.
+FIELD = r',((?:[^,"]++|"[^"]*+")*+)'
 INTEGER_TEXT = r"^-?[0-9]+$"
 DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -57,35 +59,55 @@ def convert(text: Column, dtype: T.DataType) -> Column:
     return F.when(text != "", value)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than cores.
+
+    Parsing is CPU-bound; a small export table read as one split would
+    otherwise parse in a single task. Large inputs already have at least as
+    many splits as cores and are left untouched (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_lines(lines: DataFrame, schema: T.StructType, header: str, line_col: str = "line") -> DataFrame:
     """Annotate every line: ``_kind`` (skipped or data), ``reason`` (null when valid) and
     one typed column per schema field (null when missing, empty or not convertible).
     """
+    lines = spread(lines)
     cleaned = clean(F.col(line_col))
     quotes = F.length(cleaned) - F.length(F.regexp_replace(cleaned, '"', ""))
-    staged = lines.withColumn("_clean", cleaned).withColumn(
-        "_kind",
-        F.when((F.col("_clean") == "") | (F.col("_clean") == header), F.lit(SKIPPED)).otherwise(F.lit(DATA)),
-    ).withColumn("_unclosed", (quotes % 2) == 1).withColumn(
-        "_fields", F.transform(F.split(F.col("_clean"), SEPARATOR, -1), unquote)
+    # The split runs inside a generator so that its result is a materialised
+    # column: filters on the outcome (pushed below later projections) then
+    # read the fields instead of splitting the line again for every reference.
+    split = F.struct(
+        cleaned.alias("_clean"),
+        ((quotes % 2) == 1).alias("_unclosed"),
+        F.transform(F.regexp_extract_all(F.concat(F.lit(","), cleaned), F.lit(FIELD), 1), unquote).alias("_fields"),
     )
     n = len(schema.fields)
-    right_count = (F.size("_fields") == n) & ~F.col("_unclosed")
-    typed, bad = [], []
-    for i, field in enumerate(schema.fields):
-        text = F.when(right_count, F.col("_fields")[i])
-        value = convert(text, field.dataType)
-        typed.append(value.alias(field.name))
-        bad.append((text != "") & value.isNull())
+    staged = lines.select("*", F.inline(F.array(split))).select(
+        "*",
+        F.when((F.col("_clean") == "") | (F.col("_clean") == header), F.lit(SKIPPED)).otherwise(F.lit(DATA)).alias("_kind"),
+        ((F.size("_fields") == n) & ~F.col("_unclosed")).alias("_ok"),
+    )
+    texts = [F.when(F.col("_ok"), F.col("_fields")[i]) for i in range(n)]
+    typed = staged.select(
+        "*",
+        *[t.alias(f"_t{i}") for i, t in enumerate(texts)],
+        *[convert(t, f.dataType).alias(f.name) for t, f in zip(texts, schema.fields)],
+    )
     any_bad = F.lit(False)
-    for b in bad:
-        any_bad = any_bad | F.coalesce(b, F.lit(False))
+    for i, f in enumerate(schema.fields):
+        any_bad = any_bad | F.coalesce((F.col(f"_t{i}") != "") & F.col(f.name).isNull(), F.lit(False))
     reason = (
         F.when(F.col("_kind") != DATA, F.lit(None).cast("string"))
-        .when(~right_count, F.lit(FIELD_COUNT))
+        .when(~F.col("_ok"), F.lit(FIELD_COUNT))
         .when(any_bad, F.lit(BAD_VALUE))
     )
-    return staged.select("*", reason.alias("reason"), *typed).drop("_clean", "_unclosed", "_fields")
+    return typed.select(*lines.columns, "_kind", reason.alias("reason"), *schema.fieldNames())
 
 
 def valid_rows(parsed: DataFrame, schema: T.StructType, keys: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
