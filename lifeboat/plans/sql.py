@@ -308,3 +308,45 @@ SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE kind = 'skipped') AS
        count(*) FILTER (WHERE kind = 'data' AND reason IS NULL) AS valid,
        count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
 FROM parsed GROUP BY file_name"""
+
+# Models.
+
+SPLIT = "CASE WHEN ('0x' || substr(md5('{seed}:' || CAST(PassengerId AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0 < 0.2 THEN 'test' ELSE 'train' END"
+
+TRAIN_TEST_SPLIT = f"WITH {PASSENGERS} SELECT PassengerId, {SPLIT.format(seed=m.DEFAULT_SEED)} AS split FROM p"
+
+LABEL_INDEX = f"""WITH {PASSENGERS},
+c AS (SELECT Survived, count(*) AS passengers FROM p WHERE Survived IS NOT NULL GROUP BY Survived)
+SELECT Survived, passengers,
+       CAST(row_number() OVER (ORDER BY passengers DESC, CAST(Survived AS VARCHAR)) - 1 AS DOUBLE) AS label_index FROM c"""
+
+_COMPLETE = " AND ".join(f"{c} IS NOT NULL" for c in m.FEATURES)
+
+ASSEMBLE_FEATURES = f"""WITH f AS ({FEATURE_TABLE})
+SELECT PassengerId, Survived, [{', '.join(m.FEATURES)}] AS features FROM f WHERE {_COMPLETE}"""
+
+_NB_PARAMS = f"""f AS ({FEATURE_TABLE}),
+t AS (SELECT * FROM f WHERE {_COMPLETE} AND Survived IS NOT NULL),
+n AS (SELECT count(*) AS big_n FROM t),
+c AS (SELECT Survived, count(*) AS nc, {', '.join(f'sum({x}) AS s_{x}' for x in m.FEATURES)},
+             sum({' + '.join(m.FEATURES)}) AS sc FROM t GROUP BY Survived),
+nb AS ({' UNION ALL '.join(
+    f"SELECT Survived, '{x}' AS feature, ln((nc + 1.0) / (big_n + 2)) AS log_prior, ln((s_{x} + 1.0) / (sc + 7)) AS log_weight FROM c CROSS JOIN n"
+    for x in m.FEATURES)})"""
+
+NAIVE_BAYES_MODEL = f"WITH {PASSENGERS}, {statistics_ctes()}, {_NB_PARAMS} SELECT * FROM nb"
+
+NAIVE_BAYES_PREDICTIONS = f"""WITH {PASSENGERS}, {statistics_ctes()}, {_NB_PARAMS},
+w AS (SELECT Survived AS cls, {', '.join(f"max(CASE WHEN feature = '{x}' THEN log_weight END) AS w_{x}" for x in m.FEATURES)},
+             max(log_prior) AS prior FROM nb GROUP BY Survived),
+s AS (SELECT f.PassengerId, f.Survived, w.cls, w.prior + {' + '.join(f'f.{x} * w.w_{x}' for x in m.FEATURES)} AS score,
+             {' AND '.join(f'f.{x} IS NOT NULL' for x in m.FEATURES)} AS ok
+      FROM f CROSS JOIN w),
+top AS (SELECT (SELECT Survived FROM c ORDER BY nc DESC, CAST(Survived AS VARCHAR) LIMIT 1) AS major)
+SELECT PassengerId, Survived,
+       CASE WHEN bool_and(ok) THEN CAST(CASE WHEN max(score) FILTER (WHERE cls = 1) > max(score) FILTER (WHERE cls = 0) THEN 1
+                                              WHEN max(score) FILTER (WHERE cls = 1) < max(score) FILTER (WHERE cls = 0) THEN 0
+                                              ELSE (SELECT major FROM top) END AS INTEGER) END AS prediction,
+       CASE WHEN bool_and(ok) THEN exp(max(score) FILTER (WHERE cls = 1))
+            / (exp(max(score) FILTER (WHERE cls = 0)) + exp(max(score) FILTER (WHERE cls = 1))) END AS probability
+FROM s GROUP BY PassengerId, Survived"""
