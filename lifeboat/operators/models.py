@@ -118,24 +118,30 @@ def score(model: PipelineModel, df: DataFrame, features: Sequence[str], keep: Se
     """Predict raw labels for every row of ``df``: ``keep`` columns, ``prediction`` (int) and
     ``probability`` (of raw label 1), both null when a feature is null.
 
-    Rows with a missing feature bypass the model, so the job never fails on
-    them; the two parts are unioned, not joined.
+    Rows with a missing feature are scored with zeros in its place and then
+    masked, so the job never fails on them and the input is read in a single
+    branch (which also lets streaming inputs be scored).
     """
     labels = labels_of(model)
     scorer = PipelineModel(stages=[model.stages[0], model.stages[2]])
-    complete = complete_rows(df, features)
-    scored = scorer.transform(df.where(complete))
+    safe = df.select(
+        *keep,
+        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in features],
+        complete_rows(df, features).alias("_complete"),
+    )
+    scored = scorer.transform(safe)
     raw = F.array(*[F.lit(int(float(v))) for v in labels])
     prediction = F.element_at(raw, F.col("prediction").cast("int") + 1)
     if "1" in labels:
         p1 = vector_to_array(F.col("probability"))[labels.index("1")]
     else:
         p1 = F.lit(0.0)
-    done = scored.select(*keep, prediction.cast("int").alias("prediction"), p1.cast("double").alias("probability"))
-    missing = df.where(~complete).select(
-        *keep, F.lit(None).cast("int").alias("prediction"), F.lit(None).cast("double").alias("probability")
+    ok = F.col("_complete")
+    return scored.select(
+        *keep,
+        F.when(ok, prediction).cast("int").alias("prediction"),
+        F.when(ok, p1).cast("double").alias("probability"),
     )
-    return done.unionByName(missing)
 
 
 def accuracy(predictions: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
