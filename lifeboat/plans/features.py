@@ -246,3 +246,13 @@ def fare_level(spark: SparkSession, data_dir: str) -> DataFrame:
     p = m.passengers(spark, data_dir)
     q1, q2, q3 = _fare_quartiles(p)
     return p.select(m.ID, bin_edges(F.coalesce(F.col("Fare"), q2), [q1, q2, q3]).alias("Fare"))
+
+
+def feature_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers per value of each model feature (null its own value), from one pass over the features."""
+    p = m.passengers(spark, data_dir)
+    f = encode_passengers(p, fit_feature_statistics(p))
+    long = f.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("int").alias("code")) for c in m.FEATURES
+    ])))
+    return long.groupBy("feature", "code").agg(F.count(F.lit(1)).alias("passengers"))

@@ -336,17 +336,31 @@ nb AS ({' UNION ALL '.join(
 
 NAIVE_BAYES_MODEL = f"WITH {PASSENGERS}, {statistics_ctes()}, {_NB_PARAMS} SELECT * FROM nb"
 
-NAIVE_BAYES_PREDICTIONS = f"""WITH {PASSENGERS}, {statistics_ctes()}, {_NB_PARAMS},
+def _nb_predictions(features_cte: str, with_label: bool) -> str:
+    lab = "f.Survived, " if with_label else ""
+    group = "PassengerId, Survived" if with_label else "PassengerId"
+    return f"""WITH {PASSENGERS}, {statistics_ctes()}, {_NB_PARAMS}, {features_cte}
 w AS (SELECT Survived AS cls, {', '.join(f"max(CASE WHEN feature = '{x}' THEN log_weight END) AS w_{x}" for x in m.FEATURES)},
              max(log_prior) AS prior FROM nb GROUP BY Survived),
-s AS (SELECT f.PassengerId, f.Survived, w.cls, w.prior + {' + '.join(f'f.{x} * w.w_{x}' for x in m.FEATURES)} AS score,
-             {' AND '.join(f'f.{x} IS NOT NULL' for x in m.FEATURES)} AS ok
-      FROM f CROSS JOIN w),
+s AS (SELECT g.PassengerId, {lab.replace('f.', 'g.')}w.cls, w.prior + {' + '.join(f'g.{x} * w.w_{x}' for x in m.FEATURES)} AS score,
+             {' AND '.join(f'g.{x} IS NOT NULL' for x in m.FEATURES)} AS ok
+      FROM g CROSS JOIN w),
 top AS (SELECT (SELECT Survived FROM c ORDER BY nc DESC, CAST(Survived AS VARCHAR) LIMIT 1) AS major)
-SELECT PassengerId, Survived,
+SELECT {group},
        CASE WHEN bool_and(ok) THEN CAST(CASE WHEN max(score) FILTER (WHERE cls = 1) > max(score) FILTER (WHERE cls = 0) THEN 1
                                               WHEN max(score) FILTER (WHERE cls = 1) < max(score) FILTER (WHERE cls = 0) THEN 0
                                               ELSE (SELECT major FROM top) END AS INTEGER) END AS prediction,
        CASE WHEN bool_and(ok) THEN exp(max(score) FILTER (WHERE cls = 1))
             / (exp(max(score) FILTER (WHERE cls = 0)) + exp(max(score) FILTER (WHERE cls = 1))) END AS probability
-FROM s GROUP BY PassengerId, Survived"""
+FROM s GROUP BY {group}"""
+
+
+NAIVE_BAYES_PREDICTIONS = _nb_predictions("g AS (SELECT * FROM f),", True)
+
+# Unlabelled passengers scored by the naive Bayes model of the labelled manifest.
+UNLABELLED_NAIVE_BAYES_PREDICTIONS = _nb_predictions(
+    "u AS (SELECT DISTINCT * FROM manifest_unlabelled), g AS (" + features_select("u", False) + "),", False
+)
+
+FEATURE_CODE_COUNTS = f"""WITH f AS ({FEATURE_TABLE})
+{' UNION ALL '.join(f"SELECT '{x}' AS feature, {x} AS code, count(*) AS passengers FROM f GROUP BY {x}" for x in m.FEATURES)}"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck_rows, spark_rows
+from compare import duck_rows, spark_rows
 from lifeboat.plans import changes as c
 from lifeboat.plans import sql
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_rows, spark_rows
+from compare import duck_rows, spark_rows
 from lifeboat.plans import ingest as i
 from lifeboat.plans import manifest as m
 from lifeboat.plans import sql

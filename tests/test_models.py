@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from conftest import duck_rows, spark_rows
+from compare import duck_rows, spark_rows
 from lifeboat.operators import models as ml
 from lifeboat.plans import manifest as m
 from lifeboat.plans import models as mo

@@ -9,7 +9,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import duck_rows, normalized, spark_rows
+from compare import duck_rows, normalized, spark_rows
 from lifeboat.plans import manifest as m
 from lifeboat.plans import sql
 from lifeboat.streaming import jobs as j
