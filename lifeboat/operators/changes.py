@@ -119,34 +119,6 @@ def version_history(
     return out.select(key, "version", change_id, op, "valid_from", "valid_to", "is_current", *attrs)
 
 
-def _overtaken_counts(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For one key: per change, the number of later-made changes that arrived earlier.
-
-    Changes are visited from the latest-made back; a Fenwick tree over arrival
-    ranks counts, among those already visited, the ones that arrived earlier.
-    O(m log m) for m changes of the key.
-    """
-    pdf = pdf.sort_values(["_at", "_id"], ascending=[False, False], kind="mergesort")
-    arrivals = pdf["_arr"].to_numpy()
-    ranks = pd.Series(arrivals).rank(method="min").to_numpy().astype("int64")
-    size = int(ranks.max()) if len(ranks) else 0
-    tree = [0] * (size + 1)
-    counts = []
-    for r in ranks:
-        i, total = int(r) - 1, 0
-        while i > 0:
-            total += tree[i]
-            i -= i & -i
-        counts.append(total)
-        i = int(r)
-        while i <= size:
-            tree[i] += 1
-            i += i & -i
-    out = pdf[["_id"]].copy()
-    out["_late_by"] = counts
-    return out
-
-
 def late_changes(
     changes: DataFrame,
     key: str,
@@ -172,9 +144,33 @@ def late_changes(
     late = flagged.where("_late")
     keys = late.select("_key").distinct()
     subject = flagged.join(keys, "_key", "left_semi").select("_key", "_id", "_at", "_arr")
-    counted = subject.groupBy("_key").applyInPandas(
-        lambda pdf: _overtaken_counts(pdf), "_id long, _late_by long"
-    )
+
+    def overtaken_counts(pdf: pd.DataFrame) -> pd.DataFrame:
+        # For one key: per change, the number of later-made changes that
+        # arrived earlier. Changes are visited from the latest-made back; a
+        # Fenwick tree over arrival ranks counts the already visited ones that
+        # arrived earlier. O(m log m) for m changes. Defined here so it is
+        # shipped to executors by value.
+        pdf = pdf.sort_values(["_at", "_id"], ascending=[False, False], kind="mergesort")
+        ranks = pdf["_arr"].rank(method="min").to_numpy().astype("int64")
+        size = int(ranks.max()) if len(ranks) else 0
+        tree = [0] * (size + 1)
+        counts = []
+        for r in ranks:
+            i, total = int(r) - 1, 0
+            while i > 0:
+                total += tree[i]
+                i -= i & -i
+            counts.append(total)
+            i = int(r)
+            while i <= size:
+                tree[i] += 1
+                i += i & -i
+        out = pdf[["_id"]].copy()
+        out["_late_by"] = counts
+        return out
+
+    counted = subject.groupBy("_key").applyInPandas(overtaken_counts, "_id long, _late_by long")
     return late.join(counted, "_id").select(
         F.col("_id").alias(change_id), F.col("_key").alias(key), F.col("_at").alias(changed_at),
         F.col("_arr").alias(arrived_at), F.col("_late_by").alias("overtaken_by"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -77,12 +78,20 @@ def distinct_counts(
     """One row per column with its number of distinct non-null values.
 
     Exact counts use one distinct aggregation per column (Spark expands the rows
-    once and de-duplicates map-side). ``approx=True`` uses HyperLogLog++ with
-    relative standard deviation ``rsd``: a single pass with fixed memory.
+    once and de-duplicates map-side). ``approx=True`` uses one mergeable
+    HyperLogLog sketch per column (DataSketches, ``2^k`` buckets with relative
+    standard error about ``1.04 / sqrt(2^k)`` <= ``rsd``): a single pass, a few
+    kilobytes of state per column and task, no shuffle of values. Doubles are
+    sketched through a 64-bit hash of the value (``-0.0`` folded into ``0.0``).
     """
     cols = _columns(df, cols)
     if approx:
-        aggs = [F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}") for i, c in enumerate(cols)]
+        lg_k = min(21, max(4, math.ceil(math.log2((1.04 / rsd) ** 2))))
+        types = {f.name: f.dataType for f in df.schema.fields}
+        aggs = [
+            F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_key(F.col(c), types[c]), lg_k)).alias(f"_d{i}")
+            for i, c in enumerate(cols)
+        ]
     else:
         aggs = [F.count_distinct(F.col(c)).alias(f"_d{i}") for i, c in enumerate(cols)]
     wide = df.agg(*aggs)
@@ -93,6 +102,15 @@ def distinct_counts(
     return wide.select(F.inline(F.array(*pairs)))
 
 
+def _sketch_key(col, dtype):
+    """A value the HLL sketch accepts (integer, string or binary) that is equal exactly when values are."""
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return col
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return F.when(col.isNotNull(), F.xxhash64(col.cast("double") + F.lit(0.0)))
+    return F.when(col.isNotNull(), F.xxhash64(col))
+
+
 def value_counts(df: DataFrame, cols: Sequence[str], count_name: str = "count") -> DataFrame:
     """Rows per distinct combination of ``cols`` (null is its own value)."""
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_name))

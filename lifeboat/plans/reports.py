@@ -198,7 +198,7 @@ def distinct_counts_per_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_counts_per_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog estimate (about 1% standard error) of distinct non-null values per column."""
+    """HyperLogLog estimate (under 1% standard error) of distinct non-null values per column."""
     return distinct_counts(m.manifest(spark, data_dir), approx=True, rsd=0.01)
 
 

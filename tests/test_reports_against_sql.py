@@ -54,3 +54,27 @@ def test_job_matches_reference_sql(spark, sf01, job, reference):
 @pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, job, reference):
     assert spark_rows(job(spark, odd_dir)) == duck_rows(odd_dir, reference)
+
+
+def test_approx_distinct_counts_within_five_percent(spark, sf01):
+    exact = {x.column_name: x.distinct_values for x in r.distinct_counts_per_column(spark, sf01).collect()}
+    approx = {x.column_name: x.distinct_values for x in r.approx_distinct_counts_per_column(spark, sf01).collect()}
+    assert set(exact) == set(approx)
+    for c, e in exact.items():
+        assert (approx[c] == 0) if e == 0 else abs(approx[c] - e) <= 0.05 * e, c
+
+
+def test_approx_quantiles_within_rank_error(spark, sf01):
+    import bisect
+
+    from lifeboat.plans import manifest as m
+
+    fares = sorted(x.Fare for x in m.passengers(spark, sf01).where("Fare IS NOT NULL").select("Fare").collect())
+    n = len(fares)
+    row = r.approx_fare_quartiles(spark, sf01).collect()[0]
+    assert row.fares == n
+    for p, q in zip((0.25, 0.5, 0.75), (row.q1, row.q2, row.q3)):
+        assert q in fares
+        below = bisect.bisect_left(fares, q)
+        at_or_below = bisect.bisect_right(fares, q)
+        assert below <= p * n + 0.001 * n and at_or_below >= p * n - 0.001 * n
