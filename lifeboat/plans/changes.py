@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lifeboat.operators.dedupe import drop_copies
 from lifeboat.operators.changes import as_of, late_changes, latest_state, version_history
 from lifeboat.operators.validate import failed_rules
 from lifeboat.plans import manifest as m
@@ -27,7 +28,7 @@ DEFAULT_AS_OF = datetime(2026, 6, 1, 0, 0, 0)
 
 def changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correction feed with each change once (redeliveries are identical copies)."""
-    return m.read_table(spark, data_dir, "manifest_changes").dropDuplicates(["change_id"])
+    return drop_copies(m.read_table(spark, data_dir, "manifest_changes"), "change_id")
 
 
 def dedupe_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def passenger_rules():
 
 def validate_manifest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers failing an encoding rule, one row per failed rule, written to the quarantine table."""
-    flagged = failed_rules(m.passengers(spark, data_dir), [m.ID], passenger_rules())
+    flagged = failed_rules(m.passengers(spark, data_dir, columns=["Name", "Sex", "Embarked", "SibSp", "Parch", "Pclass", m.LABEL]), [m.ID], passenger_rules())
     return write_table(flagged, output_path(spark, data_dir, "tables", QUARANTINE_TABLE))
 
 

@@ -31,6 +31,9 @@ from lifeboat.operators.quantiles import exact_quantiles
 from lifeboat.plans import manifest as m
 from lifeboat.workspace import output_path, table_complete, write_table
 
+# Columns the fitted statistics read.
+STATISTIC_INPUTS = ["Pclass", "Sex", "Age", "Fare", "Embarked"]
+
 STATISTICS_TABLE = "feature_statistics"
 FEATURE_TABLE = "features"
 UNLABELLED_FEATURE_TABLE = "unlabelled_features"
@@ -143,13 +146,13 @@ def stored_statistics(spark: SparkSession, data_dir: str, passengers: DataFrame
     if table_complete(spark, path):
         return spark.read.parquet(path)
     if passengers is None:
-        passengers = m.passengers(spark, data_dir)
+        passengers = m.passengers(spark, data_dir, columns=STATISTIC_INPUTS)
     return write_table(fit_feature_statistics(passengers).coalesce(1), path)
 
 
 def fitted_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every feature statistic on the labelled manifest and store the table for later scoring runs."""
-    p = m.passengers(spark, data_dir)
+    p = m.passengers(spark, data_dir, columns=STATISTIC_INPUTS)
     return write_table(fit_feature_statistics(p).coalesce(1), statistics_path(spark, data_dir))
 
 
@@ -160,7 +163,7 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     passengers are kept (memory, spilling to disk) so the three statistics and
     the encoding read the manifest once.
     """
-    p = m.passengers(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    p = m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = write_table(fit_feature_statistics(p).coalesce(1), statistics_path(spark, data_dir))
         return write_table(encode_passengers(p, stats), output_path(spark, data_dir, "tables", FEATURE_TABLE))
@@ -175,7 +178,7 @@ def unlabelled_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     unlabelled passengers.
     """
     stats = stored_statistics(spark, data_dir)
-    u = m.passengers(spark, data_dir, "manifest_unlabelled")
+    u = m.passengers(spark, data_dir, "manifest_unlabelled", columns=m.UNLABELLED_FEATURE_INPUTS)
     return write_table(
         encode_passengers(u, stats, label=False),
         output_path(spark, data_dir, "tables", UNLABELLED_FEATURE_TABLE),
@@ -187,22 +190,22 @@ def unlabelled_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title of each passenger's name, case kept; '' when the name has none."""
-    return m.passengers(spark, data_dir).select(m.ID, title().alias("title"))
+    return m.passengers(spark, data_dir, columns=["Name"]).select(m.ID, title().alias("title"))
 
 
 def title_code_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title group 1-5 of each passenger; unknown titles, other cases and missing titles give null."""
-    return m.passengers(spark, data_dir).select(m.ID, title_code().alias("Title"))
+    return m.passengers(spark, data_dir, columns=["Name"]).select(m.ID, title_code().alias("Title"))
 
 
 def encode_sex_and_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed sex and port codes, missing values not filled."""
-    return m.passengers(spark, data_dir).select(m.ID, sex_code().alias("Sex"), port_code().alias("Embarked"))
+    return m.passengers(spark, data_dir, columns=["Sex", "Embarked"]).select(m.ID, sex_code().alias("Sex"), port_code().alias("Embarked"))
 
 
 def impute_age_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing ages with the truncated median age of the passenger's class and sex."""
-    p = m.passengers(spark, data_dir)
+    p = m.passengers(spark, data_dir, columns=["Pclass", "Sex", "Age"])
     med = fit_age_medians(p)
     filled = attach_group_value(p, med, ["Pclass", "Sex"], "number", "_fill", df_keys=[F.col("Pclass"), sex_code()])
     return filled.select(
@@ -214,17 +217,17 @@ def impute_age_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_band_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age band 1-5 of the recorded age; a missing age is band 1."""
-    return m.passengers(spark, data_dir).select(m.ID, age_band().alias("Age"))
+    return m.passengers(spark, data_dir, columns=["Age"]).select(m.ID, age_band().alias("Age"))
 
 
 def being_alone_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """1 for passengers without relatives aboard, 0 with, null when a count is missing."""
-    return m.passengers(spark, data_dir).select(m.ID, being_alone().alias("BeingAlone"))
+    return m.passengers(spark, data_dir, columns=["SibSp", "Parch"]).select(m.ID, being_alone().alias("BeingAlone"))
 
 
 def impute_port_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing ports with the most frequent port (ties: smallest value)."""
-    p = m.passengers(spark, data_dir)
+    p = m.passengers(spark, data_dir, columns=["Embarked"])
     mode = most_frequent(p, "Embarked").first()["Embarked"]
     return p.select(m.ID, F.coalesce(F.col("Embarked"), F.lit(mode).cast("string")).alias("Embarked"))
 
@@ -236,21 +239,21 @@ def _fare_quartiles(p: DataFrame):
 
 def impute_fare_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing fares with the overall median fare (not truncated)."""
-    p = m.passengers(spark, data_dir)
+    p = m.passengers(spark, data_dir, columns=["Fare"])
     _, q2, _ = _fare_quartiles(p)
     return p.select(m.ID, F.coalesce(F.col("Fare"), q2).alias("Fare"))
 
 
 def fare_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare level 1-4 at the quartiles of the recorded fares, missing fares filled with the median first."""
-    p = m.passengers(spark, data_dir)
+    p = m.passengers(spark, data_dir, columns=["Fare"])
     q1, q2, q3 = _fare_quartiles(p)
     return p.select(m.ID, bin_edges(F.coalesce(F.col("Fare"), q2), [q1, q2, q3]).alias("Fare"))
 
 
 def feature_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers per value of each model feature (null its own value), from one pass over the features."""
-    p = m.passengers(spark, data_dir)
+    p = m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS)
     f = encode_passengers(p, fit_feature_statistics(p))
     long = f.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("int").alias("code")) for c in m.FEATURES

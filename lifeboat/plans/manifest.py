@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lifeboat.operators.dedupe import drop_copies
+
 COLUMNS = ["PassengerId", "Survived", "Pclass", "Name", "Sex", "Age", "SibSp", "Parch", "Ticket", "Fare", "Cabin", "Embarked"]
 ATTRIBUTES = COLUMNS[1:]
 UNLABELLED_COLUMNS = [c for c in COLUMNS if c != "Survived"]
@@ -78,6 +80,10 @@ FEATURES = ["Pclass", "Title", "Sex", "Age", "Fare", "Embarked", "BeingAlone"]
 LABEL = "Survived"
 ID = "PassengerId"
 
+# Manifest columns the seven features are computed from (Ticket and Cabin are not used).
+FEATURE_INPUTS = ["Survived", "Pclass", "Name", "Sex", "Age", "SibSp", "Parch", "Fare", "Embarked"]
+UNLABELLED_FEATURE_INPUTS = [c for c in FEATURE_INPUTS if c != "Survived"]
+
 # Default seed of the reproducible split.
 DEFAULT_SEED = 42
 
@@ -92,11 +98,14 @@ def manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "manifest")
 
 
-def passengers(spark: SparkSession, data_dir: str, table: str = "manifest") -> DataFrame:
-    """One row per PassengerId.
+def passengers(spark: SparkSession, data_dir: str, table: str = "manifest", columns=None) -> DataFrame:
+    """One row per PassengerId, with ``columns`` (default: all) and the id.
 
-    Rows sharing an id are copies, so any one is the passenger. This is a hash
-    aggregation on the id with a map-side partial step, so even an id repeated
-    in a third of all rows crosses the shuffle once per map task.
+    Rows sharing an id are copies, so any one is the passenger; see
+    :func:`lifeboat.operators.dedupe.drop_copies` for why this is a hash
+    aggregation with a map-side partial step.
     """
-    return read_table(spark, data_dir, table).dropDuplicates([ID])
+    df = read_table(spark, data_dir, table)
+    if columns is not None:
+        df = df.select(ID, *[c for c in columns if c != ID])
+    return drop_copies(df, ID)

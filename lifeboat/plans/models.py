@@ -38,19 +38,19 @@ def split_passengers(passengers: DataFrame, seed: int) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = m.DEFAULT_SEED) -> DataFrame:
     """Each passenger's split: about 20% 'test', a function of the seed and the id only."""
-    return m.passengers(spark, data_dir).select(m.ID, ml.split_column(m.ID, seed).alias("split"))
+    return m.passengers(spark, data_dir, columns=[]).select(m.ID, ml.split_column(m.ID, seed).alias("split"))
 
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label values with passenger counts and the index a classifier predicts for them."""
-    return ml.label_index(m.passengers(spark, data_dir), m.LABEL, count_name="passengers").select(
+    return ml.label_index(m.passengers(spark, data_dir, columns=[m.LABEL]), m.LABEL, count_name="passengers").select(
         m.LABEL, "passengers", "label_index"
     )
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each passenger with complete features: the label and the ordered feature codes as one array."""
-    p = m.passengers(spark, data_dir)
+    p = m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS)
     f = encode_passengers(p, fit_feature_statistics(p))
     return f.where(ml.complete_rows(f, m.FEATURES)).select(
         m.ID, m.LABEL, F.array(*[F.col(c) for c in m.FEATURES]).alias("features")
@@ -63,7 +63,7 @@ class _Evaluation:
     def __init__(self, spark: SparkSession, data_dir: str, seed: int):
         self.spark, self.data_dir, self.seed = spark, data_dir, seed
         self.scope = f"split-{seed}"
-        p = split_passengers(m.passengers(spark, data_dir), seed).persist(StorageLevel.MEMORY_AND_DISK)
+        p = split_passengers(m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS), seed).persist(StorageLevel.MEMORY_AND_DISK)
         self.passengers = p
         stats_path = output_path(spark, data_dir, "models", f"{self.scope}/feature_statistics")
         self.stats = write_table(fit_feature_statistics(p.where(F.col("split") == "train")).coalesce(1), stats_path)
@@ -129,7 +129,7 @@ def compare_models(spark: SparkSession, data_dir: str, seed: int = m.DEFAULT_SEE
 
 
 def _whole_manifest_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = m.passengers(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    p = m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS).persist(StorageLevel.MEMORY_AND_DISK)
     return encode_passengers(p, stored_statistics(spark, data_dir, p))
 
 
@@ -201,7 +201,7 @@ def score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
         if not _saved(spark, _model_dir(spark, data_dir, "all", algo)) and features is None:
             features = _whole_manifest_features(spark, data_dir)
         models[algo] = _whole_manifest_model(spark, data_dir, algo, features)
-    u = encode_passengers(m.passengers(spark, data_dir, "manifest_unlabelled"), stats, label=False)
+    u = encode_passengers(m.passengers(spark, data_dir, "manifest_unlabelled", columns=m.UNLABELLED_FEATURE_INPUTS), stats, label=False)
     u = u.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parts = [ml.score(models[a], u, m.FEATURES, [m.ID]).select(m.ID, F.lit(a).alias("model"), "prediction", "probability")

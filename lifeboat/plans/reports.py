@@ -87,42 +87,42 @@ SEGMENT_REPORTS = {
 
 def overall_survival_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers with a label, survivors, and the overall survival rate."""
-    return overall_survival(m.passengers(spark, data_dir))
+    return overall_survival(m.passengers(spark, data_dir, columns=[m.LABEL]))
 
 
 def rate_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival rate per ticket class."""
-    return class_rates(m.passengers(spark, data_dir))
+    return class_rates(m.passengers(spark, data_dir, columns=["Pclass", m.LABEL]))
 
 
 def rate_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival rate per sex as recorded."""
-    return sex_rates(m.passengers(spark, data_dir))
+    return sex_rates(m.passengers(spark, data_dir, columns=["Sex", m.LABEL]))
 
 
 def rate_by_port_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival rate per port and sex, passengers without a port left out."""
-    return port_and_sex_rates(m.passengers(spark, data_dir))
+    return port_and_sex_rates(m.passengers(spark, data_dir, columns=["Embarked", "Sex", m.LABEL]))
 
 
 def age_survival_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival rate per five-year age bucket, all twenty buckets listed."""
-    return age_histogram(m.passengers(spark, data_dir))
+    return age_histogram(m.passengers(spark, data_dir, columns=["Age", m.LABEL]))
 
 
 def fare_survival_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival rate and passenger count per non-empty 7.5-wide fare bucket on [0, 150)."""
-    return fare_histogram(m.passengers(spark, data_dir))
+    return fare_histogram(m.passengers(spark, data_dir, columns=["Fare", m.LABEL]))
 
 
 def alone_vs_company_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival rate of passengers travelling alone against those with relatives."""
-    return alone_vs_company(m.passengers(spark, data_dir))
+    return alone_vs_company(m.passengers(spark, data_dir, columns=["Parch", "SibSp", m.LABEL]))
 
 
 def rate_by_class_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers and survival rate per class and sex."""
-    return class_and_sex_rates(m.passengers(spark, data_dir))
+    return class_and_sex_rates(m.passengers(spark, data_dir, columns=["Pclass", "Sex", m.LABEL]))
 
 
 def survival_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def survival_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     report with the number of rows written.
     """
     cols = ["PassengerId", "Survived", "Pclass", "Sex", "Age", "SibSp", "Parch", "Fare", "Embarked"]
-    p = m.passengers(spark, data_dir).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    p = m.passengers(spark, data_dir, columns=cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = []
         for name, report in SEGMENT_REPORTS.items():
@@ -149,27 +149,27 @@ def survival_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_counts_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers per ticket class (null class is its own row)."""
-    return value_counts(m.passengers(spark, data_dir), ["Pclass"], "passengers")
+    return value_counts(m.passengers(spark, data_dir, columns=["Pclass"]), ["Pclass"], "passengers")
 
 
 def port_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers per port as stored: exact spelling, null its own row."""
-    return value_counts(m.passengers(spark, data_dir), ["Embarked"], "passengers")
+    return value_counts(m.passengers(spark, data_dir, columns=["Embarked"]), ["Embarked"], "passengers")
 
 
 def most_frequent_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-null port held by most passengers (ties: smallest value), with its count."""
-    return most_frequent(m.passengers(spark, data_dir), "Embarked", "passengers")
+    return most_frequent(m.passengers(spark, data_dir, columns=["Embarked"]), "Embarked", "passengers")
 
 
 def rows_missing_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers without a port: the rows the port fill changes."""
-    return m.passengers(spark, data_dir).where(F.col("Embarked").isNull()).select(m.ID, "Pclass", "Name", "Fare")
+    return m.passengers(spark, data_dir, columns=["Pclass", "Name", "Fare", "Embarked"]).where(F.col("Embarked").isNull()).select(m.ID, "Pclass", "Name", "Fare")
 
 
 def title_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles found in names with passenger counts and their title group (null when unknown)."""
-    p = m.passengers(spark, data_dir).select(title().alias("title"))
+    p = m.passengers(spark, data_dir, columns=["Name"]).select(title().alias("title"))
     return value_counts(p, ["title"], "passengers").select(
         "title", "passengers", title_code_of("title").alias("title_code")
     )
@@ -182,7 +182,7 @@ def title_code_of(col: str):
 
 def rate_by_title_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers and survival rate per title group (null group its own row)."""
-    p = m.passengers(spark, data_dir).select(title_code().alias("title_code"), m.LABEL)
+    p = m.passengers(spark, data_dir, columns=["Name", m.LABEL]).select(title_code().alias("title_code"), m.LABEL)
     return rate_by(p, m.LABEL, ["title_code"], count_name="passengers")
 
 
@@ -209,7 +209,7 @@ def shared_ticket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     is partial per map task, and the distinct-fare count de-duplicates
     (ticket, fare) pairs map-side too.
     """
-    p = m.passengers(spark, data_dir)
+    p = m.passengers(spark, data_dir, columns=["Ticket", m.LABEL, "Fare"])
     g = p.groupBy("Ticket").agg(
         F.count(F.lit(1)).alias("passengers"),
         F.count_if(F.col(m.LABEL) == 1).alias("survivors"),
@@ -224,26 +224,26 @@ def shared_ticket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_median_by_class_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact interpolated median age per class and sex as recorded, with the number of ages."""
-    return exact_quantiles(m.passengers(spark, data_dir), "Age", [0.5], ["Pclass", "Sex"], ["median_age"], "ages")
+    return exact_quantiles(m.passengers(spark, data_dir, columns=["Pclass", "Sex", "Age"]), "Age", [0.5], ["Pclass", "Sex"], ["median_age"], "ages")
 
 
 def approx_age_median_by_class_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median age per class and sex from a mergeable sketch (rank error at most 0.01%)."""
-    return approx_quantiles(m.passengers(spark, data_dir), "Age", [0.5], ["Pclass", "Sex"], ["median_age"], "ages")
+    return approx_quantiles(m.passengers(spark, data_dir, columns=["Pclass", "Sex", "Age"]), "Age", [0.5], ["Pclass", "Sex"], ["median_age"], "ages")
 
 
 def fare_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact interpolated fare quartiles and the number of fares."""
-    return exact_quantiles(m.passengers(spark, data_dir), "Fare", m.FARE_PROBS, names=["q1", "q2", "q3"], count_name="fares")
+    return exact_quantiles(m.passengers(spark, data_dir, columns=["Fare"]), "Fare", m.FARE_PROBS, names=["q1", "q2", "q3"], count_name="fares")
 
 
 def approx_fare_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare quartiles from a mergeable sketch (rank error at most 0.01%), exact fare count."""
-    return approx_quantiles(m.passengers(spark, data_dir), "Fare", m.FARE_PROBS, names=["q1", "q2", "q3"], count_name="fares")
+    return approx_quantiles(m.passengers(spark, data_dir, columns=["Fare"]), "Fare", m.FARE_PROBS, names=["q1", "q2", "q3"], count_name="fares")
 
 
 def _feature_rate(spark: SparkSession, data_dir: str, feature: str, out: str) -> DataFrame:
-    p = m.passengers(spark, data_dir)
+    p = m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS)
     f = encode_passengers(p, fit_feature_statistics(p)).select(F.col(feature).alias(out), m.LABEL)
     return rate_by(f, m.LABEL, [out], count_name="passengers")
 
