@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifeboat.functions.codes import encode
-from lifeboat.operators.profile import distinct_counts, most_frequent, summarize, value_counts
+from lifeboat.operators.profile import distinct_counts, most_frequent, null_counts, summarize, value_counts
 from lifeboat.operators.quantiles import approx_quantiles, exact_quantiles
 from lifeboat.operators.rates import cohort_rates, overall_rate, rate_by, rate_histogram
 from lifeboat.plans import manifest as m
@@ -192,6 +192,12 @@ def profile_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(prof.coalesce(1), output_path(spark, data_dir, "tables", "profile"))
 
 
+def null_counts_per_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per stored manifest column (repeated rows included), from one aggregation:
+    the check that decides which columns need filling."""
+    return null_counts(m.manifest(spark, data_dir))
+
+
 def distinct_counts_per_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact number of distinct non-null values of every stored column."""
     return distinct_counts(m.manifest(spark, data_dir))

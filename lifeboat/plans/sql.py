@@ -202,6 +202,12 @@ DISTINCT_COUNTS_PER_COLUMN = (
     + ") t(column_name, distinct_values)"
 )
 
+NULL_COUNTS_PER_COLUMN = (
+    "SELECT * FROM ("
+    + " UNION ALL ".join(f"SELECT '{c}', count(*) - count({c}) FROM manifest" for c in m.COLUMNS)
+    + ") t(column_name, nulls)"
+)
+
 DEDUPE_MANIFEST = "SELECT DISTINCT * FROM manifest"
 
 # Quality and change feed.

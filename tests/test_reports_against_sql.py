@@ -43,6 +43,7 @@ CASES = [
     (r.shared_ticket_profile, sql.SHARED_TICKET_PROFILE),
     (r.profile_manifest, sql.PROFILE_MANIFEST),
     (r.distinct_counts_per_column, sql.DISTINCT_COUNTS_PER_COLUMN),
+    (r.null_counts_per_column, sql.NULL_COUNTS_PER_COLUMN),
 ]
 
 
