@@ -28,6 +28,25 @@ def _key_struct(cols: Sequence[Column]) -> Column:
     return F.struct(*[c.alias(f"k{i}") for i, c in enumerate(cols)])
 
 
+def group_lookup(rows, keys: Sequence[str], value: str, types: dict, probe: Sequence[Column]) -> Column:
+    """Literal lookup of ``value`` by ``keys`` among already collected ``rows``.
+
+    ``types`` gives the data type of each key and of ``value``; ``probe`` are
+    the expressions to look up. Rows with a null key or value are skipped, and
+    a probe without a match (or with a null key) gives null.
+    """
+    pairs = []
+    for r in rows:
+        if r[value] is None or any(r[k] is None for k in keys):
+            continue
+        key = _key_struct([F.lit(r[k]).cast(types[k]) for k in keys])
+        pairs += [key, F.lit(r[value]).cast(types[value])]
+    if not pairs:
+        return F.lit(None).cast(types[value])
+    probe_key = _key_struct([c.cast(types[k]) for c, k in zip(probe, keys)])
+    return F.try_element_at(F.create_map(*pairs), probe_key)
+
+
 def attach_group_value(
     df: DataFrame,
     fitted: DataFrame,
@@ -50,14 +69,14 @@ def attach_group_value(
     rows = fitted.limit(max_literal_groups + 1).collect()
     if len(rows) <= max_literal_groups:
         types = {f.name: f.dataType for f in fitted.schema.fields}
-        if not rows:
-            return df.withColumn(out, F.lit(None).cast(types[value]))
-        pairs = []
-        for r in rows:
-            key = _key_struct([F.lit(r[k]).cast(types[k]) for k in keys])
-            pairs += [key, F.lit(r[value]).cast(types[value])]
-        probe = _key_struct([c.cast(types[k]) for c, k in zip(df_keys, keys)])
-        return df.withColumn(out, F.try_element_at(F.create_map(*pairs), probe))
+        return df.withColumn(out, group_lookup(rows, keys, value, types, df_keys))
+    return join_group_value(df, fitted, keys, value, out, df_keys)
+
+
+def join_group_value(
+    df: DataFrame, fitted: DataFrame, keys: Sequence[str], value: str, out: str, df_keys: Sequence[Column]
+) -> DataFrame:
+    """:func:`attach_group_value` as an equi-join, for fitted tables too large to inline."""
     renamed = fitted.select(*[F.col(k).alias(f"_fk{i}") for i, k in enumerate(keys)], F.col(value).alias(out))
     cond = None
     for i, c in enumerate(df_keys):

@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 
 from lifeboat.functions.bins import bin_edges, zero_sum_flag
 from lifeboat.functions.codes import encode, extract_token
-from lifeboat.operators.features import attach_group_value
+from lifeboat.operators.features import MAX_LITERAL_GROUPS, attach_group_value, group_lookup, join_group_value
 from lifeboat.operators.profile import most_frequent
 from lifeboat.operators.quantiles import exact_quantiles
 from lifeboat.plans import manifest as m
-from lifeboat.workspace import output_path, table_complete, write_table
+from lifeboat.workspace import cut_lineage, output_path, table_complete, write_table
 
 # Columns the fitted statistics read.
 STATISTIC_INPUTS = ["Pclass", "Sex", "Age", "Fare", "Embarked"]
@@ -102,25 +102,64 @@ def fit_feature_statistics(passengers: DataFrame) -> DataFrame:
     return ages.unionByName(port).unionByName(fares)
 
 
-def _scalars(stats: DataFrame) -> dict:
-    """The (at most four) scalar statistics, fetched as literals."""
-    rows = stats.where(F.col("statistic") != "age_median").select("statistic", "number", "text").collect()
-    return {r["statistic"]: (r["text"] if r["statistic"] == "port_mode" else r["number"]) for r in rows}
+class FittedStatistics:
+    """The fitted statistics table, fetched once.
 
+    The table has one row per class-and-sex group plus four scalar rows. Up to
+    ``MAX_LITERAL_GROUPS`` groups it is collected in a single bounded fetch and
+    applied as literals; beyond that the age medians are joined instead.
+    """
 
-def encode_passengers(df: DataFrame, stats: DataFrame, label: bool = True) -> DataFrame:
+    def __init__(self, table: DataFrame, rows=None):
+        self.table = table
+        if rows is None:
+            rows = table.limit(MAX_LITERAL_GROUPS + 5).collect()
+        self.types = {f.name: f.dataType for f in table.schema.fields}
+        self.scalars = {
+            r["statistic"]: (r["text"] if r["statistic"] == "port_mode" else r["number"])
+            for r in rows if r["statistic"] != "age_median"
+        }
+        ages = [r for r in rows if r["statistic"] == "age_median"]
+        self.age_rows = ages if len(rows) <= MAX_LITERAL_GROUPS + 4 else None
+
+    def with_age_fill(self, df: DataFrame, out: str) -> DataFrame:
+        """Add the truncated class-and-sex median age of each row as ``out``."""
+        probe = [F.col("Pclass"), sex_code()]
+        if self.age_rows is not None:
+            return df.withColumn(out, group_lookup(self.age_rows, ["Pclass", "Sex"], "number", self.types, probe))
+        ages = self.table.where(F.col("statistic") == "age_median").where(F.col("number").isNotNull())
+        return join_group_value(df, ages, ["Pclass", "Sex"], "number", out, probe)
+
+
+def fit_statistics_once(passengers: DataFrame) -> FittedStatistics:
+    """Fit and fetch the statistics in one job, keeping the passengers only while the fits read them.
+
+    The fetch is bounded; a table with more groups than can be inlined is
+    materialised in the checkpoint folder and joined instead.
+    """
+    cached = passengers.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        table = fit_feature_statistics(cached)
+        rows = table.limit(MAX_LITERAL_GROUPS + 5).collect()
+        if len(rows) > MAX_LITERAL_GROUPS + 4:
+            return FittedStatistics(cut_lineage(table))
+        return FittedStatistics(passengers.sparkSession.createDataFrame(rows, table.schema), rows)
+    finally:
+        cached.unpersist()
+
+
+def encode_passengers(df: DataFrame, stats, label: bool = True) -> DataFrame:
     """Apply fitted statistics: id, [label], and the seven features, all integers but the id.
 
-    One projection; the age medians and scalars are literals, so nothing is
-    joined or shuffled here.
+    ``stats`` is a statistics table or :class:`FittedStatistics`. One
+    projection: the age medians and scalars are literals, so nothing is joined
+    or shuffled here.
     """
-    s = _scalars(stats)
+    fs = stats if isinstance(stats, FittedStatistics) else FittedStatistics(stats)
+    s = fs.scalars
     q1, q2, q3 = (F.lit(s.get(k)).cast("double") for k in ("fare_q1", "fare_q2", "fare_q3"))
     mode = F.lit(s.get("port_mode")).cast("string")
-    with_fill = attach_group_value(
-        df, stats.where(F.col("statistic") == "age_median"), ["Pclass", "Sex"], "number", "_age_fill",
-        df_keys=[F.col("Pclass"), sex_code()],
-    )
+    with_fill = fs.with_age_fill(df, "_age_fill")
     cols = [F.col(m.ID)]
     if label:
         cols.append(F.col(m.LABEL))
@@ -254,7 +293,7 @@ def fare_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers per value of each model feature (null its own value), from one pass over the features."""
     p = m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS)
-    f = encode_passengers(p, fit_feature_statistics(p))
+    f = encode_passengers(p, fit_statistics_once(p))
     long = f.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("int").alias("code")) for c in m.FEATURES
     ])))

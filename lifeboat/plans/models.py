@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lifeboat.operators import models as ml
 from lifeboat.plans import manifest as m
-from lifeboat.plans.features import encode_passengers, fit_feature_statistics, stored_statistics
+from lifeboat.plans.features import FittedStatistics, encode_passengers, fit_feature_statistics, fit_statistics_once, stored_statistics
 from lifeboat.workspace import output_path, path_exists, write_table
 
 KEEP = [m.ID, m.LABEL]
@@ -51,7 +51,7 @@ def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each passenger with complete features: the label and the ordered feature codes as one array."""
     p = m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS)
-    f = encode_passengers(p, fit_feature_statistics(p))
+    f = encode_passengers(p, fit_statistics_once(p))
     return f.where(ml.complete_rows(f, m.FEATURES)).select(
         m.ID, m.LABEL, F.array(*[F.col(c) for c in m.FEATURES]).alias("features")
     )
@@ -66,7 +66,8 @@ class _Evaluation:
         p = split_passengers(m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS), seed).persist(StorageLevel.MEMORY_AND_DISK)
         self.passengers = p
         stats_path = output_path(spark, data_dir, "models", f"{self.scope}/feature_statistics")
-        self.stats = write_table(fit_feature_statistics(p.where(F.col("split") == "train")).coalesce(1), stats_path)
+        table = write_table(fit_feature_statistics(p.where(F.col("split") == "train")).coalesce(1), stats_path)
+        self.stats = FittedStatistics(table)
         self.train = encode_passengers(p.where(F.col("split") == "train"), self.stats)
         self.test = encode_passengers(p.where(F.col("split") == "test"), self.stats).persist(StorageLevel.MEMORY_AND_DISK)
         self.training = ml.prepare(self.train, m.FEATURES, m.LABEL)

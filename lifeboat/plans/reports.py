@@ -17,7 +17,7 @@ from lifeboat.operators.profile import distinct_counts, most_frequent, null_coun
 from lifeboat.operators.quantiles import approx_quantiles, exact_quantiles
 from lifeboat.operators.rates import cohort_rates, overall_rate, rate_by, rate_histogram
 from lifeboat.plans import manifest as m
-from lifeboat.plans.features import encode_passengers, fit_feature_statistics, title, title_code
+from lifeboat.plans.features import encode_passengers, fit_statistics_once, title, title_code
 from lifeboat.workspace import output_path, write_table
 
 # Age histogram: twenty five-year buckets on [0, 100).
@@ -250,7 +250,7 @@ def approx_fare_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _feature_rate(spark: SparkSession, data_dir: str, feature: str, out: str) -> DataFrame:
     p = m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS)
-    f = encode_passengers(p, fit_feature_statistics(p)).select(F.col(feature).alias(out), m.LABEL)
+    f = encode_passengers(p, fit_statistics_once(p)).select(F.col(feature).alias(out), m.LABEL)
     return rate_by(f, m.LABEL, [out], count_name="passengers")
 
 
