@@ -32,3 +32,45 @@ def test_upsert_matches_reference_and_is_idempotent(spark, odd_dir):
     assert first == duck_rows(odd_dir, sql.UPSERT_MANIFEST_CHANGES)
     again = spark_rows(c.upsert_manifest_changes(spark, odd_dir))
     assert again == first
+
+
+def test_hot_key_paths_equal_plain_paths(spark, odd_dir):
+    from lifeboat.operators.changes import late_changes, version_history
+    from lifeboat.plans import manifest as m
+
+    base = m.passengers(spark, odd_dir)
+    feed = c.changes(spark, odd_dir)
+    # With a tiny threshold every passenger with more than two versions is split into ranges.
+    plain = spark_rows(version_history(base, feed, m.ID, m.ATTRIBUTES))
+    split = spark_rows(version_history(base, feed, m.ID, m.ATTRIBUTES, min_hot_rows=2))
+    assert split == plain
+    assert spark_rows(late_changes(feed, m.ID, min_hot_rows=1)) == spark_rows(late_changes(feed, m.ID))
+
+
+def test_one_hot_passenger(spark):
+    import datetime as dt
+
+    from lifeboat.operators.changes import late_changes, version_history
+
+    # Made-up feed: passenger 1 changed 300 times with shuffled arrival delays.
+    start = dt.datetime(2026, 5, 1)
+    rows = []
+    for i in range(300):
+        made = start + dt.timedelta(minutes=i)
+        arrived = made + dt.timedelta(minutes=(i * 37) % 50)
+        rows.append((i, 1, "upsert" if i % 7 else "delete", made, arrived, f"v{i}"))
+    rows.append((1000, 2, "upsert", start, start + dt.timedelta(minutes=1), "x"))
+    feed = spark.createDataFrame(rows, "change_id long, k long, op string, changed_at timestamp, arrived_at timestamp, v string")
+    base = spark.createDataFrame([(1, "b")], "k long, v string")
+    hist_split = spark_rows(version_history(base, feed, "k", ["v"], min_hot_rows=10))
+    hist_plain = spark_rows(version_history(base, feed, "k", ["v"]))
+    assert hist_split == hist_plain and len(hist_plain) == 302
+    late_split = spark_rows(late_changes(feed, "k", min_hot_rows=10))
+    late_plain = spark_rows(late_changes(feed, "k"))
+    assert late_split == late_plain
+    expected = {}
+    for i, (_, _, _, made, arrived, _) in enumerate(rows[:300]):
+        n = sum(1 for j in range(i + 1, 300) if rows[j][4] < arrived)
+        if n:
+            expected[i] = n
+    assert {r[0]: r[4] for r in late_plain} == expected
