@@ -3,9 +3,9 @@
 Statistics are fitted once on a ``fit_on`` frame (by default the frame being
 transformed) and applied to any frame. Applying uses no join when the fitted
 table is small: its rows become a literal lookup map inside the projection, so
-the transformed frame keeps its partitioning and no shuffle happens. Only when
-the number of groups exceeds ``max_literal_groups`` does it fall back to an
-equi-join, which Spark plans by size (adaptive execution may still broadcast).
+the transformed frame keeps its partitioning and no shuffle happens. Up to
+``MAX_BROADCAST_GROUPS`` groups (a bound checked by a limited fetch) the table
+is broadcast instead; beyond that it is an ordinary equi-join.
 """
 
 from __future__ import annotations
@@ -19,7 +19,10 @@ from lifeboat.functions.bins import bin_edges
 from lifeboat.operators.profile import most_frequent
 from lifeboat.operators.quantiles import exact_quantiles
 
-MAX_LITERAL_GROUPS = 10_000
+# Groups inlined as a literal map (kept small so generated code stays compact).
+MAX_LITERAL_GROUPS = 256
+# Groups broadcast to every task when there are too many to inline.
+MAX_BROADCAST_GROUPS = 100_000
 
 
 def _key_struct(cols: Sequence[Column]) -> Column:
@@ -70,14 +73,26 @@ def attach_group_value(
     if len(rows) <= max_literal_groups:
         types = {f.name: f.dataType for f in fitted.schema.fields}
         return df.withColumn(out, group_lookup(rows, keys, value, types, df_keys))
-    return join_group_value(df, fitted, keys, value, out, df_keys)
+    small = fitted.limit(MAX_BROADCAST_GROUPS + 1).count() <= MAX_BROADCAST_GROUPS
+    return join_group_value(df, fitted, keys, value, out, df_keys, broadcast=small)
 
 
 def join_group_value(
-    df: DataFrame, fitted: DataFrame, keys: Sequence[str], value: str, out: str, df_keys: Sequence[Column]
+    df: DataFrame,
+    fitted: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    out: str,
+    df_keys: Sequence[Column],
+    broadcast: bool = False,
 ) -> DataFrame:
-    """:func:`attach_group_value` as an equi-join, for fitted tables too large to inline."""
+    """:func:`attach_group_value` as an equi-join, for fitted tables too large to inline.
+
+    ``broadcast`` is for callers that have checked the table's size.
+    """
     renamed = fitted.select(*[F.col(k).alias(f"_fk{i}") for i, k in enumerate(keys)], F.col(value).alias(out))
+    if broadcast:
+        renamed = F.broadcast(renamed)
     cond = None
     for i, c in enumerate(df_keys):
         term = c == F.col(f"_fk{i}")

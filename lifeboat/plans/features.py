@@ -25,7 +25,13 @@ from pyspark.sql import functions as F
 
 from lifeboat.functions.bins import bin_edges, zero_sum_flag
 from lifeboat.functions.codes import encode, extract_token
-from lifeboat.operators.features import MAX_LITERAL_GROUPS, attach_group_value, group_lookup, join_group_value
+from lifeboat.operators.features import (
+    MAX_BROADCAST_GROUPS,
+    MAX_LITERAL_GROUPS,
+    attach_group_value,
+    group_lookup,
+    join_group_value,
+)
 from lifeboat.operators.profile import most_frequent
 from lifeboat.operators.quantiles import exact_quantiles
 from lifeboat.plans import manifest as m
@@ -106,21 +112,29 @@ class FittedStatistics:
     """The fitted statistics table, fetched once.
 
     The table has one row per class-and-sex group plus four scalar rows. Up to
-    ``MAX_LITERAL_GROUPS`` groups it is collected in a single bounded fetch and
-    applied as literals; beyond that the age medians are joined instead.
+    ``MAX_LITERAL_GROUPS`` groups it is fetched whole (a bounded read) and the
+    age medians are applied as literals. Larger tables stay distributed: only
+    the four scalar rows are fetched, and the age medians are broadcast when a
+    bounded count shows at most ``MAX_BROADCAST_GROUPS`` groups, else joined.
     """
 
     def __init__(self, table: DataFrame, rows=None):
         self.table = table
+        self.types = {f.name: f.dataType for f in table.schema.fields}
         if rows is None:
             rows = table.limit(MAX_LITERAL_GROUPS + 5).collect()
-        self.types = {f.name: f.dataType for f in table.schema.fields}
+        self.age_rows = None
+        self.broadcast = False
+        if len(rows) <= MAX_LITERAL_GROUPS + 4:
+            self.age_rows = [r for r in rows if r["statistic"] == "age_median"]
+        else:
+            rows = table.where(F.col("statistic") != "age_median").collect()
+            ages = table.where(F.col("statistic") == "age_median")
+            self.broadcast = ages.limit(MAX_BROADCAST_GROUPS + 1).count() <= MAX_BROADCAST_GROUPS
         self.scalars = {
             r["statistic"]: (r["text"] if r["statistic"] == "port_mode" else r["number"])
             for r in rows if r["statistic"] != "age_median"
         }
-        ages = [r for r in rows if r["statistic"] == "age_median"]
-        self.age_rows = ages if len(rows) <= MAX_LITERAL_GROUPS + 4 else None
 
     def with_age_fill(self, df: DataFrame, out: str) -> DataFrame:
         """Add the truncated class-and-sex median age of each row as ``out``."""
@@ -128,14 +142,14 @@ class FittedStatistics:
         if self.age_rows is not None:
             return df.withColumn(out, group_lookup(self.age_rows, ["Pclass", "Sex"], "number", self.types, probe))
         ages = self.table.where(F.col("statistic") == "age_median").where(F.col("number").isNotNull())
-        return join_group_value(df, ages, ["Pclass", "Sex"], "number", out, probe)
+        return join_group_value(df, ages, ["Pclass", "Sex"], "number", out, probe, broadcast=self.broadcast)
 
 
 def fit_statistics_once(passengers: DataFrame) -> FittedStatistics:
     """Fit and fetch the statistics in one job, keeping the passengers only while the fits read them.
 
     The fetch is bounded; a table with more groups than can be inlined is
-    materialised in the checkpoint folder and joined instead.
+    materialised in the checkpoint folder instead and applied by a join.
     """
     cached = passengers.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -137,3 +137,18 @@ def test_bands_never_decrease(spark, values):
     rows = df.select("x", bin_edges("x", m.AGE_EDGES, default=1).alias("b")).collect()
     ordered = sorted(rows, key=lambda r: r.x)
     assert all(a.b <= b.b for a, b in zip(ordered, ordered[1:]))
+
+
+def test_many_groups_use_a_join(spark):
+    from lifeboat.operators import features as ops
+
+    # Made-up: more class-and-sex groups than are inlined, so the fill is a join.
+    n = ops.MAX_LITERAL_GROUPS + 20
+    rows = [(i, 0, i % n, f"P{i}, Mr. X", "male", None if i < n else float(i % 90), 0, 0, "T", 1.0, None, "S")
+            for i in range(2 * n)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    feats = {r.PassengerId: r.Age for r in encode_passengers(df, fit_feature_statistics(df)).collect()}
+    for i in range(n):
+        age = float((i + n) % 90)
+        expected = 1 if age <= 14 else 2 if age <= 28 else 3 if age <= 42 else 4 if age <= 56 else 5
+        assert feats[i] == expected
