@@ -194,13 +194,20 @@ def statistics_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def stored_statistics(spark: SparkSession, data_dir: str, passengers: DataFrame | None = None) -> DataFrame:
-    """The statistics table of the labelled manifest: read when stored, else fitted and stored."""
+    """The statistics table of the labelled manifest: read when stored, else fitted and stored.
+
+    When fitting, the passengers are kept while the three statistics read them.
+    """
     path = statistics_path(spark, data_dir)
     if table_complete(spark, path):
         return spark.read.parquet(path)
     if passengers is None:
         passengers = m.passengers(spark, data_dir, columns=STATISTIC_INPUTS)
-    return write_table(fit_feature_statistics(passengers).coalesce(1), path)
+    cached = passengers.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return write_table(fit_feature_statistics(cached).coalesce(1), path)
+    finally:
+        cached.unpersist()
 
 
 def fitted_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,6 +216,14 @@ def fitted_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(fit_feature_statistics(p).coalesce(1), statistics_path(spark, data_dir))
 
 
+def write_feature_table(spark: SparkSession, data_dir: str, passengers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fit the statistics on ``passengers``, write them and the feature table side by side, and
+    return both as read back."""
+    stats = write_table(fit_feature_statistics(passengers).coalesce(1), statistics_path(spark, data_dir))
+    features = write_table(encode_passengers(passengers, stats), output_path(spark, data_dir, "tables", FEATURE_TABLE))
+    return stats, features
+
+
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-ready table of the labelled manifest, statistics fitted on all passengers.
 
@@ -218,8 +233,7 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     p = m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = write_table(fit_feature_statistics(p).coalesce(1), statistics_path(spark, data_dir))
-        return write_table(encode_passengers(p, stats), output_path(spark, data_dir, "tables", FEATURE_TABLE))
+        return write_feature_table(spark, data_dir, p)[1]
     finally:
         p.unpersist()
 

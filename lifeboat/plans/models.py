@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from lifeboat.operators import models as ml
 from lifeboat.plans import manifest as m
-from lifeboat.plans.features import FittedStatistics, encode_passengers, fit_feature_statistics, fit_statistics_once, stored_statistics
+from lifeboat.plans.features import (
+    STATISTIC_INPUTS,
+    FittedStatistics,
+    encode_passengers,
+    fit_feature_statistics,
+    fit_statistics_once,
+    stored_statistics,
+)
 from lifeboat.workspace import output_path, path_exists, write_table
 
 KEEP = [m.ID, m.LABEL]
@@ -60,11 +67,15 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 class _Evaluation:
     """Training and test features of one seeded split, statistics fitted on training passengers."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, seed: int):
+    def __init__(self, spark: SparkSession, data_dir: str, seed: int, passengers: DataFrame | None = None):
         self.spark, self.data_dir, self.seed = spark, data_dir, seed
         self.scope = f"split-{seed}"
-        p = split_passengers(m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS), seed).persist(StorageLevel.MEMORY_AND_DISK)
-        self.passengers = p
+        # Passengers handed in are already kept by the caller; otherwise keep our own.
+        self.owned = passengers is None
+        if passengers is None:
+            passengers = m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS).persist(StorageLevel.MEMORY_AND_DISK)
+        p = split_passengers(passengers, seed)
+        self.passengers = passengers
         stats_path = output_path(spark, data_dir, "models", f"{self.scope}/feature_statistics")
         table = write_table(fit_feature_statistics(p.where(F.col("split") == "train")).coalesce(1), stats_path)
         self.stats = FittedStatistics(table)
@@ -83,7 +94,8 @@ class _Evaluation:
     def release(self) -> None:
         self.training.release()
         self.test.unpersist()
-        self.passengers.unpersist()
+        if self.owned:
+            self.passengers.unpersist()
 
 
 def _test_predictions(spark: SparkSession, data_dir: str, algo: str, seed: int) -> DataFrame:
@@ -107,14 +119,10 @@ def train_random_forest(spark: SparkSession, data_dir: str, seed: int = m.DEFAUL
     return _test_predictions(spark, data_dir, "random_forest", seed)
 
 
-def compare_models(spark: SparkSession, data_dir: str, seed: int = m.DEFAULT_SEED) -> DataFrame:
-    """Test accuracy of each of the four models, each trained on the same training split.
-
-    The training rows are prepared and kept once for all four fits; each model
-    is saved; the accuracy table is written. All four evaluations run as one
-    aggregation over the union of the four prediction sets.
-    """
-    ev = _Evaluation(spark, data_dir, seed)
+def evaluate_models(spark: SparkSession, data_dir: str, seed: int, passengers: DataFrame | None = None) -> DataFrame:
+    """Train the four models on one split of ``passengers`` (default: the manifest) and write
+    their test accuracy; see :func:`compare_models`."""
+    ev = _Evaluation(spark, data_dir, seed, passengers)
     try:
         scored = []
         for algo in ml.ALGORITHMS:
@@ -129,12 +137,22 @@ def compare_models(spark: SparkSession, data_dir: str, seed: int = m.DEFAULT_SEE
         ev.release()
 
 
+def compare_models(spark: SparkSession, data_dir: str, seed: int = m.DEFAULT_SEED) -> DataFrame:
+    """Test accuracy of each of the four models, each trained on the same training split.
+
+    The training rows are prepared and kept once for all four fits; each model
+    is saved; the accuracy table is written. All four evaluations run as one
+    aggregation over the union of the four prediction sets.
+    """
+    return evaluate_models(spark, data_dir, seed)
+
+
 def _whole_manifest_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS).persist(StorageLevel.MEMORY_AND_DISK)
-    return encode_passengers(p, stored_statistics(spark, data_dir, p))
+    p = m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS)
+    return encode_passengers(p, stored_statistics(spark, data_dir, p.select(m.ID, *STATISTIC_INPUTS)))
 
 
-def _whole_manifest_model(spark: SparkSession, data_dir: str, algo: str, features: DataFrame | None = None) -> PipelineModel:
+def whole_manifest_model(spark: SparkSession, data_dir: str, algo: str, features: DataFrame | None = None) -> PipelineModel:
     """The model of ``algo`` trained on the whole manifest: loaded when saved, else trained and saved."""
     path = _model_dir(spark, data_dir, "all", algo)
     if _saved(spark, path):
@@ -155,7 +173,7 @@ def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Classes are the raw label values. The parameters come from the fitted (and
     saved) MLlib model: two classes by seven features.
     """
-    model = _whole_manifest_model(spark, data_dir, "naive_bayes")
+    model = whole_manifest_model(spark, data_dir, "naive_bayes")
     nb = model.stages[2]
     labels = ml.labels_of(model)
     pi, theta = nb.pi.toArray(), nb.theta.toArray()
@@ -170,7 +188,7 @@ def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def naive_bayes_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes prediction and probability of survival for every labelled passenger."""
     features = _whole_manifest_features(spark, data_dir)
-    model = _whole_manifest_model(spark, data_dir, "naive_bayes", features)
+    model = whole_manifest_model(spark, data_dir, "naive_bayes", features)
     return ml.score(model, features, m.FEATURES, KEEP)
 
 
@@ -180,7 +198,7 @@ def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     Coefficients are on the original feature scale and for raw label 1: when
     label 1 is the more frequent one (index 0), MLlib's signs are flipped.
     """
-    model = _whole_manifest_model(spark, data_dir, "logistic_regression")
+    model = whole_manifest_model(spark, data_dir, "logistic_regression")
     lr = model.stages[2]
     labels = ml.labels_of(model)
     sign = 1.0 if len(labels) > 1 and labels[1] == "1" else -1.0
@@ -195,15 +213,26 @@ def score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     Saved models and statistics are reused when present. Predictions are
     written to a folder (replacing a previous run) and read back.
     """
+    return score_unlabelled_with(spark, data_dir)
+
+
+def score_unlabelled_with(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
+    """:func:`score_unlabelled`, training missing models on ``features`` (the labelled feature
+    table) when given. Models that still need training share one prepared training set."""
     stats = stored_statistics(spark, data_dir)
-    models = {}
-    features = None
-    for algo in ml.ALGORITHMS:
-        if not _saved(spark, _model_dir(spark, data_dir, "all", algo)) and features is None:
-            features = _whole_manifest_features(spark, data_dir)
-        models[algo] = _whole_manifest_model(spark, data_dir, algo, features)
-    u = encode_passengers(m.passengers(spark, data_dir, "manifest_unlabelled", columns=m.UNLABELLED_FEATURE_INPUTS), stats, label=False)
-    u = u.persist(StorageLevel.MEMORY_AND_DISK)
+    missing = [a for a in ml.ALGORITHMS if not _saved(spark, _model_dir(spark, data_dir, "all", a))]
+    models = {a: PipelineModel.load(_model_dir(spark, data_dir, "all", a)) for a in ml.ALGORITHMS if a not in missing}
+    if missing:
+        features = features if features is not None else _whole_manifest_features(spark, data_dir)
+        training = ml.prepare(features, m.FEATURES, m.LABEL)
+        try:
+            for algo in missing:
+                models[algo] = ml.fit(training, algo, m.DEFAULT_SEED)
+                ml.save(models[algo], _model_dir(spark, data_dir, "all", algo))
+        finally:
+            training.release()
+    unlabelled = m.passengers(spark, data_dir, "manifest_unlabelled", columns=m.UNLABELLED_FEATURE_INPUTS)
+    u = encode_passengers(unlabelled, stats, label=False).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parts = [ml.score(models[a], u, m.FEATURES, [m.ID]).select(m.ID, F.lit(a).alias("model"), "prediction", "probability")
                  for a in ml.ALGORITHMS]

@@ -125,6 +125,19 @@ def rate_by_class_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_and_sex_rates(m.passengers(spark, data_dir, columns=["Pclass", "Sex", m.LABEL]))
 
 
+# Columns the segment reports read.
+REPORT_INPUTS = ["Survived", "Pclass", "Sex", "Age", "SibSp", "Parch", "Fare", "Embarked"]
+
+
+def write_survival_reports(spark: SparkSession, data_dir: str, passengers: DataFrame) -> DataFrame:
+    """Write every segment report of ``passengers`` as its own table; one row per report with its row count."""
+    counts = []
+    for name, report in SEGMENT_REPORTS.items():
+        written = write_table(report(passengers).coalesce(1), output_path(spark, data_dir, "tables", f"reports/{name}"))
+        counts.append((name, written.count()))
+    return spark.createDataFrame(counts, "report string, rows bigint")
+
+
 def survival_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every segment report over one read of the manifest and write each as its own table.
 
@@ -132,16 +145,11 @@ def survival_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     use); each report then is a small aggregation over them. Returns one row per
     report with the number of rows written.
     """
-    cols = ["PassengerId", "Survived", "Pclass", "Sex", "Age", "SibSp", "Parch", "Fare", "Embarked"]
-    p = m.passengers(spark, data_dir, columns=cols).persist(StorageLevel.MEMORY_AND_DISK)
+    p = m.passengers(spark, data_dir, columns=REPORT_INPUTS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = []
-        for name, report in SEGMENT_REPORTS.items():
-            written = write_table(report(p).coalesce(1), output_path(spark, data_dir, "tables", f"reports/{name}"))
-            counts.append((name, written.count()))
+        return write_survival_reports(spark, data_dir, p)
     finally:
         p.unpersist()
-    return spark.createDataFrame(counts, "report string, rows bigint")
 
 
 # Counts, profiles and statistics.

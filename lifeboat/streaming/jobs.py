@@ -18,7 +18,7 @@ from lifeboat.operators import models as ml
 from lifeboat.operators.changes import latest_state
 from lifeboat.plans import manifest as m
 from lifeboat.plans.features import encode_passengers, stored_statistics
-from lifeboat.plans.models import _whole_manifest_model
+from lifeboat.plans.models import whole_manifest_model
 from lifeboat.sources.csv_lines import parse_lines, rejected_lines, valid_rows
 from lifeboat.streaming.common import batch_writer, read_batches, run, source, use_rocksdb_state
 from lifeboat.workspace import output_path, stream_checkpoint, write_table
@@ -176,7 +176,7 @@ def scoring_stream(spark: SparkSession, unlabelled_source: str, model: PipelineM
 
 def stream_score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes predictions for unlabelled passengers as they arrive, each passenger once."""
-    model = _whole_manifest_model(spark, data_dir, "naive_bayes")
+    model = whole_manifest_model(spark, data_dir, "naive_bayes")
     stats = stored_statistics(spark, data_dir)
     out = output_path(spark, data_dir, "streams", "unlabelled_predictions")
     run(scoring_stream(spark, table_source(data_dir, "manifest_unlabelled"), model, stats, out),
