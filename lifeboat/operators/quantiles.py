@@ -8,7 +8,8 @@ They are computed from a value-frequency table (one row per group and distinct
 value, built with a partial aggregation), never from the raw rows: a running
 count over that table locates the two neighbours of every position. A task
 therefore holds the distinct values of one group, not its rows, and repeated
-values cost nothing.
+values cost nothing. Without grouping keys the distinct values are further cut
+into value ranges ranked in parallel (see ``_running_counts``).
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ def exact_quantiles(
     keys: Sequence[str] = (),
     names: Sequence[str] | None = None,
     count_name: str = "n",
+    segments: int = 64,
 ) -> DataFrame:
     """One row per group of ``keys`` (every group present in ``df``, null keys included)
     with ``count_name`` = number of non-null values and one double column per
@@ -36,14 +38,7 @@ def exact_quantiles(
     freq = df.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_c"))
     present = F.col(col).isNotNull()
     weight = F.when(present, F.col("_c")).otherwise(F.lit(0))
-    by_group = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    running = by_group.orderBy(F.col(col).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        freq.withColumn("_w", weight)
-        .withColumn("_cum", F.sum("_w").over(running))
-        .withColumn("_n", F.sum("_w").over(by_group))
-        .withColumn("_prev", F.col("_cum") - F.col("_w"))
-    )
+    ranked = _running_counts(freq.withColumn("_w", weight), col, keys, segments)
     aggs = [F.max("_n").alias(count_name)]
     for i, p in enumerate(probs):
         pos = F.lit(1.0) + F.lit(float(p)) * (F.col("_n") - 1)
@@ -63,6 +58,51 @@ def exact_quantiles(
     return grouped.select(*outs)
 
 
+def _running_counts(freq: DataFrame, col: str, keys: list, segments: int) -> DataFrame:
+    """Add ``_cum`` (weights of values up to this one), ``_prev`` (strictly before) and ``_n``
+    (group total) to a frequency table with weights ``_w``, in ``col`` order per group.
+
+    With keys, each group's distinct values are ranked in one window partition.
+    Without keys, the distinct values are cut into ``segments`` contiguous
+    ranges at approximate quantiles (a fetch of ``segments - 1`` values); each
+    range is ranked in its own partition and shifted by the total of the
+    ranges before it, so no single task ranks every distinct value.
+    """
+    if keys:
+        by_group = Window.partitionBy(*keys)
+        running = by_group.orderBy(F.col(col).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return (
+            freq.withColumn("_cum", F.sum("_w").over(running))
+            .withColumn("_n", F.sum("_w").over(by_group))
+            .withColumn("_prev", F.col("_cum") - F.col("_w"))
+        )
+    probs = [i / segments for i in range(1, segments)]
+    bounds = freq.where(F.col(col).isNotNull()).agg(
+        F.percentile_approx(F.col(col).cast("double"), probs, 10_000).alias("b")
+    ).first()["b"] or []
+    value = F.col(col).cast("double")
+    seg = F.when(value.isNull(), F.lit(len(bounds) + 1)).otherwise(
+        F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: b < value)) if bounds else F.lit(0)
+    )
+    staged = freq.withColumn("_seg", seg.cast("int"))
+    local = Window.partitionBy("_seg").orderBy(F.col(col).asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    totals = staged.groupBy("_seg").agg(F.sum("_w").alias("_t"))
+    order = Window.orderBy("_seg")
+    offsets = totals.select(
+        "_seg",
+        F.coalesce(F.sum("_t").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_t").over(Window.partitionBy()).alias("_n"),
+    )
+    return (
+        staged.withColumn("_local", F.sum("_w").over(local))
+        .join(F.broadcast(offsets), "_seg")
+        .withColumn("_cum", F.col("_off") + F.col("_local"))
+        .withColumn("_prev", F.col("_cum") - F.col("_w"))
+    )
+
+
 def approx_quantiles(
     df: DataFrame,
     col: str,

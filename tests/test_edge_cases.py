@@ -152,3 +152,19 @@ def test_many_groups_use_a_join(spark):
         age = float((i + n) % 90)
         expected = 1 if age <= 14 else 2 if age <= 28 else 3 if age <= 42 else 4 if age <= 56 else 5
         assert feats[i] == expected
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(-20, 20).map(float)), min_size=1, max_size=40))
+def test_global_quantiles_match_interpolation(spark, values):
+    import numpy as np
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    row = exact_quantiles(df, "x", [0.25, 0.5, 0.9], names=["a", "b", "c"], segments=4).collect()[0]
+    present = [v for v in values if v is not None]
+    assert row.n == len(present)
+    if not present:
+        assert row.a is None and row.b is None and row.c is None
+        return
+    expected = np.quantile(np.array(present), [0.25, 0.5, 0.9], method="linear")
+    assert [row.a, row.b, row.c] == pytest.approx(list(expected))
