@@ -19,6 +19,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Value ranges of the special values in the global ranking (finite values use
+# ranges within +/- 1024 * segments).
+INF_RANGE = 10_000_000
+NAN_RANGE = 10_000_001
+NULL_RANGE = 10_000_002
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -27,7 +33,7 @@ def exact_quantiles(
     keys: Sequence[str] = (),
     names: Sequence[str] | None = None,
     count_name: str = "n",
-    segments: int = 64,
+    segments: int = 32,
 ) -> DataFrame:
     """One row per group of ``keys`` (every group present in ``df``, null keys included)
     with ``count_name`` = number of non-null values and one double column per
@@ -63,10 +69,13 @@ def _running_counts(freq: DataFrame, col: str, keys: list, segments: int) -> Dat
     (group total) to a frequency table with weights ``_w``, in ``col`` order per group.
 
     With keys, each group's distinct values are ranked in one window partition.
-    Without keys, the distinct values are cut into ``segments`` contiguous
-    ranges at approximate quantiles (a fetch of ``segments - 1`` values); each
+    Without keys, the distinct values are cut into contiguous value ranges by a
+    fixed monotone map, ``sign(x) * floor(segments * log2(1 + |x|))`` (NaN,
+    infinities and nulls in ranges of their own), so no sampling pass is
+    needed and there are at most about ``2 * 1024 * segments`` ranges. Each
     range is ranked in its own partition and shifted by the total of the
-    ranges before it, so no single task ranks every distinct value.
+    ranges before it (a small table, broadcast), so no single task ranks every
+    distinct value.
     """
     if keys:
         by_group = Window.partitionBy(*keys)
@@ -76,13 +85,15 @@ def _running_counts(freq: DataFrame, col: str, keys: list, segments: int) -> Dat
             .withColumn("_n", F.sum("_w").over(by_group))
             .withColumn("_prev", F.col("_cum") - F.col("_w"))
         )
-    probs = [i / segments for i in range(1, segments)]
-    bounds = freq.where(F.col(col).isNotNull()).agg(
-        F.percentile_approx(F.col(col).cast("double"), probs, 10_000).alias("b")
-    ).first()["b"] or []
     value = F.col(col).cast("double")
-    seg = F.when(value.isNull(), F.lit(len(bounds) + 1)).otherwise(
-        F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: b < value)) if bounds else F.lit(0)
+    magnitude = F.floor(F.log2(F.abs(value) + 1) * F.lit(float(segments)))
+    seg = (
+        F.when(value.isNull(), F.lit(NULL_RANGE))
+        .when(F.isnan(value), F.lit(NAN_RANGE))
+        .when(value == float("inf"), F.lit(INF_RANGE))
+        .when(value == float("-inf"), F.lit(-INF_RANGE))
+        .when(value >= 0, magnitude)
+        .otherwise(-magnitude)
     )
     staged = freq.withColumn("_seg", seg.cast("int"))
     local = Window.partitionBy("_seg").orderBy(F.col(col).asc_nulls_last()).rowsBetween(

@@ -168,3 +168,11 @@ def test_global_quantiles_match_interpolation(spark, values):
         return
     expected = np.quantile(np.array(present), [0.25, 0.5, 0.9], method="linear")
     assert [row.a, row.b, row.c] == pytest.approx(list(expected))
+
+
+def test_global_quantiles_order_special_values_like_spark(spark):
+    # NaN sorts above +inf and -inf below everything, as in Spark's ordering.
+    values = [1.0, 2.0, float("inf"), float("-inf"), float("nan"), 3.0, None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    row = exact_quantiles(df, "x", [0.0, 0.5, 0.8], names=["lo", "mid", "q8"]).collect()[0]
+    assert row.n == 6 and row.lo == float("-inf") and row.mid == 2.5 and row.q8 == float("inf")
