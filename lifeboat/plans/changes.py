@@ -7,7 +7,7 @@ larger change id), however late it arrived.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ MANIFEST_TABLE = "manifest"
 QUARANTINE_TABLE = "manifest_quarantine"
 
 # Default moment of the point-in-time manifest: midway through the feed's two months.
-DEFAULT_AS_OF = datetime(2026, 6, 1, 0, 0, 0)
+DEFAULT_AS_OF = datetime(2026, 6, 1, 0, 0, 0, tzinfo=timezone.utc)
 
 
 def changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,10 @@ def upsert_manifest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The labelled manifest as it stood at ``moment`` (UTC): corrections made up to then applied."""
+    """The labelled manifest as it stood at ``moment``: corrections made up to then applied.
+
+    Give ``moment`` with a time zone; a naive value is read in the Python process's local time.
+    """
     return as_of(m.passengers(spark, data_dir), changes(spark, data_dir), m.ID, m.ATTRIBUTES, moment)
 
 

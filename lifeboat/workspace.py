@@ -17,10 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 WORKSPACE_CONF = "spark.lifeboat.workspace"
 
 
-def _strip_file_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") and not path.startswith("file://") else path
-
-
 def workspace_root(spark: SparkSession) -> str:
     """Root folder of all outputs for this session."""
     root = spark.conf.get(WORKSPACE_CONF, None)

@@ -74,3 +74,13 @@ def test_one_hot_passenger(spark):
         if n:
             expected[i] = n
     assert {r[0]: r[4] for r in late_plain} == expected
+
+
+def test_as_of_ignores_session_time_zone(spark, odd_dir):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark_rows(c.manifest_as_of(spark, odd_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert rows == duck_rows(odd_dir, sql.MANIFEST_AS_OF)
