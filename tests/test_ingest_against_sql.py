@@ -67,3 +67,22 @@ def test_every_data_line_in_exactly_one_output(spark, sf01):
     assert ok.join(bad, ["file_name", "line_no"]).count() == 0
     assert ok.unionByName(bad).exceptAll(data).count() == 0
     assert data.exceptAll(ok.unionByName(bad)).count() == 0
+
+
+def test_export_files_on_storage(spark, tmp_path):
+    from lifeboat.sources.csv_lines import read_export_lines
+
+    # Made-up export files: one with a byte-order mark and CRLF line ends, one
+    # ending without a newline and holding a bad line.
+    (tmp_path / "a.csv").write_bytes(
+        ("\ufeff" + m.HEADER + "\r\n" + '1,0,3,"Alder, Mr. Tom",male,22,1,0,A5,7.25,,S\r\n').encode("utf-8")
+    )
+    (tmp_path / "b.csv").write_text(
+        m.HEADER + "\n" + '2,1,1,"Dale, Mrs. Ann",female,38,1,0,PC,71.28,C85,C\n' + "3,x,3,Short", encoding="utf-8"
+    )
+    lines = read_export_lines(spark, str(tmp_path))
+    got = sorted((r.file_name, r.line_no) for r in lines.collect())
+    assert got == [("a.csv", 1), ("a.csv", 2), ("b.csv", 1), ("b.csv", 2), ("b.csv", 3)]
+    parsed = parse_lines(lines, m.SCHEMA, m.HEADER)
+    assert sorted(r.PassengerId for r in valid_rows(parsed, m.SCHEMA).collect()) == [1, 2]
+    assert [(r.file_name, r.line_no, r.reason) for r in rejected_lines(parsed).collect()] == [("b.csv", 3, "field_count")]
