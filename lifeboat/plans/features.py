@@ -50,9 +50,14 @@ def title(name: str = "Name") -> Column:
     return extract_token(name, m.TITLE_PATTERN, 1)
 
 
+def title_group(title_col: str | Column) -> Column:
+    """Title group 1-5 of an extracted title; null for any other title (matching is exact)."""
+    return encode(title_col, m.TITLE_CODES).cast("int")
+
+
 def title_code(name: str = "Name") -> Column:
     """Title group 1-5 of a name; null for an unknown or missing title."""
-    return encode(title(name), m.TITLE_CODES).cast("int")
+    return title_group(title(name))
 
 
 def sex_code(col: str = "Sex") -> Column:

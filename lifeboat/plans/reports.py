@@ -12,12 +12,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifeboat.functions.codes import encode
 from lifeboat.operators.profile import distinct_counts, most_frequent, null_counts, summarize, value_counts
 from lifeboat.operators.quantiles import approx_quantiles, exact_quantiles
 from lifeboat.operators.rates import cohort_rates, overall_rate, rate_by, rate_histogram
 from lifeboat.plans import manifest as m
-from lifeboat.plans.features import encode_passengers, fit_statistics_once, title, title_code
+from lifeboat.plans.features import encode_passengers, fit_statistics_once, title, title_code, title_group
 from lifeboat.workspace import output_path, write_table
 
 # Age histogram: twenty five-year buckets on [0, 100).
@@ -179,15 +178,10 @@ def title_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles found in names with passenger counts and their title group (null when unknown)."""
     p = m.passengers(spark, data_dir, columns=["Name"]).select(title().alias("title"))
     return value_counts(p, ["title"], "passengers").select(
-        "title", "passengers", title_code_of("title").alias("title_code")
+        "title", "passengers", title_group("title").alias("title_code")
     )
 
 
-def title_code_of(col: str):
-    """Title group of an extracted title column."""
-    return encode(col, m.TITLE_CODES).cast("int")
-
-
 def rate_by_title_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers and survival rate per title group (null group its own row)."""
     p = m.passengers(spark, data_dir, columns=["Name", m.LABEL]).select(title_code().alias("title_code"), m.LABEL)
