@@ -106,3 +106,24 @@ def test_predictions_are_decoded_when_label_one_is_the_majority(spark):
         acc = ml.accuracy(scored, m.LABEL).collect()[0].accuracy
         assert acc >= 0.6, algo
     training.release()
+
+
+def test_accuracy_counts_missing_predictions_as_wrong(spark):
+    rows = [(1, 1, 1), (2, 0, None), (3, 0, 1), (4, 1, 1)]
+    df = spark.createDataFrame(rows, "PassengerId long, Survived int, prediction int")
+    r = ml.accuracy(df, m.LABEL).collect()[0]
+    assert (r.test_rows, r.correct, r.accuracy) == (4, 2, 0.5)
+    empty = ml.accuracy(df.limit(0), m.LABEL).collect()[0]
+    assert empty.test_rows == 0 and empty.accuracy is None
+
+
+def test_each_model_is_scored_on_its_own_predictions(spark, sf01):
+    from lifeboat.plans.run import end_to_end_survival_run
+
+    compared = {r.model: r for r in mo.compare_models(spark, sf01, seed=3).collect()}
+    for algo, job in (("decision_tree", mo.train_decision_tree), ("random_forest", mo.train_random_forest)):
+        preds = job(spark, sf01, seed=3)
+        own = ml.accuracy(preds, m.LABEL).collect()[0]
+        assert (own.test_rows, own.correct) == (compared[algo].test_rows, compared[algo].correct), algo
+    run = {r.model: r for r in end_to_end_survival_run(spark, sf01, seed=3).collect()}
+    assert {k: (v.test_rows, v.correct) for k, v in run.items()} == {k: (v.test_rows, v.correct) for k, v in compared.items()}
