@@ -15,6 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lifeboat.concurrency import run_concurrently
 from lifeboat.operators import models as ml
 from lifeboat.plans import manifest as m
 from lifeboat.plans.features import (
@@ -124,10 +125,11 @@ def evaluate_models(spark: SparkSession, data_dir: str, seed: int, passengers: D
     their test accuracy; see :func:`compare_models`."""
     ev = _Evaluation(spark, data_dir, seed, passengers)
     try:
-        scored = []
-        for algo in ml.ALGORITHMS:
-            model = ev.fit(algo)
-            scored.append(ev.predict(model).withColumn("model", F.lit(algo)))
+        models = {algo: ml.fit(ev.training, algo, seed) for algo in ml.ALGORITHMS}
+        run_concurrently(
+            (lambda a=a: ml.save(models[a], _model_dir(spark, data_dir, ev.scope, a))) for a in ml.ALGORITHMS
+        )
+        scored = [ev.predict(models[a]).withColumn("model", F.lit(a)) for a in ml.ALGORITHMS]
         union = scored[0]
         for s in scored[1:]:
             union = union.unionByName(s)
@@ -228,9 +230,11 @@ def score_unlabelled_with(spark: SparkSession, data_dir: str, features: DataFram
         try:
             for algo in missing:
                 models[algo] = ml.fit(training, algo, m.DEFAULT_SEED)
-                ml.save(models[algo], _model_dir(spark, data_dir, "all", algo))
         finally:
             training.release()
+        run_concurrently(
+            (lambda a=a: ml.save(models[a], _model_dir(spark, data_dir, "all", a))) for a in missing
+        )
     unlabelled = m.passengers(spark, data_dir, "manifest_unlabelled", columns=m.UNLABELLED_FEATURE_INPUTS)
     u = encode_passengers(unlabelled, stats, label=False).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lifeboat.concurrency import run_concurrently
 from lifeboat.operators.profile import distinct_counts, most_frequent, null_counts, summarize, value_counts
 from lifeboat.operators.quantiles import approx_quantiles, exact_quantiles
 from lifeboat.operators.rates import cohort_rates, overall_rate, rate_by, rate_histogram
@@ -129,11 +130,20 @@ REPORT_INPUTS = ["Survived", "Pclass", "Sex", "Age", "SibSp", "Parch", "Fare", "
 
 
 def write_survival_reports(spark: SparkSession, data_dir: str, passengers: DataFrame) -> DataFrame:
-    """Write every segment report of ``passengers`` as its own table; one row per report with its row count."""
-    counts = []
-    for name, report in SEGMENT_REPORTS.items():
-        written = write_table(report(passengers).coalesce(1), output_path(spark, data_dir, "tables", f"reports/{name}"))
-        counts.append((name, written.count()))
+    """Write every segment report of ``passengers`` as its own table; one row per report with its row count.
+
+    The reports are independent small aggregations of the same kept frame, so
+    their jobs are submitted side by side.
+    """
+
+    def write(name, report):
+        def task():
+            written = write_table(report(passengers).coalesce(1), output_path(spark, data_dir, "tables", f"reports/{name}"))
+            return name, written.count()
+
+        return task
+
+    counts = run_concurrently(write(name, report) for name, report in SEGMENT_REPORTS.items())
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 
