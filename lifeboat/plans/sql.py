@@ -370,3 +370,18 @@ UNLABELLED_NAIVE_BAYES_PREDICTIONS = _nb_predictions(
 
 FEATURE_CODE_COUNTS = f"""WITH f AS ({FEATURE_TABLE})
 {' UNION ALL '.join(f"SELECT '{x}' AS feature, {x} AS code, count(*) AS passengers FROM f GROUP BY {x}" for x in m.FEATURES)}"""
+
+# Row counts of the segment reports, as the combined report job returns them.
+SURVIVAL_REPORTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, count(*) AS rows FROM ({statement})"
+    for name, statement in [
+        ("overall_survival_rate", OVERALL_SURVIVAL_RATE),
+        ("rate_by_class", RATE_BY_CLASS),
+        ("rate_by_sex", RATE_BY_SEX),
+        ("rate_by_port_and_sex", RATE_BY_PORT_AND_SEX),
+        ("age_survival_histogram", AGE_SURVIVAL_HISTOGRAM),
+        ("fare_survival_histogram", FARE_SURVIVAL_HISTOGRAM),
+        ("alone_vs_company_rates", ALONE_VS_COMPANY_RATES),
+        ("rate_by_class_and_sex", RATE_BY_CLASS_AND_SEX),
+    ]
+)

@@ -33,6 +33,7 @@ CASES = [
     (r.rate_by_title_group, sql.RATE_BY_TITLE_GROUP),
     (r.rate_by_age_band, sql.RATE_BY_AGE_BAND),
     (r.rate_by_fare_level, sql.RATE_BY_FARE_LEVEL),
+    (r.survival_reports, sql.SURVIVAL_REPORTS),
     (r.row_counts_by_class, sql.ROW_COUNTS_BY_CLASS),
     (r.port_counts, sql.PORT_COUNTS),
     (r.most_frequent_port, sql.MOST_FREQUENT_PORT),
