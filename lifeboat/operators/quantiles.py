@@ -8,8 +8,8 @@ They are computed from a value-frequency table (one row per group and distinct
 value, built with a partial aggregation), never from the raw rows: a running
 count over that table locates the two neighbours of every position. A task
 therefore holds the distinct values of one group, not its rows, and repeated
-values cost nothing. Without grouping keys the distinct values are further cut
-into value ranges ranked in parallel (see ``_running_counts``).
+values cost nothing. The distinct values of each group are further cut into
+value ranges ranked in parallel (see ``_running_counts``).
 """
 
 from __future__ import annotations
@@ -68,23 +68,16 @@ def _running_counts(freq: DataFrame, col: str, keys: list, segments: int) -> Dat
     """Add ``_cum`` (weights of values up to this one), ``_prev`` (strictly before) and ``_n``
     (group total) to a frequency table with weights ``_w``, in ``col`` order per group.
 
-    With keys, each group's distinct values are ranked in one window partition.
-    Without keys, the distinct values are cut into contiguous value ranges by a
-    fixed monotone map, ``sign(x) * floor(segments * log2(1 + |x|))`` (NaN,
+    A group's distinct values are cut into contiguous value ranges by a fixed
+    monotone map, ``sign(x) * floor(segments * log2(1 + |x|))`` (NaN,
     infinities and nulls in ranges of their own), so no sampling pass is
-    needed and there are at most about ``2 * 1024 * segments`` ranges. Each
-    range is ranked in its own partition and shifted by the total of the
-    ranges before it (a small table, broadcast), so no single task ranks every
-    distinct value.
+    needed and a group has at most about ``2 * 1024 * segments`` ranges. Each
+    (group, range) is ranked in its own window partition and shifted by the
+    total of the group's earlier ranges, so no single task ranks all the
+    distinct values of a group. Without keys the per-range totals form a
+    table of bounded size and are broadcast; with keys they are joined
+    (null-safe, since a null key is a group of its own).
     """
-    if keys:
-        by_group = Window.partitionBy(*keys)
-        running = by_group.orderBy(F.col(col).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return (
-            freq.withColumn("_cum", F.sum("_w").over(running))
-            .withColumn("_n", F.sum("_w").over(by_group))
-            .withColumn("_prev", F.col("_cum") - F.col("_w"))
-        )
     value = F.col(col).cast("double")
     magnitude = F.floor(F.log2(F.abs(value) + 1) * F.lit(float(segments)))
     seg = (
@@ -96,19 +89,25 @@ def _running_counts(freq: DataFrame, col: str, keys: list, segments: int) -> Dat
         .otherwise(-magnitude)
     )
     staged = freq.withColumn("_seg", seg.cast("int"))
-    local = Window.partitionBy("_seg").orderBy(F.col(col).asc_nulls_last()).rowsBetween(
+    part = [*keys, "_seg"]
+    local = Window.partitionBy(*part).orderBy(F.col(col).asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    totals = staged.groupBy("_seg").agg(F.sum("_w").alias("_t"))
-    order = Window.orderBy("_seg")
+    totals = staged.groupBy(*part).agg(F.sum("_w").alias("_t"))
+    group = Window.partitionBy(*keys)
     offsets = totals.select(
-        "_seg",
-        F.coalesce(F.sum("_t").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.sum("_t").over(Window.partitionBy()).alias("_n"),
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        F.col("_seg").alias("_oseg"),
+        F.coalesce(F.sum("_t").over(group.orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_t").over(group).alias("_n"),
     )
+    cond = F.col("_seg") == F.col("_oseg")
+    for i, k in enumerate(keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    ranked = staged.withColumn("_local", F.sum("_w").over(local))
+    joined = ranked.join(offsets if keys else F.broadcast(offsets), cond)
     return (
-        staged.withColumn("_local", F.sum("_w").over(local))
-        .join(F.broadcast(offsets), "_seg")
+        joined.drop("_oseg", *[f"_k{i}" for i in range(len(keys))])
         .withColumn("_cum", F.col("_off") + F.col("_local"))
         .withColumn("_prev", F.col("_cum") - F.col("_w"))
     )

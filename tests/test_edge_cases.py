@@ -176,3 +176,22 @@ def test_global_quantiles_order_special_values_like_spark(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     row = exact_quantiles(df, "x", [0.0, 0.5, 0.8], names=["lo", "mid", "q8"]).collect()[0]
     assert row.n == 6 and row.lo == float("-inf") and row.mid == 2.5 and row.q8 == float("inf")
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([1, 2, None]), st.one_of(st.none(), st.integers(-30, 30).map(float))),
+                min_size=1, max_size=40))
+def test_grouped_quantiles_match_interpolation(spark, rows):
+    import numpy as np
+
+    df = spark.createDataFrame(rows, "g int, x double")
+    got = {r.g: r for r in exact_quantiles(df, "x", [0.5, 0.75], keys=["g"], names=["a", "b"], segments=4).collect()}
+    assert set(got) == {g for g, _ in rows}
+    for g in got:
+        present = [x for k, x in rows if k == g and x is not None]
+        assert got[g].n == len(present)
+        if present:
+            expected = np.quantile(np.array(present), [0.5, 0.75], method="linear")
+            assert [got[g].a, got[g].b] == pytest.approx(list(expected))
+        else:
+            assert got[g].a is None and got[g].b is None
