@@ -61,13 +61,15 @@ def upsert_manifest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The managed manifest table starts as the deduplicated input manifest; each
     run merges the feed into its current content. The merge is a latest-wins
-    aggregation, so applying the same feed again changes nothing. The result is
-    checkpointed before the table is replaced, since it is computed from it.
+    aggregation, so applying the same feed again changes nothing. When the
+    merge reads the managed table itself, the result is checkpointed before
+    the table is replaced.
     """
     path = output_path(spark, data_dir, "tables", MANIFEST_TABLE)
-    base = spark.read.parquet(path) if table_complete(spark, path) else m.passengers(spark, data_dir)
+    exists = table_complete(spark, path)
+    base = spark.read.parquet(path) if exists else m.passengers(spark, data_dir)
     merged = latest_state(base.select(*m.COLUMNS), changes(spark, data_dir), m.ID, m.ATTRIBUTES)
-    return write_table(cut_lineage(merged), path)
+    return write_table(cut_lineage(merged) if exists else merged, path)
 
 
 def manifest_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_AS_OF) -> DataFrame:
