@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from lifeboat.functions.bins import bin_edges, zero_sum_flag
 from lifeboat.functions.codes import encode, extract_token
+from lifeboat.functions.rates import half_up_mean
 from lifeboat.operators.features import (
     MAX_BROADCAST_GROUPS,
     MAX_LITERAL_GROUPS,
@@ -323,11 +324,24 @@ def fare_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select(m.ID, bin_edges(F.coalesce(F.col("Fare"), q2), [q1, q2, q3]).alias("Fare"))
 
 
-def feature_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passengers per value of each model feature (null its own value), from one pass over the features."""
+def _feature_codes_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per passenger and model feature: feature name, code and label."""
     p = m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS)
     f = encode_passengers(p, fit_statistics_once(p))
-    long = f.select(F.inline(F.array(*[
+    return f.select(m.LABEL, F.inline(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("int").alias("code")) for c in m.FEATURES
     ])))
-    return long.groupBy("feature", "code").agg(F.count(F.lit(1)).alias("passengers"))
+
+
+def feature_survival_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers and survival rate per value of each model feature (null its own value):
+    how strongly each feature separates survivors, the reason it is in the model."""
+    long = _feature_codes_long(spark, data_dir)
+    return long.groupBy("feature", "code").agg(
+        F.count(F.lit(1)).alias("passengers"), half_up_mean(m.LABEL).alias("SurvivalRate")
+    )
+
+
+def feature_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers per value of each model feature (null its own value), from one pass over the features."""
+    return _feature_codes_long(spark, data_dir).groupBy("feature", "code").agg(F.count(F.lit(1)).alias("passengers"))

@@ -385,3 +385,6 @@ SURVIVAL_REPORTS = " UNION ALL ".join(
         ("rate_by_class_and_sex", RATE_BY_CLASS_AND_SEX),
     ]
 )
+
+FEATURE_SURVIVAL_RATES = f"""WITH f AS ({FEATURE_TABLE})
+{' UNION ALL '.join(f"SELECT '{x}' AS feature, {x} AS code, count(*) AS passengers, {rate('Survived')} AS SurvivalRate FROM f GROUP BY {x}" for x in m.FEATURES)}"""

@@ -22,6 +22,8 @@ CASES = [
     (f.build_feature_table, sql.FEATURE_TABLE),
     (f.unlabelled_feature_table, sql.UNLABELLED_FEATURE_TABLE),
     (f.fitted_feature_statistics, sql.FITTED_FEATURE_STATISTICS),
+    (f.feature_code_counts, sql.FEATURE_CODE_COUNTS),
+    (f.feature_survival_rates, sql.FEATURE_SURVIVAL_RATES),
     (r.overall_survival_rate, sql.OVERALL_SURVIVAL_RATE),
     (r.rate_by_class, sql.RATE_BY_CLASS),
     (r.rate_by_sex, sql.RATE_BY_SEX),
