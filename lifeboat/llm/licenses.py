@@ -18,12 +18,12 @@ from lifeboat.llm.staging import Staging
 #: Spellings taken as equal: pattern and the form it is brought to.
 SPELLINGS = (
     ("licence", "license"),
-    ("sub[ -]license", "sublicense"),
-    ("non[ -]commercial", "noncommercial"),
-    ("non[ -]?infringement", "noninfringement"),
+    ("sub[ -]\n?license", "sublicense"),
+    ("non[ -]\n?commercial", "noncommercial"),
+    ("non[ -]?\n?infringement", "noninfringement"),
     ("merchantability", "merchantibility"),
     ("(owner|holder)s?", "holder"),
-    ("(https?://)?(www[.])?", ""),
+    ("https?://(www[.])?", ""),
     ("[(]c[)]|©", "copyright"),
 )
 
