@@ -3,8 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lifeboat.llm import exact_dedup, licenses, line_dedup, mixing, quality_rules
+from lifeboat.llm import (
+    exact_dedup,
+    language_id,
+    licenses,
+    line_dedup,
+    lm_scoring,
+    mixing,
+    near_dup,
+    packing,
+    quality_model,
+    quality_rules,
+)
+from lifeboat.llm.text import fold_of
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,3 +47,29 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule counts and verdict of every document."""
     return quality_rules.judge_quality(_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labels."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    return quality_model.judge_documents(docs, labels, fold_of(F.col("doc_id"), 5) == 0)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document's tokens in sequences of 2048."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word runs."""
+    return near_dup.near_duplicates(_table(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of nine tenths of them."""
+    return lm_scoring.score_texts(_table(spark, data_dir, "documents"), fold_of(F.col("doc_id"), 10) == 0)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    return language_id.identify_languages(_table(spark, data_dir, "documents"), fold_of(F.col("doc_id"), 3) == 1)
