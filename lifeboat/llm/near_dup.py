@@ -3,8 +3,9 @@
 Two documents are linked when the Jaccard similarity of their shingle sets reaches a threshold.
 No link is lost:
 
-1. Shingles are ordered from rare to frequent. Two sets that are similar enough share one of
-   their first few shingles (prefix filter), so these tie documents into blocks.
+1. Shingles are ordered from rare to frequent, by the number of documents that have them. Two sets
+   that are similar enough share one of their first few shingles (prefix filter). A set whose first
+   ones occur in no other document has no partner; the shared ones tie the rest into blocks.
 2. A block is cut into tiles of bounded size, and every pair of tiles is compared in a task of its
    own. Documents in a tile are sorted by set size, and only sizes within the threshold meet.
 3. A hashed bitmap of each set bounds the overlap of a pair from above: every bit that only one
@@ -25,18 +26,27 @@ from lifeboat.llm.components import connected_components
 from lifeboat.llm.staging import Staging
 from lifeboat.llm.word_hashes import mix, shingles, slices, word_hashes
 
-COUNTERS = 1 << 20
-COUNTER_BLOCK = 1 << 14
+BATCH_BYTES = 4 << 20
+SALTS = 64
 TILE_SHINGLES = 1 << 21
 BITMAP_WORDS = 32
+_NAMED = {"doc_id": "int64", "n_shingles": "int64", "node": "int64", "shingles": "binary", "rare": "binary"}
 
 
-def _sets(texts: pa.Array, width: int):
+def _sets(texts: pa.ChunkedArray, width: int) -> list[np.ndarray]:
     """The shingle set of each text, in order."""
-    for start, end in slices(texts):
-        words, bounds = word_hashes(texts.slice(start, end - start))
-        for i in range(end - start):
-            yield shingles(words[bounds[i] : bounds[i + 1]], width)
+    sets = []
+    for chunk in texts.chunks:
+        for start, end in slices(chunk):
+            words, bounds = word_hashes(chunk.slice(start, end - start))
+            sets += [shingles(words[a:b], width) for a, b in zip(bounds, bounds[1:])]
+    return sets
+
+
+def _shares(distinct: np.ndarray, shares: int) -> np.ndarray:
+    """Bounds of each share in sorted hashes; a share is a range of hashes."""
+    share = ((distinct >> np.uint64(32)) * np.uint64(shares)) >> np.uint64(32)
+    return np.searchsorted(share, np.arange(shares + 1))
 
 
 def _node(found: np.ndarray) -> int:
@@ -45,86 +55,85 @@ def _node(found: np.ndarray) -> int:
     return int(mix(np.add.reduce(mix(found ^ mix(places)), keepdims=True)).view(np.int64)[0])
 
 
-def _described(width: int):
-    """Tasks that name each document's set and count shingles in a table of fixed size."""
-
-    def run(batches):
-        counters = np.zeros(COUNTERS, np.uint32)
-        for batch in batches:
-            sizes, nodes = [], []
-            for found in _sets(batch["text"], width):
-                np.add.at(counters, found & np.uint64(COUNTERS - 1), np.uint32(1))
-                sizes.append(len(found))
-                nodes.append(_node(found) if len(found) else None)
-            nothing = pa.nulls(len(sizes))
-            yield pa.record_batch(
-                [batch["doc_id"], pa.array(sizes, "int64"), pa.array(nodes, "int64"), nothing.cast("int32"), nothing.cast("binary")],
-                ["doc_id", "n_shingles", "node", "block", "counts"],
-            )
-        if counters.any():
-            blocks = counters.reshape(-1, COUNTER_BLOCK)
-            nothing = pa.nulls(len(blocks)).cast("int64")
-            yield pa.record_batch(
-                [nothing, nothing, nothing, pa.array(range(len(blocks)), "int32"), pa.array([b.tobytes() for b in blocks], "binary")],
-                ["doc_id", "n_shingles", "node", "block", "counts"],
-            )
+def _asked(width: int, shares: int):
+    """For a batch of documents: its distinct shingles, and how many of its documents have each.
+
+    Within a share the low half of the hash is enough: two shingles taken for one look more frequent
+    than they are, and at most tie documents that are then compared in vain.
+    """
+
+    def run(docs: pa.Table) -> pa.Table:
+        distinct, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *_sets(docs["text"], width)]), return_counts=True)
+        short, few = distinct.astype(np.uint32), np.minimum(counts, 255).astype(np.uint8)
+        bounds = _shares(distinct, shares)
+        parts = [(k, a, b) for k, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+        return pa.table({
+            "batch": pa.array([docs["batch"][0].as_py()] * len(parts), "int64"), "share": pa.array([k for k, _, _ in parts], "int64"),
+            "hashes": pa.array([short[a:b].tobytes() for _, a, b in parts], "binary"),
+            "counts": pa.array([few[a:b].tobytes() for _, a, b in parts], "binary"),
+        })
 
     return run
 
 
-def _summed(batches):
-    totals = {}
-    for batch in batches:
-        for block, counts in zip(batch["block"].to_pylist(), batch["counts"].to_pylist()):
-            totals[block] = totals.get(block, 0) + np.frombuffer(counts, np.uint32).astype(np.uint64)
-    yield pa.record_batch([pa.array(totals, "int32"), pa.array([t.tobytes() for t in totals.values()], "binary")], ["block", "counts"])
-
-
-def _frequencies(described: DataFrame) -> np.ndarray:
-    """How many documents have a shingle at most, by the low bits of its hash; a table of fixed size."""
-    parts = described.where("block is not null").select("block", "counts").repartition("block")
-    out = np.zeros((COUNTERS // COUNTER_BLOCK, COUNTER_BLOCK), np.uint64)
-    for row in parts.mapInArrow(_summed, "block int, counts binary").collect():
-        out[row.block] = np.frombuffer(row.counts, np.uint64)
-    return out.ravel()
-
-
-def _rare_shingles(width: int, percent: int, frequencies):
-    """Tasks that return (shingle, node) for the rarest shingles of each set, once a batch."""
-
-    def run(batches):
-        counts = frequencies.value
-        for batch in batches:
-            rare, nodes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-            for found in _sets(batch["text"], width):
-                if len(found):
-                    first = len(found) - -(-percent * len(found) // 100) + 1
-                    order = np.argsort(counts[found & np.uint64(COUNTERS - 1)], kind="stable")[:first]
-                    rare.append(found[order])
-                    nodes.append(np.full(first, _node(found)))
-            pairs = np.unique(np.rec.fromarrays([np.concatenate(rare).view(np.int64), np.concatenate(nodes)], names="shingle,node"))
-            yield pa.record_batch([pa.array(pairs.shingle), pa.array(pairs.node)], ["shingle", "node"])
+def _answered(asked: pa.Table) -> pa.Table:
+    """Counts of a share's shingles over all batches, in the order in which each batch asked."""
+    hashes = [np.frombuffer(x, np.uint32) for x in asked["hashes"].to_pylist()]
+    distinct, places = np.unique(np.concatenate(hashes), return_inverse=True)
+    counts = np.frombuffer(b"".join(asked["counts"].to_pylist()), np.uint8)
+    totals = np.minimum(np.bincount(places, counts, len(distinct)), 65535).astype(np.uint16)[places]
+    parts = np.split(totals, np.cumsum([len(h) for h in hashes])[:-1])
+    return pa.table({"batch": asked["batch"], "share": asked["share"], "counts": pa.array([t.tobytes() for t in parts], "binary")})
+
+
+def _named(width: int, percent: int):
+    """Names each document's set; keeps the set, and its rare but shared shingles, if it may have a partner."""
+
+    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = []
+        if len(docs):
+            sets = _sets(docs["text"], width)
+            distinct = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]))
+            parts = [c for _, c in sorted(zip(answers["share"].to_pylist(), answers["counts"].to_pylist()))]
+            counts = np.frombuffer(b"".join(parts), np.uint16)
+            for doc_id, found in zip(docs["doc_id"].to_pylist(), sets):
+                frequency = counts[np.searchsorted(distinct, found)]
+                first = len(found) - -(-percent * len(found) // 100) + 1
+                order = np.argsort(frequency, kind="stable")[:first]
+                rare = found[order[frequency[order] > 1]]
+                kept = (found.tobytes(), rare.tobytes()) if len(rare) else (None, None)
+                rows.append((doc_id, len(found), _node(found) if len(found) else None, *kept))
+        columns = zip(*rows) if rows else [[]] * len(_NAMED)
+        return pa.table({name: pa.array(c, kind) for (name, kind), c in zip(_NAMED.items(), columns)})
 
     return run
 
 
-def _tiled(width: int):
-    """Tasks that send each set to every pair of tiles that its own tile is in."""
+def _listed(batches):
+    """One row (shingle, node) for each rare shingle."""
+    for batch in batches:
+        rare = [np.frombuffer(x, np.int64) for x in batch["rare"].to_pylist()]
+        nodes = np.repeat(batch["node"].to_numpy(), [len(x) for x in rare])
+        yield pa.record_batch([pa.array(np.concatenate([np.empty(0, np.int64), *rare])), pa.array(nodes, "int64")], ["shingle", "node"])
 
-    def run(batches):
-        for batch in batches:
-            rows = {"block": [], "first": [], "second": [], "node": [], "shingles": []}
-            columns = [batch[c].to_pylist() for c in ("node", "block", "tiles")]
-            for found, node, block, tiles in zip(_sets(batch["text"], width), *columns):
-                if len(found) == 0 or _node(found) != node:
-                    continue  # another text under a repeated doc_id
-                own = node % tiles
-                for other in range(tiles):
-                    for name, value in zip(rows, (block, min(own, other), max(own, other), node, found.tobytes())):
-                        rows[name].append(value)
-            yield pa.record_batch([pa.array(v, "binary" if k == "shingles" else "int64") for k, v in rows.items()], list(rows))
 
-    return run
+def _ties(pairs: DataFrame) -> DataFrame:
+    """Ties the nodes of each shingle to its smallest one, in two steps so that a frequent one is spread out."""
+    near = pairs.withColumn("hub", F.expr(f"min(node) OVER (PARTITION BY shingle, pmod(node, {SALTS}))"))
+    hubs = near.select("shingle", "hub").distinct().selectExpr("min(hub) OVER (PARTITION BY shingle) AS a", "hub AS b")
+    return near.select(F.col("hub").alias("a"), F.col("node").alias("b")).union(hubs).where("a <> b").distinct()
+
+
+def _tiled(batches):
+    """Sends each set to every pair of tiles that its own tile is in."""
+    for batch in batches:
+        rows = {"block": [], "first": [], "second": [], "node": [], "shingles": []}
+        for node, block, tiles, found in zip(*[batch[c].to_pylist() for c in ("node", "block", "tiles", "shingles")]):
+            own = node % tiles
+            for other in range(tiles):
+                for name, value in zip(rows, (block, min(own, other), max(own, other), node, found)):
+                    rows[name].append(value)
+        yield pa.record_batch([pa.array(v, "binary" if k == "shingles" else "int64") for k, v in rows.items()], list(rows))
 
 
 def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -180,28 +189,29 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Null texts and texts without words are linked with nothing and form groups of their own.
     Repeated rows are copies of each other. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    staging = Staging(spark)
-    texts = docs.select("doc_id", "text")
-    described = staging.write(
-        texts.select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(_described(width), "doc_id long, n_shingles long, node long, block int, counts binary")
-    )
-    rows = described.where("n_shingles is not null").select("doc_id", "n_shingles", "node")
-    frequencies = spark.sparkContext.broadcast(_frequencies(described))
-    rare = texts.mapInArrow(_rare_shingles(width, percent, frequencies), "shingle long, node long")
-    ties = (
-        rare.selectExpr("min(node) OVER (PARTITION BY shingle) AS a", "node AS b").where("a <> b").distinct()
+    staging = Staging(docs.sparkSession)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    batches = size // BATCH_BYTES + 1
+    shares = -(-batches // 4)
+    dealt = docs.select(
+        F.col("doc_id").cast("long"), "text", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(batches)).alias("batch")
     )
-    blocks = connected_components(staging, ties).withColumnRenamed("component", "block")
-    members = staging.write(
-        rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")).join(blocks, "node")
+    asked = dealt.groupBy("batch").applyInArrow(_asked(width, shares), "batch long, share long, hashes binary, counts binary")
+    answers = asked.groupBy("share").applyInArrow(_answered, "batch long, share long, counts binary")
+    named = staging.write(
+        dealt.groupBy("batch").cogroup(answers.groupBy("batch"))
+        .applyInArrow(_named(width, percent), "doc_id long, n_shingles long, node long, shingles binary, rare binary")
     )
-    tiles = members.groupBy("block").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).alias("tiles"))
-    chosen = members.join(tiles, "block").select(F.col("doc_id").alias("_doc_id"), "node", "block", "tiles")
-    pairs = texts.join(chosen, F.col("doc_id").eqNullSafe(F.col("_doc_id"))).select("text", "node", "block", "tiles")
+    rows = named.select("doc_id", "n_shingles", "node")
+    candidates = named.where("rare IS NOT NULL")
+    pairs = candidates.select("node", "rare").mapInArrow(_listed, "shingle long, node long").distinct()
+    blocks = connected_components(staging, _ties(pairs)).withColumnRenamed("component", "block")
+    sizes = candidates.select("node", "n_shingles").distinct().join(blocks, "node")
+    tiles = sizes.groupBy("block").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).alias("tiles"))
+    members = candidates.groupBy("node").agg(F.first("shingles").alias("shingles")).join(blocks, "node").join(tiles, "block")
     links = staging.write(
-        pairs.mapInArrow(_tiled(width), "block long, first long, second long, node long, shingles binary")
+        members.select("node", "block", "tiles", "shingles")
+        .mapInArrow(_tiled, "block long, first long, second long, node long, shingles binary")
         .groupBy("block", "first", "second").applyInArrow(_compared(percent), "a long, b long")
     )
     groups = connected_components(staging, links)
