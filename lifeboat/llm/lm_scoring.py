@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lifeboat.llm.staging import Staging
 from lifeboat.llm.word_hashes import mix, slices, word_hashes
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 BATCHES_A_SHARE = 4
 ADDED = 0.1
 STRENGTH = 20.0
@@ -92,17 +92,17 @@ def _asked(shares: int):
     return run
 
 
-def _totals(keys: list[np.ndarray], counts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
+def _totals(keys: list[np.ndarray], counts: list[bytes], kind) -> tuple[list[bytes], np.ndarray]:
     """For each list of keys the sums of their counts over all lists; and the sum of each distinct key."""
     distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = np.bincount(places, np.frombuffer(b"".join(counts), np.uint32), len(distinct)).astype(np.uint64)
-    return [part.tobytes() for part in np.split(sums[places], np.cumsum([len(k) for k in keys])[:-1])], sums
+    sums = np.bincount(places, np.frombuffer(b"".join(counts), np.uint32), len(distinct))
+    return [part.tobytes() for part in np.split(np.minimum(sums, np.iinfo(kind).max).astype(kind)[places], np.cumsum([len(k) for k in keys])[:-1])], sums
 
 
 def _answered(asked: pa.Table) -> pa.Table:
     column = {name: asked[name].to_pylist() for name in asked.column_names}
-    words, sums = _totals([np.frombuffer(x, np.uint64) for x in column["words"]], column["word_counts"])
-    pairs, _ = _totals([_long(x) for x in column["pairs"]], column["pair_counts"])
+    words, sums = _totals([np.frombuffer(x, np.uint64) for x in column["words"]], column["word_counts"], np.uint64)
+    pairs, _ = _totals([_long(x) for x in column["pairs"]], column["pair_counts"], np.uint32)
     rest = [0] * (len(words) - 1)
     return pa.table({
         "batch": asked["batch"], "share": asked["share"], "words": pa.array(words, "binary"), "pairs": pa.array(pairs, "binary"),
@@ -131,7 +131,8 @@ def _scored(shares: int, n_tokens: int, n_types: int, strength: float):
         tokens = _Tokens(docs["text"], shares)
         order = np.argsort(answers["share"].to_numpy())
         word_counts, pair_counts = (
-            np.frombuffer(b"".join(answers[c].take(pa.array(order)).to_pylist()), np.uint64).astype(float) for c in ("words", "pairs")
+            np.frombuffer(b"".join(answers[c].take(pa.array(order)).to_pylist()), kind).astype(float)
+            for c, kind in (("words", np.uint64), ("pairs", np.uint32))
         )
         share = (word_counts + ADDED) / (n_tokens + ADDED * (n_types + 1))
         unigram = np.log10(share)
