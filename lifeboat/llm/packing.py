@@ -13,6 +13,7 @@ lengths, ranks the pieces within each length, and looks up every piece's place i
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 
@@ -27,7 +28,7 @@ from lifeboat.llm.word_hashes import slices
 
 CAPACITY = 2048
 END = 0
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
@@ -63,6 +64,63 @@ def plan_steps(counts: dict[int, int], capacity: int) -> list[tuple[int, int, in
     return runs
 
 
+def _byte_letters() -> list[str]:
+    """The letter that byte-level vocabularies write for each byte: itself if printable, else one from U+0100 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b if b in printable else next(others)) for b in range(256)]
+
+
+class WordEncoder:
+    """Token ids of single words, each distinct word encoded once.
+
+    Most words are Latin letters and perhaps a comma or full stop. Their parts go straight to the
+    vocabulary's merges, which is several times faster than the tokenizer's full path. The latter takes all
+    other words, and all words if the two differ on a few samples.
+    """
+
+    LATIN = re.compile("([a-zß-öø-ÿ]+)([.,]?)")
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.model, self.letters = self.tokenizer.model, _byte_letters()
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+        samples = ["Été,", "words", "A.", "größer"]
+        self.direct = [self._parts(w) for w in samples] == self._full(samples)
+
+    def _full(self, words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+
+    def _part(self, text: str) -> bytes:
+        ids = self.parts.get(text)
+        if ids is None:
+            written = text if text.isascii() else "".join([self.letters[b] for b in text.encode()])
+            ids = self.parts[text] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(written)])
+        return ids
+
+    def _parts(self, word: str) -> bytes | None:
+        found = self.LATIN.fullmatch(word.lower())
+        return self._part(found[1]) + self._part(found[2]) if found else None
+
+    def learn(self, texts: list[list[bytes]]) -> dict[bytes, bytes]:
+        """Ids of at least the words in ``texts``."""
+        if len(self.words) > CACHED_WORDS:
+            self.words, self.parts = {}, {"": b""}
+        rest = []
+        for word in set().union(*texts).difference(self.words):
+            ids = self._parts(word.decode()) if self.direct else None
+            if ids is None:
+                rest.append(word)
+            else:
+                self.words[word] = ids
+        self.words.update(zip(rest, self._full([w.decode() for w in rest])))
+        return self.words
+
+
 def _tokenised(tokenizer_path: str, capacity: int, keep_ids: bool):
     """Tasks that turn texts into pieces of at most ``capacity`` ids.
 
@@ -71,20 +129,12 @@ def _tokenised(tokenizer_path: str, capacity: int, keep_ids: bool):
     """
 
     def run(batches):
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        tokenizer.encode_special_tokens = True
-        end, known = np.uint32(END).tobytes(), {}
+        encoder, end = WordEncoder(tokenizer_path), np.uint32(END).tobytes()
         for batch in batches:
             texts = batch["text"]
             for begin, stop in slices(texts):
                 words = [(text or "").encode().split() for text in texts.slice(begin, stop - begin).to_pylist()]
-                if len(known) > CACHED_WORDS:
-                    known = {}
-                new = list(set().union(*words).difference(known))
-                encoded = tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-                known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(new, encoded))
+                known = encoder.learn(words)
                 rows = []
                 for doc_id, found in zip(batch["doc_id"].slice(begin, stop - begin).to_pylist(), words):
                     ids = b"".join(map(known.__getitem__, found)) + end

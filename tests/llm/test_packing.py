@@ -83,10 +83,12 @@ def test_whole_table_round_trip(table, request):
 
 def test_odd_rows(make_docs):
     rng = random.Random(2)
-    texts = [None, "", " \n", "é x y\x1cz", "don't stop, ÉA!", "wörter " * 30000, "<|endoftext|>"] + ["a " * rng.randrange(9) for _ in range(4000)]
+    texts = [None, "", " \n", "é x y\x1cz", "don't stop, ÉA!", "wörter " * 30000, "ÀÖ Ÿ ßa. e\u0301t ΑΣ. İx ﬁ, ÷ × ÿ,, \xadx", "<|endoftext|>"] + ["a " * rng.randrange(9) for _ in range(4000)]
     pieces = pack_documents(make_docs([*texts, (1, "again", None, None), (None, "none", None, None)])).collect()
     check(pieces, CAPACITY)
     assert {p.length for p in pieces if p.doc_id in (0, 2)} == {1}
-    got = {p.doc_id: p.length for p in pieces if p.doc_id in (3, 4)}
+    got = {p.doc_id: p.length for p in pieces if p.doc_id in (3, 4, 6)}
     assert list(map(len, whole_ids(texts[3:5]))) == [got[3], got[4]]
+    ids = np.array(whole_ids(texts[6:7])[0], "<u4").tobytes()
+    assert next(p.ids_crc32 for p in pieces if p.doc_id == 6) == zlib.crc32(ids)
     assert pack_documents(make_docs([])).collect() == []
