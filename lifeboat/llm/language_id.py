@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 BINS = 1 << 16
 WORD_BYTES = 32
-SAMPLE_PER_LANGUAGE = 400
-SAMPLE_WORDS = 300
+SAMPLE_PER_LANGUAGE = 250
+SAMPLE_WORDS = 250
 SEQUENCE_WORDS = 60
 STRETCH_WORDS = 512
 STEPS = 60
@@ -153,8 +153,8 @@ def fit_field(texts: list[tuple[list[bytes], int]], languages: list[str]) -> Lan
         found, pairs = forward_backward(emission.astype(np.float64), lengths, field.transition)
         wrong = truth - found.reshape(-1, k)
         by_word = np.column_stack([np.bincount(places, wrong[:, j], len(distinct)) for j in range(k)])
-        spread = np.repeat(by_word, bins.shape[1], axis=0)
-        gradient = np.column_stack([np.bincount(flat, spread[:, j], BINS) for j in range(k)]) / n - 1e-4 * field.weights
+        spread = lambda j: np.repeat(by_word[:, j], bins.shape[1])
+        gradient = np.column_stack([np.bincount(flat, spread(j), BINS) for j in range(k)]) / n - 1e-4 * field.weights
         gradient[0] = 0
         grown += gradient**2
         field.weights += (0.2 * gradient / np.sqrt(grown)).astype(np.float32)
