@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 BINS = 1 << 18
 RUNS = (2, 3, 4)
-SAMPLE_PER_CLASS = 3000
+SAMPLE_PER_CLASS = 1500
 THRESHOLD = 0.3
 SMOOTHING = 1.0
 COST = 1.0
@@ -126,7 +126,7 @@ def fit_model(texts: list[np.ndarray], good: np.ndarray, share_good: float) -> Q
     for found in fitted:
         values = scales[found]
         norm = math.sqrt(float(values @ values)) or 1.0
-        vectors.append((np.append(found, BINS), np.append(values / norm, 1.0)))
+        vectors.append((np.append(found, np.int32(BINS)), np.append(values / norm, 1.0)))
     model = QualityModel(dual_descent(vectors, np.where(good[~spare], 1, -1), BINS + 1), scales, 1.0, 0.0)
     judged = spare if spare.any() else ~spare
     margins = np.array([model.margin(t) for t, j in zip(texts, judged) if j])
@@ -158,7 +158,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_per_class: in
     rows = sample.mapInArrow(_described, "quality int, found binary").collect()
     texts = sorted((r.found, r.quality) for r in rows)
     np.random.default_rng(1).shuffle(texts)
-    found = [np.frombuffer(t[0], np.uint32).astype(np.int64) for t in texts]
+    found = [np.frombuffer(t[0], np.int32) for t in texts]
     good = np.array([int(t[1]) == 1 for t in texts], bool)
     return fit_model(found, good, counts.get(1, 0) / max(sum(counts.values()), 1))
 
