@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lifeboat.operators.skew import SEGMENT, segment_hot_keys
+from lifeboat.operators.skew import SEGMENT, time_range
 
 
 def _versioned(df: DataFrame, key: str, attrs: Sequence[str], src: int, changed_at, change_id, op) -> DataFrame:
@@ -89,7 +89,6 @@ def version_history(
     change_id: str = "change_id",
     op: str = "op",
     delete_op: str = "delete",
-    min_hot_rows: int = 100_000,
 ) -> DataFrame:
     """Every version of every key with its validity interval.
 
@@ -98,10 +97,8 @@ def version_history(
     changed_at to the next version's. Deletes carry null attributes. Keys only
     known from the feed start at version 1. ``changes`` must hold each change once.
 
-    Versions are numbered with a window per key; keys with more than
-    ``min_hot_rows`` versions (see :mod:`lifeboat.operators.skew`) are numbered
-    per time range instead and stitched with per-range counts, so no task
-    sorts a whole hot key.
+    Versions are numbered per key and time range (:mod:`lifeboat.operators.skew`)
+    and stitched with per-range counts, so no task sorts a whole key.
     """
     null_attrs = [F.lit(None).cast(base.schema[a].dataType).alias(a) for a in attrs]
     b = base.select(
@@ -115,27 +112,14 @@ def version_history(
         *[F.when(is_delete, n).otherwise(F.col(a)).alias(a) for a, n in zip(attrs, null_attrs)],
     )
     order = ["_src", "valid_from", change_id]
-    tagged = segment_hot_keys(b.unionByName(c), key, F.col("valid_from"), min_rows=min_hot_rows)
-    out = ["version", change_id, op, "valid_from", "valid_to", "is_current"]
-
-    def local(df: DataFrame, part: list) -> DataFrame:
-        w = Window.partitionBy(*part).orderBy(*order)
-        return (
-            df.withColumn("_rn", F.row_number().over(w))
-            .withColumn("_next_from", F.lead("valid_from").over(w))
-            .withColumn("_next_src", F.lead("_src").over(w))
-        )
-
-    plain = local(tagged.where(F.col(SEGMENT).isNull()), [key]).withColumn(
-        "_has_base", F.max(F.when(F.col("_src") == 0, 1).otherwise(0)).over(Window.partitionBy(key))
-    )
-    plain = plain.select(
-        key, (F.col("_rn") - F.col("_has_base")).cast("int").alias("version"), change_id, op, "valid_from",
-        F.col("_next_from").alias("valid_to"), F.col("_next_src").isNull().alias("is_current"), *attrs,
-    )
-
-    hot = tagged.where(F.col(SEGMENT).isNotNull())
-    ranges = hot.groupBy(key, SEGMENT).agg(
+    tagged = b.unionByName(c).withColumn(SEGMENT, time_range(F.unix_micros("valid_from")))
+    within = Window.partitionBy(key, SEGMENT).orderBy(*order)
+    numbered = (
+        tagged.withColumn("_rn", F.row_number().over(within))
+        .withColumn("_next_from", F.lead("valid_from").over(within))
+        .withColumn("_next_src", F.lead("_src").over(within))
+    )
+    ranges = tagged.groupBy(key, SEGMENT).agg(
         F.count(F.lit(1)).alias("_cnt"),
         F.max(F.when(F.col("_src") == 0, 1).otherwise(0)).alias("_hb"),
         F.min(F.struct(*order)).alias("_first"),
@@ -147,9 +131,9 @@ def version_history(
         F.max("_hb").over(Window.partitionBy(key)).alias("_key_hb"),
         F.lead("_first").over(by_key).alias("_next_first"),
     )
-    stitched = local(hot, [key, SEGMENT]).join(F.broadcast(ranges), [key, SEGMENT])
+    stitched = numbered.join(ranges, [key, SEGMENT])
     has_next = F.col("_next_src").isNotNull()
-    hot_out = stitched.select(
+    return stitched.select(
         key,
         (F.col("_before") + F.col("_rn") - F.col("_key_hb")).cast("int").alias("version"),
         change_id, op, "valid_from",
@@ -157,7 +141,6 @@ def version_history(
         (~has_next & F.col("_next_first").isNull()).alias("is_current"),
         *attrs,
     )
-    return plain.unionByName(hot_out).select(key, *out, *attrs)
 
 
 def late_changes(
@@ -166,7 +149,6 @@ def late_changes(
     changed_at: str = "changed_at",
     change_id: str = "change_id",
     arrived_at: str = "arrived_at",
-    min_hot_rows: int = 100_000,
 ) -> DataFrame:
     """Changes that arrived after a later-made change of the same key.
 
@@ -174,32 +156,30 @@ def late_changes(
     number of later-made changes of the key that arrived earlier. ``changes``
     must hold each change once.
 
-    Lateness is a suffix minimum of arrivals in made order (a window). Only
-    keys with a late change go on to the exact count, a grouped step that walks
-    a key's changes from the latest-made back with a Fenwick tree over arrival
-    ranks (O(m log m)). Keys with more than ``min_hot_rows`` changes are cut
-    into time ranges (:mod:`lifeboat.operators.skew`): the count inside a range
-    is the same grouped step, and the count from later ranges is a running
-    count of earlier arrivals per range, so no task holds a whole hot key.
+    Lateness is a suffix minimum of arrivals in made order. Each key's changes are cut
+    into time ranges (:mod:`lifeboat.operators.skew`). Inside a range with a late change,
+    a grouped step walks the changes from the latest-made back with a Fenwick tree over
+    arrival ranks (O(m log m)). Of the key's later ranges, only those whose earliest arrival
+    precedes the late change are counted, with a running count of arrivals per range.
+    Times are compared as microseconds, so the session's time zone has no influence.
     """
     c = changes.select(
         F.col(change_id).alias("_id"), F.col(key).alias("_key"),
-        F.col(changed_at).cast("timestamp").alias("_at"), F.col(arrived_at).cast("timestamp").alias("_arr"),
-    )
-    tagged = segment_hot_keys(c, "_key", F.col("_at"), min_rows=min_hot_rows).withColumn(
-        SEGMENT, F.coalesce(F.col(SEGMENT), F.lit(-1))
+        F.unix_micros(F.col(changed_at).cast("timestamp")).alias("_at"),
+        F.unix_micros(F.col(arrived_at).cast("timestamp")).alias("_arr"),
     )
+    tagged = c.withColumn(SEGMENT, time_range(F.col("_at")))
     part = ["_key", SEGMENT]
     later_first = Window.partitionBy(*part).orderBy(F.col("_at").desc(), F.col("_id").desc())
     local_min = F.min("_arr").over(later_first.rowsBetween(Window.unboundedPreceding, -1))
     ranges = tagged.groupBy(*part).agg(F.min("_arr").alias("_range_min"))
     later_ranges = Window.partitionBy("_key").orderBy(F.col(SEGMENT).desc())
     ranges = ranges.select(
-        *part, F.min("_range_min").over(later_ranges.rowsBetween(Window.unboundedPreceding, -1)).alias("_later_min")
+        *part, "_range_min", F.min("_range_min").over(later_ranges.rowsBetween(Window.unboundedPreceding, -1)).alias("_later_min")
     )
     flagged = (
         tagged.withColumn("_min_here", local_min)
-        .join(ranges, part)
+        .join(ranges.drop("_range_min"), part)
         .withColumn("_min_later", F.least("_min_here", "_later_min"))
         .withColumn("_late", F.col("_arr") > F.col("_min_later"))
     )
@@ -234,16 +214,16 @@ def late_changes(
     subject = flagged.join(groups, part, "left_semi").select(*part, "_id", "_at", "_arr")
     inside = subject.groupBy(*part).applyInPandas(overtaken_counts, "_id long, _inside long")
 
-    # Arrivals in later ranges of the same hot key that came before each late change.
-    hot_rows = flagged.where(F.col(SEGMENT) >= 0)
-    last = hot_rows.groupBy("_key").agg(F.max(SEGMENT).alias("_last"))
+    # Arrivals in later ranges of the same key that came before each late change.
+    later = ranges.select("_key", F.col(SEGMENT).alias("_later"), "_range_min")
     queries = (
-        late.where(F.col(SEGMENT) >= 0).join(last, "_key")
-        .where(F.col(SEGMENT) < F.col("_last"))
-        .select("_key", F.explode(F.sequence(F.col(SEGMENT) + 1, F.col("_last"))).alias(SEGMENT), "_arr", "_id",
-                F.lit(0).alias("_kind"))
+        late.join(later, "_key").where((F.col("_later") > F.col(SEGMENT)) & (F.col("_range_min") < F.col("_arr")))
+        .select("_key", F.col("_later").alias(SEGMENT), "_arr", "_id", F.lit(0).alias("_kind"))
+    )
+    asked = queries.select(*part).distinct()
+    data = tagged.join(asked, part, "left_semi").select(
+        *part, "_arr", F.lit(None).cast("long").alias("_id"), F.lit(1).alias("_kind")
     )
-    data = hot_rows.select("_key", SEGMENT, "_arr", F.lit(None).cast("long").alias("_id"), F.lit(1).alias("_kind"))
     by_arrival = Window.partitionBy(*part).orderBy("_arr", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     across = (
         queries.unionByName(data)
@@ -255,8 +235,8 @@ def late_changes(
         late.join(inside, "_id")
         .join(across, "_id", "left")
         .select(
-            F.col("_id").alias(change_id), F.col("_key").alias(key), F.col("_at").alias(changed_at),
-            F.col("_arr").alias(arrived_at),
+            F.col("_id").alias(change_id), F.col("_key").alias(key), F.timestamp_micros("_at").alias(changed_at),
+            F.timestamp_micros("_arr").alias(arrived_at),
             (F.col("_inside") + F.coalesce(F.col("_across"), F.lit(0))).cast("long").alias("overtaken_by"),
         )
     )

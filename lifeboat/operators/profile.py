@@ -81,12 +81,14 @@ def distinct_counts(
     once and de-duplicates map-side). ``approx=True`` uses one mergeable
     HyperLogLog sketch per column (DataSketches, ``2^k`` buckets with relative
     standard error about ``1.04 / sqrt(2^k)`` <= ``rsd``): a single pass, a few
-    kilobytes of state per column and task, no shuffle of values. Doubles are
-    sketched through a 64-bit hash of the value (``-0.0`` folded into ``0.0``).
+    kilobytes of state per column and task, no shuffle of values. Values other than
+    integers are sketched through a 64-bit hash (``-0.0`` folded into ``0.0``).
     """
     cols = _columns(df, cols)
     if approx:
-        lg_k = min(21, max(4, math.ceil(math.log2((1.04 / rsd) ** 2))))
+        lg_k = max(4, math.ceil(math.log2((1.04 / rsd) ** 2)))
+        if lg_k > 21:
+            raise ValueError(f"rsd {rsd} is below what a sketch can reach, about 0.0007")
         types = {f.name: f.dataType for f in df.schema.fields}
         aggs = [
             F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_key(F.col(c), types[c]), lg_k)).alias(f"_d{i}")
@@ -103,8 +105,8 @@ def distinct_counts(
 
 
 def _sketch_key(col, dtype):
-    """A value the HLL sketch accepts (integer, string or binary) that is equal exactly when values are."""
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+    """An integer that is equal when values are. Strings are hashed, since the sketch leaves out empty ones."""
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return col
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         return F.when(col.isNotNull(), F.xxhash64(col.cast("double") + F.lit(0.0)))

@@ -1,54 +1,19 @@
-"""Splitting hot keys so per-key ordered work never gathers one huge key in one task.
+"""Splitting per-key ordered work into time ranges, so no task sorts a whole key.
 
-A per-key window sorts each key's rows in one task. When one key holds a large
-share of all rows (a block booking, a passenger corrected millions of times),
-that task holds them all. :func:`segment_hot_keys` finds the keys above a row
-threshold (at most ``max_hot_keys`` of them by construction) and cuts each
-hot key's rows into contiguous ranges of the order column, using approximate
-quantile boundaries. Ordered work then runs per (key, range) and is stitched
-across ranges with a small per-range table.
+Every key's rows are cut into ranges of fixed length on the time column, with no threshold and no
+counting pass. Ordered work runs per (key, range) and is stitched with a small table of totals per
+range, joined on key and range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEGMENT = "_seg"
+RANGE_MICROS = 6 * 3600 * 1_000_000
 
 
-def segment_hot_keys(
-    df: DataFrame,
-    key: str,
-    order: Column,
-    min_rows: int = 100_000,
-    max_hot_keys: int = 10_000,
-    segments: int = 64,
-) -> DataFrame:
-    """Add ``_seg``: null for ordinary keys, 0..segments-1 for hot keys.
-
-    A key is hot when it has more than ``max(min_rows, rows / max_hot_keys)``
-    rows, so there are at most ``max_hot_keys`` hot keys and the boundary table
-    (hot keys times ``segments - 1`` values) has a proven bound and is
-    broadcast. Rows whose ``order`` value is null go to range 0. Ranges are
-    contiguous in ``order``; rows with equal ``order`` values stay together.
-    """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    summary = counts.agg(F.sum("_rows").alias("total"), F.max("_rows").alias("largest")).first()
-    threshold = max(min_rows, (summary["total"] or 0) // max_hot_keys)
-    if (summary["largest"] or 0) <= threshold:
-        return df.withColumn(SEGMENT, F.lit(None).cast("int"))
-    hot = counts.where(F.col("_rows") > threshold).select(key)
-    probs = [i / segments for i in range(1, segments)]
-    value = order.cast("double")
-    bounds = (
-        df.join(F.broadcast(hot), key, "left_semi")
-        .groupBy(key)
-        .agg(F.percentile_approx(value, probs, 10_000).alias("_bounds"))
-    )
-    tagged = df.join(F.broadcast(bounds), key, "left")
-    seg = F.when(
-        F.col("_bounds").isNotNull(),
-        F.when(value.isNull(), F.lit(0)).otherwise(F.size(F.filter("_bounds", lambda b: b < value))),
-    )
-    return tagged.withColumn(SEGMENT, seg.cast("int")).drop("_bounds")
+def time_range(micros: Column) -> Column:
+    """Number of the time range of ``micros`` (since 1970); rows without a time come before all ranges."""
+    return F.coalesce(F.floor(micros / RANGE_MICROS), F.lit(-(2**40))).cast("long")

@@ -8,18 +8,20 @@ larger change id), however late it arrived.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifeboat.operators.dedupe import drop_copies
-from lifeboat.operators.changes import as_of, late_changes, latest_state, version_history
+from lifeboat.operators.changes import as_of, late_changes, latest_state, version_history, winning_changes
 from lifeboat.operators.validate import failed_rules
 from lifeboat.plans import manifest as m
 from lifeboat.plans.features import title
-from lifeboat.workspace import cut_lineage, output_path, table_complete, write_table
+from lifeboat.workspace import output_path, table_complete, write_table
 
 MANIFEST_TABLE = "manifest"
+WINNERS_TABLE = "manifest_change_winners"
 QUARANTINE_TABLE = "manifest_quarantine"
 
 # Default moment of the point-in-time manifest: midway through the feed's two months.
@@ -59,17 +61,21 @@ def validate_manifest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_manifest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the correction feed into the manifest table so each passenger holds its latest state.
 
-    The managed manifest table starts as the deduplicated input manifest; each
-    run merges the feed into its current content. The merge is a latest-wins
-    aggregation, so applying the same feed again changes nothing. When the
-    merge reads the managed table itself, the result is checkpointed before
-    the table is replaced.
+    Beside the merged table, the winning change of every passenger is kept with its
+    time and id, deletes included. A run adds the feed to the last complete version
+    of these winners, writes the next version, and then rebuilds the merged table from
+    it and the input manifest. So feeds may come in parts and in any order, new
+    passengers of the manifest enter, the same feed again changes nothing, and a
+    stop at any point loses no earlier change.
     """
-    path = output_path(spark, data_dir, "tables", MANIFEST_TABLE)
-    exists = table_complete(spark, path)
-    base = spark.read.parquet(path) if exists else m.passengers(spark, data_dir)
-    merged = latest_state(base.select(*m.COLUMNS), changes(spark, data_dir), m.ID, m.ATTRIBUTES)
-    return write_table(cut_lineage(merged) if exists else merged, path)
+    winners = output_path(spark, data_dir, "tables", WINNERS_TABLE)
+    version = next(v for v in count() if not table_complete(spark, f"{winners}/{v}"))
+    feed = winning_changes(m.read_table(spark, data_dir, "manifest_changes"), m.ID, m.ATTRIBUTES)
+    if version:
+        feed = winning_changes(feed.unionByName(spark.read.parquet(f"{winners}/{version - 1}")), m.ID, m.ATTRIBUTES)
+    kept = write_table(feed, f"{winners}/{version}")
+    merged = latest_state(m.read_table(spark, data_dir, "manifest").select(*m.COLUMNS), kept, m.ID, m.ATTRIBUTES)
+    return write_table(merged, output_path(spark, data_dir, "tables", MANIFEST_TABLE))
 
 
 def manifest_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_AS_OF) -> DataFrame:

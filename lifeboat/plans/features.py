@@ -36,7 +36,7 @@ from lifeboat.operators.features import (
 from lifeboat.operators.profile import most_frequent
 from lifeboat.operators.quantiles import exact_quantiles
 from lifeboat.plans import manifest as m
-from lifeboat.workspace import cut_lineage, output_path, table_complete, write_table
+from lifeboat.workspace import cut_lineage, output_path, write_table
 
 # Columns the fitted statistics read.
 STATISTIC_INPUTS = ["Pclass", "Sex", "Age", "Fare", "Embarked"]
@@ -200,18 +200,15 @@ def statistics_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def stored_statistics(spark: SparkSession, data_dir: str, passengers: DataFrame | None = None) -> DataFrame:
-    """The statistics table of the labelled manifest: read when stored, else fitted and stored.
+    """Fit the statistics on the labelled manifest as it is now, store the table and return it.
 
-    When fitting, the passengers are kept while the three statistics read them.
+    The passengers are kept while the three statistics read them.
     """
-    path = statistics_path(spark, data_dir)
-    if table_complete(spark, path):
-        return spark.read.parquet(path)
     if passengers is None:
         passengers = m.passengers(spark, data_dir, columns=STATISTIC_INPUTS)
     cached = passengers.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return write_table(fit_feature_statistics(cached).coalesce(1), path)
+        return write_table(fit_feature_statistics(cached).coalesce(1), statistics_path(spark, data_dir))
     finally:
         cached.unpersist()
 
@@ -247,8 +244,7 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def unlabelled_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of the unlabelled passengers with statistics of the labelled manifest only.
 
-    Stored statistics are reused when present; nothing is fitted on the
-    unlabelled passengers.
+    Nothing is fitted on the unlabelled passengers.
     """
     stats = stored_statistics(spark, data_dir)
     u = m.passengers(spark, data_dir, "manifest_unlabelled", columns=m.UNLABELLED_FEATURE_INPUTS)

@@ -26,7 +26,7 @@ from lifeboat.plans.features import (
     fit_statistics_once,
     stored_statistics,
 )
-from lifeboat.workspace import output_path, path_exists, write_table
+from lifeboat.workspace import output_path, write_table
 
 KEEP = [m.ID, m.LABEL]
 
@@ -35,10 +35,6 @@ def _model_dir(spark: SparkSession, data_dir: str, scope: str, algo: str) -> str
     return output_path(spark, data_dir, "models", f"{scope}/{algo}")
 
 
-def _saved(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/metadata/_SUCCESS") and path_exists(spark, f"{path}/stages")
-
-
 def split_passengers(passengers: DataFrame, seed: int) -> DataFrame:
     """Passengers with their ``split`` ('train' or 'test')."""
     return passengers.withColumn("split", ml.split_column(m.ID, seed))
@@ -155,17 +151,14 @@ def _whole_manifest_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whole_manifest_model(spark: SparkSession, data_dir: str, algo: str, features: DataFrame | None = None) -> PipelineModel:
-    """The model of ``algo`` trained on the whole manifest: loaded when saved, else trained and saved."""
-    path = _model_dir(spark, data_dir, "all", algo)
-    if _saved(spark, path):
-        return PipelineModel.load(path)
+    """The model of ``algo`` trained on the whole manifest as it is now, and saved."""
     features = features if features is not None else _whole_manifest_features(spark, data_dir)
     training = ml.prepare(features, m.FEATURES, m.LABEL)
     try:
         model = ml.fit(training, algo, m.DEFAULT_SEED)
     finally:
         training.release()
-    ml.save(model, path)
+    ml.save(model, _model_dir(spark, data_dir, "all", algo))
     return model
 
 
@@ -212,29 +205,24 @@ def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of all four whole-manifest models for every unlabelled passenger.
 
-    Saved models and statistics are reused when present. Predictions are
-    written to a folder (replacing a previous run) and read back.
+    Statistics and models are fitted on the present manifest and saved. Predictions
+    are written to a folder (replacing a previous run) and read back.
     """
     return score_unlabelled_with(spark, data_dir)
 
 
 def score_unlabelled_with(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
-    """:func:`score_unlabelled`, training missing models on ``features`` (the labelled feature
-    table) when given. Models that still need training share one prepared training set."""
+    """:func:`score_unlabelled`, training on ``features`` (the labelled feature table) when given.
+    The models share one prepared training set."""
     stats = stored_statistics(spark, data_dir)
-    missing = [a for a in ml.ALGORITHMS if not _saved(spark, _model_dir(spark, data_dir, "all", a))]
-    models = {a: PipelineModel.load(_model_dir(spark, data_dir, "all", a)) for a in ml.ALGORITHMS if a not in missing}
-    if missing:
-        features = features if features is not None else _whole_manifest_features(spark, data_dir)
-        training = ml.prepare(features, m.FEATURES, m.LABEL)
-        try:
-            for algo in missing:
-                models[algo] = ml.fit(training, algo, m.DEFAULT_SEED)
-        finally:
-            training.release()
-        run_concurrently(
-            (lambda a=a: ml.save(models[a], _model_dir(spark, data_dir, "all", a))) for a in missing
-        )
+    if features is None:
+        features = encode_passengers(m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS), stats)
+    training = ml.prepare(features, m.FEATURES, m.LABEL)
+    try:
+        models = {a: ml.fit(training, a, m.DEFAULT_SEED) for a in ml.ALGORITHMS}
+    finally:
+        training.release()
+    run_concurrently((lambda a=a: ml.save(models[a], _model_dir(spark, data_dir, "all", a))) for a in ml.ALGORITHMS)
     unlabelled = m.passengers(spark, data_dir, "manifest_unlabelled", columns=m.UNLABELLED_FEATURE_INPUTS)
     u = encode_passengers(unlabelled, stats, label=False).persist(StorageLevel.MEMORY_AND_DISK)
     try:

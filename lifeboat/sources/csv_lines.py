@@ -59,24 +59,10 @@ def convert(text: Column, dtype: T.DataType) -> Column:
     return F.when(text != "", value)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than cores.
-
-    Parsing is CPU-bound; a small export table read as one split would
-    otherwise parse in a single task. Large inputs already have at least as
-    many splits as cores and are left untouched (no shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def parse_lines(lines: DataFrame, schema: T.StructType, header: str, line_col: str = "line") -> DataFrame:
     """Annotate every line: ``_kind`` (skipped or data), ``reason`` (null when valid) and
     one typed column per schema field (null when missing, empty or not convertible).
     """
-    lines = spread(lines)
     cleaned = clean(F.col(line_col))
     quotes = F.length(cleaned) - F.length(F.regexp_replace(cleaned, '"', ""))
     # The split runs inside a generator so that its result is a materialised

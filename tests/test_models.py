@@ -127,3 +127,23 @@ def test_each_model_is_scored_on_its_own_predictions(spark, sf01):
         assert (own.test_rows, own.correct) == (compared[algo].test_rows, compared[algo].correct), algo
     run = {r.model: r for r in end_to_end_survival_run(spark, sf01, seed=3).collect()}
     assert {k: (v.test_rows, v.correct) for k, v in run.items()} == {k: (v.test_rows, v.correct) for k, v in compared.items()}
+
+
+def test_training_follows_the_manifest(spark, sf001, tmp_path):
+    """Made-up second manifest: the same passengers with every label flipped."""
+    from lifeboat.plans import models
+
+    manifest = spark.read.parquet(f"{sf001}/manifest.parquet")
+    weights = []
+    for label in ("Survived", "1 - Survived"):
+        manifest.selectExpr("PassengerId", f"{label} AS Survived", *manifest.columns[2:]).write.mode("overwrite").parquet(f"{tmp_path}/manifest.parquet")
+        rows = models.train_logistic_regression(spark, str(tmp_path)).collect()
+        weights.append({r.term: r.coefficient for r in rows})
+    assert all(abs(weights[0][t] + weights[1][t]) < 1e-3 for t in weights[0])
+
+
+def test_approximate_counts_include_the_empty_string(spark):
+    from lifeboat.operators.profile import distinct_counts
+
+    df = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "x string")
+    assert distinct_counts(df, approx=True).first().distinct_values == 3
