@@ -1,11 +1,8 @@
 """Fitted-statistic feature operators: group medians, modes and quantile levels.
 
 Statistics are fitted once on a ``fit_on`` frame (by default the frame being
-transformed) and applied to any frame. Applying uses no join when the fitted
-table is small: its rows become a literal lookup map inside the projection, so
-the transformed frame keeps its partitioning and no shuffle happens. Up to
-``MAX_BROADCAST_GROUPS`` groups (a bound checked by a limited fetch) the table
-is broadcast instead; beyond that it is an ordinary equi-join.
+transformed) and applied to any frame with a left join on the group's keys. Spark
+broadcasts the fitted table when it is small.
 """
 
 from __future__ import annotations
@@ -19,86 +16,19 @@ from lifeboat.functions.bins import bin_edges
 from lifeboat.operators.profile import most_frequent
 from lifeboat.operators.quantiles import exact_quantiles
 
-# Groups inlined as a literal map (kept small so generated code stays compact).
-MAX_LITERAL_GROUPS = 256
-# Groups broadcast to every task when there are too many to inline.
-MAX_BROADCAST_GROUPS = 100_000
-
-
-def _key_struct(cols: Sequence[Column]) -> Column:
-    if len(cols) == 1:
-        return cols[0]
-    return F.struct(*[c.alias(f"k{i}") for i, c in enumerate(cols)])
-
-
-def group_lookup(rows, keys: Sequence[str], value: str, types: dict, probe: Sequence[Column]) -> Column:
-    """Literal lookup of ``value`` by ``keys`` among already collected ``rows``.
-
-    ``types`` gives the data type of each key and of ``value``; ``probe`` are
-    the expressions to look up. Rows with a null key or value are skipped, and
-    a probe without a match (or with a null key) gives null.
-    """
-    pairs = []
-    for r in rows:
-        if r[value] is None or any(r[k] is None for k in keys):
-            continue
-        key = _key_struct([F.lit(r[k]).cast(types[k]) for k in keys])
-        pairs += [key, F.lit(r[value]).cast(types[value])]
-    if not pairs:
-        return F.lit(None).cast(types[value])
-    probe_key = _key_struct([c.cast(types[k]) for c, k in zip(probe, keys)])
-    return F.try_element_at(F.create_map(*pairs), probe_key)
-
 
 def attach_group_value(
-    df: DataFrame,
-    fitted: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    out: str,
-    df_keys: Sequence[Column] | None = None,
-    max_literal_groups: int = MAX_LITERAL_GROUPS,
+    df: DataFrame, fitted: DataFrame, keys: Sequence[str], value: str, out: str, df_keys: Sequence[Column] | None = None
 ) -> DataFrame:
     """Add column ``out`` = ``fitted.value`` of the row whose ``keys`` equal the row's keys.
 
     ``df_keys`` are the expressions on ``df`` to match (default: the same column
     names). Rows whose key has no fitted row, or a null key, get null.
     """
-    keys = list(keys)
-    df_keys = list(df_keys) if df_keys is not None else [F.col(k) for k in keys]
-    fitted = fitted.select(*keys, value).where(F.col(value).isNotNull())
-    for k in keys:
-        fitted = fitted.where(F.col(k).isNotNull())
-    rows = fitted.limit(max_literal_groups + 1).collect()
-    if len(rows) <= max_literal_groups:
-        types = {f.name: f.dataType for f in fitted.schema.fields}
-        return df.withColumn(out, group_lookup(rows, keys, value, types, df_keys))
-    small = fitted.limit(MAX_BROADCAST_GROUPS + 1).count() <= MAX_BROADCAST_GROUPS
-    return join_group_value(df, fitted, keys, value, out, df_keys, broadcast=small)
-
-
-def join_group_value(
-    df: DataFrame,
-    fitted: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    out: str,
-    df_keys: Sequence[Column],
-    broadcast: bool = False,
-) -> DataFrame:
-    """:func:`attach_group_value` as an equi-join, for fitted tables too large to inline.
-
-    ``broadcast`` is for callers that have checked the table's size.
-    """
+    df_keys = [F.col(k) for k in keys] if df_keys is None else df_keys
     renamed = fitted.select(*[F.col(k).alias(f"_fk{i}") for i, k in enumerate(keys)], F.col(value).alias(out))
-    if broadcast:
-        renamed = F.broadcast(renamed)
-    cond = None
-    for i, c in enumerate(df_keys):
-        term = c == F.col(f"_fk{i}")
-        cond = term if cond is None else cond & term
-    joined = df.join(renamed, cond, "left")
-    return joined.drop(*[f"_fk{i}" for i in range(len(keys))])
+    matches = [c == F.col(f"_fk{i}") for i, c in enumerate(df_keys)]
+    return df.join(renamed, matches, "left").drop(*renamed.columns[:-1])
 
 
 def fit_group_median(

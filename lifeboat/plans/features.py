@@ -14,7 +14,7 @@ Seven integer features are derived from the twelve manifest columns:
 
 Statistics (age medians per class and sex, the modal port, fare quartiles) are
 fitted once from the base passengers into a small table, then applied to any
-passenger frame as literal lookups in a single projection.
+passenger frame.
 """
 
 from __future__ import annotations
@@ -26,17 +26,11 @@ from pyspark.sql import functions as F
 from lifeboat.functions.bins import bin_edges, zero_sum_flag
 from lifeboat.functions.codes import encode, extract_token
 from lifeboat.functions.rates import half_up_mean
-from lifeboat.operators.features import (
-    MAX_BROADCAST_GROUPS,
-    MAX_LITERAL_GROUPS,
-    attach_group_value,
-    group_lookup,
-    join_group_value,
-)
+from lifeboat.operators.features import attach_group_value
 from lifeboat.operators.profile import most_frequent
 from lifeboat.operators.quantiles import exact_quantiles
 from lifeboat.plans import manifest as m
-from lifeboat.workspace import cut_lineage, output_path, write_table
+from lifeboat.workspace import output_path, write_table
 
 # Columns the fitted statistics read.
 STATISTIC_INPUTS = ["Pclass", "Sex", "Age", "Fare", "Embarked"]
@@ -114,72 +108,23 @@ def fit_feature_statistics(passengers: DataFrame) -> DataFrame:
     return ages.unionByName(port).unionByName(fares)
 
 
-class FittedStatistics:
-    """The fitted statistics table, fetched once.
+def with_age_median(df: DataFrame, medians: DataFrame, out: str) -> DataFrame:
+    """Add the truncated median age of each row's class and sex as ``out``."""
+    return attach_group_value(df, medians, ["Pclass", "Sex"], "number", out, [F.col("Pclass"), sex_code()])
 
-    The table has one row per class-and-sex group plus four scalar rows. Up to
-    ``MAX_LITERAL_GROUPS`` groups it is fetched whole (a bounded read) and the
-    age medians are applied as literals. Larger tables stay distributed: only
-    the four scalar rows are fetched, and the age medians are broadcast when a
-    bounded count shows at most ``MAX_BROADCAST_GROUPS`` groups, else joined.
-    """
-
-    def __init__(self, table: DataFrame, rows=None):
-        self.table = table
-        self.types = {f.name: f.dataType for f in table.schema.fields}
-        if rows is None:
-            rows = table.limit(MAX_LITERAL_GROUPS + 5).collect()
-        self.age_rows = None
-        self.broadcast = False
-        if len(rows) <= MAX_LITERAL_GROUPS + 4:
-            self.age_rows = [r for r in rows if r["statistic"] == "age_median"]
-        else:
-            rows = table.where(F.col("statistic") != "age_median").collect()
-            ages = table.where(F.col("statistic") == "age_median")
-            self.broadcast = ages.limit(MAX_BROADCAST_GROUPS + 1).count() <= MAX_BROADCAST_GROUPS
-        self.scalars = {
-            r["statistic"]: (r["text"] if r["statistic"] == "port_mode" else r["number"])
-            for r in rows if r["statistic"] != "age_median"
-        }
-
-    def with_age_fill(self, df: DataFrame, out: str) -> DataFrame:
-        """Add the truncated class-and-sex median age of each row as ``out``."""
-        probe = [F.col("Pclass"), sex_code()]
-        if self.age_rows is not None:
-            return df.withColumn(out, group_lookup(self.age_rows, ["Pclass", "Sex"], "number", self.types, probe))
-        ages = self.table.where(F.col("statistic") == "age_median").where(F.col("number").isNotNull())
-        return join_group_value(df, ages, ["Pclass", "Sex"], "number", out, probe, broadcast=self.broadcast)
-
-
-def fit_statistics_once(passengers: DataFrame) -> FittedStatistics:
-    """Fit and fetch the statistics in one job, keeping the passengers only while the fits read them.
-
-    The fetch is bounded; a table with more groups than can be inlined is
-    materialised in the checkpoint folder instead and applied by a join.
-    """
-    cached = passengers.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        table = fit_feature_statistics(cached)
-        rows = table.limit(MAX_LITERAL_GROUPS + 5).collect()
-        if len(rows) > MAX_LITERAL_GROUPS + 4:
-            return FittedStatistics(cut_lineage(table))
-        return FittedStatistics(passengers.sparkSession.createDataFrame(rows, table.schema), rows)
-    finally:
-        cached.unpersist()
 
+def encode_passengers(df: DataFrame, stats: DataFrame, label: bool = True) -> DataFrame:
+    """Apply a statistics table: id, [label], and the seven features, all integers but the id.
 
-def encode_passengers(df: DataFrame, stats, label: bool = True) -> DataFrame:
-    """Apply fitted statistics: id, [label], and the seven features, all integers but the id.
-
-    ``stats`` is a statistics table or :class:`FittedStatistics`. One
-    projection: the age medians and scalars are literals, so nothing is joined
-    or shuffled here.
+    The four single values (modal port, fare quartiles) are fetched and become
+    literals; the age medians are joined. Pass a written table: a plan would be
+    computed once for each.
     """
-    fs = stats if isinstance(stats, FittedStatistics) else FittedStatistics(stats)
-    s = fs.scalars
-    q1, q2, q3 = (F.lit(s.get(k)).cast("double") for k in ("fare_q1", "fare_q2", "fare_q3"))
-    mode = F.lit(s.get("port_mode")).cast("string")
-    with_fill = fs.with_age_fill(df, "_age_fill")
+    is_median = F.col("statistic") == "age_median"
+    single = {r["statistic"]: r for r in stats.where(~is_median).collect()}
+    q1, q2, q3 = (F.lit(single[k]["number"] if k in single else None).cast("double") for k in ("fare_q1", "fare_q2", "fare_q3"))
+    mode = F.lit(single["port_mode"]["text"] if "port_mode" in single else None).cast("string")
+    with_fill = with_age_median(df, stats.where(is_median), "_age_fill")
     cols = [F.col(m.ID)]
     if label:
         cols.append(F.col(m.LABEL))
@@ -272,12 +217,19 @@ def encode_sex_and_port(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.passengers(spark, data_dir, columns=["Sex", "Embarked"]).select(m.ID, sex_code().alias("Sex"), port_code().alias("Embarked"))
 
 
+def passengers_with_filled_age(spark: SparkSession, data_dir: str, columns=()) -> DataFrame:
+    """Passengers with ``columns`` and ``_fill``, the median age of their class and sex.
+
+    The medians are written first, so that Spark knows their size when it plans the join.
+    """
+    p = m.passengers(spark, data_dir, columns=["Pclass", "Sex", "Age", *columns])
+    medians = write_table(fit_age_medians(p).coalesce(1), output_path(spark, data_dir, "tables", "age_medians"))
+    return with_age_median(p, medians, "_fill")
+
+
 def impute_age_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing ages with the truncated median age of the passenger's class and sex."""
-    p = m.passengers(spark, data_dir, columns=["Pclass", "Sex", "Age"])
-    med = fit_age_medians(p)
-    filled = attach_group_value(p, med, ["Pclass", "Sex"], "number", "_fill", df_keys=[F.col("Pclass"), sex_code()])
-    return filled.select(
+    return passengers_with_filled_age(spark, data_dir).select(
         m.ID,
         F.coalesce(F.col("Age"), F.col("_fill")).alias("Age"),
         (F.col("Age").isNull() & F.col("_fill").isNotNull()).alias("age_filled"),
@@ -313,18 +265,21 @@ def impute_fare_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select(m.ID, F.coalesce(F.col("Fare"), q2).alias("Fare"))
 
 
+def passenger_fare_levels(spark: SparkSession, data_dir: str, columns=()) -> DataFrame:
+    """Id, ``columns`` and fare level 1-4 of each passenger."""
+    p = m.passengers(spark, data_dir, columns=["Fare", *columns])
+    q1, q2, q3 = _fare_quartiles(p)
+    return p.select(m.ID, *columns, bin_edges(F.coalesce(F.col("Fare"), q2), [q1, q2, q3]).alias("Fare"))
+
+
 def fare_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare level 1-4 at the quartiles of the recorded fares, missing fares filled with the median first."""
-    p = m.passengers(spark, data_dir, columns=["Fare"])
-    q1, q2, q3 = _fare_quartiles(p)
-    return p.select(m.ID, bin_edges(F.coalesce(F.col("Fare"), q2), [q1, q2, q3]).alias("Fare"))
+    return passenger_fare_levels(spark, data_dir)
 
 
 def _feature_codes_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per passenger and model feature: feature name, code and label."""
-    p = m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS)
-    f = encode_passengers(p, fit_statistics_once(p))
-    return f.select(m.LABEL, F.inline(F.array(*[
+    return build_feature_table(spark, data_dir).select(m.LABEL, F.inline(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("int").alias("code")) for c in m.FEATURES
     ])))
 

@@ -11,8 +11,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lifeboat.plans import manifest as m
-from lifeboat.sources.csv_lines import load_summary, parse_lines, positional_rows, rejected_lines, valid_rows
-from lifeboat.workspace import output_path, write_table
+from lifeboat.sources.csv_lines import (
+    load_summary,
+    parse_lines,
+    positional_rows,
+    read_export_lines,
+    rejected_lines,
+    valid_rows,
+)
+from lifeboat.workspace import output_path, save_named_table, write_table
 
 LOADED_TABLE = "manifest_loaded"
 REJECTED_TABLE = "manifest_rejected"
@@ -50,3 +57,16 @@ def conform_positional_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: lines, skipped, valid and rejected counts, written as the load audit table."""
     return write_table(load_summary(parsed_lines(spark, data_dir)), output_path(spark, data_dir, "tables", "load_audit"))
+
+
+def load_export_files(
+    spark: SparkSession, folder: str, table: str = "manifest_exports", quarantine: str = "manifest_exports_rejected"
+) -> DataFrame:
+    """Load a folder of CSV export files into the catalog table ``table``, invalid lines into ``quarantine``.
+
+    Both tables are replaced, so loading the same folder again leaves them unchanged. Each is one
+    pass over the files: large exports are not kept in between.
+    """
+    parsed = parse_lines(read_export_lines(spark, folder), m.SCHEMA, m.HEADER)
+    save_named_table(rejected_lines(parsed), quarantine, output_path(spark, folder, "tables", quarantine))
+    return save_named_table(valid_rows(parsed, m.SCHEMA), table, output_path(spark, folder, "tables", table))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lifeboat.operators.dedupe import drop_copies
+from lifeboat.workspace import SCHEMA_PREFIX
 
 COLUMNS = ["PassengerId", "Survived", "Pclass", "Name", "Sex", "Age", "SibSp", "Parch", "Ticket", "Fare", "Cabin", "Embarked"]
 ATTRIBUTES = COLUMNS[1:]
@@ -89,7 +90,9 @@ DEFAULT_SEED = 42
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the parquet table ``name`` of a data folder."""
+    """Read the table ``name`` of a data folder, or of a catalog schema given as ``schema:<schema>``."""
+    if data_dir.startswith(SCHEMA_PREFIX):
+        return spark.table(f"{data_dir.removeprefix(SCHEMA_PREFIX)}.{name}")
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -20,10 +20,9 @@ from lifeboat.operators import models as ml
 from lifeboat.plans import manifest as m
 from lifeboat.plans.features import (
     STATISTIC_INPUTS,
-    FittedStatistics,
+    build_feature_table,
     encode_passengers,
     fit_feature_statistics,
-    fit_statistics_once,
     stored_statistics,
 )
 from lifeboat.workspace import output_path, write_table
@@ -54,8 +53,7 @@ def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each passenger with complete features: the label and the ordered feature codes as one array."""
-    p = m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS)
-    f = encode_passengers(p, fit_statistics_once(p))
+    f = build_feature_table(spark, data_dir)
     return f.where(ml.complete_rows(f, m.FEATURES)).select(
         m.ID, m.LABEL, F.array(*[F.col(c) for c in m.FEATURES]).alias("features")
     )
@@ -75,7 +73,7 @@ class _Evaluation:
         self.passengers = passengers
         stats_path = output_path(spark, data_dir, "models", f"{self.scope}/feature_statistics")
         table = write_table(fit_feature_statistics(p.where(F.col("split") == "train")).coalesce(1), stats_path)
-        self.stats = FittedStatistics(table)
+        self.stats = table
         self.train = encode_passengers(p.where(F.col("split") == "train"), self.stats)
         self.test = encode_passengers(p.where(F.col("split") == "test"), self.stats).persist(StorageLevel.MEMORY_AND_DISK)
         self.training = ml.prepare(self.train, m.FEATURES, m.LABEL)
@@ -116,12 +114,18 @@ def train_random_forest(spark: SparkSession, data_dir: str, seed: int = m.DEFAUL
     return _test_predictions(spark, data_dir, "random_forest", seed)
 
 
+def _fit_all(training, seed: int) -> dict[str, PipelineModel]:
+    """The four models by name, fitted side by side on the same prepared rows."""
+    fitted = run_concurrently((lambda a=a: ml.fit(training, a, seed)) for a in ml.ALGORITHMS)
+    return dict(zip(ml.ALGORITHMS, fitted))
+
+
 def evaluate_models(spark: SparkSession, data_dir: str, seed: int, passengers: DataFrame | None = None) -> DataFrame:
     """Train the four models on one split of ``passengers`` (default: the manifest) and write
     their test accuracy; see :func:`compare_models`."""
     ev = _Evaluation(spark, data_dir, seed, passengers)
     try:
-        models = {algo: ml.fit(ev.training, algo, seed) for algo in ml.ALGORITHMS}
+        models = _fit_all(ev.training, seed)
         run_concurrently(
             (lambda a=a: ml.save(models[a], _model_dir(spark, data_dir, ev.scope, a))) for a in ml.ALGORITHMS
         )
@@ -219,7 +223,7 @@ def score_unlabelled_with(spark: SparkSession, data_dir: str, features: DataFram
         features = encode_passengers(m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS), stats)
     training = ml.prepare(features, m.FEATURES, m.LABEL)
     try:
-        models = {a: ml.fit(training, a, m.DEFAULT_SEED) for a in ml.ALGORITHMS}
+        models = _fit_all(training, m.DEFAULT_SEED)
     finally:
         training.release()
     run_concurrently((lambda a=a: ml.save(models[a], _model_dir(spark, data_dir, "all", a))) for a in ml.ALGORITHMS)

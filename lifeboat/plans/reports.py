@@ -17,7 +17,14 @@ from lifeboat.operators.profile import distinct_counts, most_frequent, null_coun
 from lifeboat.operators.quantiles import approx_quantiles, exact_quantiles
 from lifeboat.operators.rates import cohort_rates, overall_rate, rate_by, rate_histogram
 from lifeboat.plans import manifest as m
-from lifeboat.plans.features import encode_passengers, fit_statistics_once, title, title_code, title_group
+from lifeboat.plans.features import (
+    age_band,
+    passenger_fare_levels,
+    passengers_with_filled_age,
+    title,
+    title_code,
+    title_group,
+)
 from lifeboat.workspace import output_path, write_table
 
 # Age histogram: twenty five-year buckets on [0, 100).
@@ -260,17 +267,14 @@ def approx_fare_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_quantiles(m.passengers(spark, data_dir, columns=["Fare"]), "Fare", m.FARE_PROBS, names=["q1", "q2", "q3"], count_name="fares")
 
 
-def _feature_rate(spark: SparkSession, data_dir: str, feature: str, out: str) -> DataFrame:
-    p = m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS)
-    f = encode_passengers(p, fit_statistics_once(p)).select(F.col(feature).alias(out), m.LABEL)
-    return rate_by(f, m.LABEL, [out], count_name="passengers")
-
-
 def rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers and survival rate per age band, missing ages filled from class-and-sex medians."""
-    return _feature_rate(spark, data_dir, "Age", "AgeBand")
+    p = passengers_with_filled_age(spark, data_dir, [m.LABEL])
+    bands = p.select(age_band(F.coalesce(F.col("Age"), F.col("_fill"))).alias("AgeBand"), m.LABEL)
+    return rate_by(bands, m.LABEL, ["AgeBand"], count_name="passengers")
 
 
 def rate_by_fare_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers and survival rate per fare level, missing fares filled with the median."""
-    return _feature_rate(spark, data_dir, "Fare", "FareLevel")
+    levels = passenger_fare_levels(spark, data_dir, [m.LABEL]).select(F.col("Fare").alias("FareLevel"), m.LABEL)
+    return rate_by(levels, m.LABEL, ["FareLevel"], count_name="passengers")

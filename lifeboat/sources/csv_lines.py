@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,14 +127,21 @@ def load_summary(parsed: DataFrame, file_col: str = "file_name") -> DataFrame:
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Line table of CSV export files on storage: file_name, line_no, line.
 
-    Each file is read whole (one task per file) and split on ``\\n``, keeping any
-    carriage returns for :func:`clean`; a final empty piece after a trailing
-    newline is not a line.
+    Lines end at ``\\n`` alone; carriage returns are kept for :func:`clean`, and a byte-order
+    mark at the start of a file is dropped. Spark splits large files between tasks. A line's
+    number is its place in its split plus the lines of the file's earlier splits, which a first
+    pass counts: one row per split, joined by file and split.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), F.col("value")
+    split = ["_file", "_start"]
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+        F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    )
+    earlier = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy(*split).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines")).select(
+        *split, (F.col("_first") - F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).alias("_offset")
+    )
+    return lines.join(splits, split).select(
+        "file_name", (F.col("_id") - F.col("_offset") + 1).cast("int").alias("line_no"), "line"
     )
-    exploded = files.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("_pos", "line"), "value")
-    last = F.size(F.split("value", "\n", -1)) - 1
-    kept = exploded.where(~((F.col("_pos") == last) & (F.col("line") == "")))
-    return kept.select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")

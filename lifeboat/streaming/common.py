@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -15,16 +16,24 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large keyed state (seen ids, latest changes) in RocksDB instead of executor heap.
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep large keyed state in RocksDB instead of executor heap.
 
-    Only applies when the session still uses the default in-memory provider;
-    a provider the cluster chose is left alone. It takes effect for queries
-    started afterwards with a new checkpoint.
+    A provider the cluster chose is left alone, and the session's setting is restored.
     """
     current = spark.conf.get(STATE_PROVIDER_CONF, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB)
+    if current and not current.endswith("HDFSBackedStateStoreProvider"):
+        yield
+        return
+    spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB)
+    try:
+        yield
+    finally:
+        if current:
+            spark.conf.set(STATE_PROVIDER_CONF, current)
+        else:
+            spark.conf.unset(STATE_PROVIDER_CONF)
 
 
 def source(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -61,7 +70,8 @@ def start(writer: DataStreamWriter, checkpoint: str, until_done: bool = True, in
         writer = writer.trigger(availableNow=True)
     elif interval:
         writer = writer.trigger(processingTime=interval)
-    return writer.start()
+    with rocksdb_state(SparkSession.active()):
+        return writer.start()
 
 
 def run(writer: DataStreamWriter, checkpoint: str) -> None:

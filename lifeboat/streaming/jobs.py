@@ -15,13 +15,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lifeboat.functions.rates import half_up_ratio
 from lifeboat.operators import models as ml
-from lifeboat.operators.changes import latest_state
 from lifeboat.plans import manifest as m
 from lifeboat.plans.features import encode_passengers, stored_statistics
 from lifeboat.plans.models import whole_manifest_model
 from lifeboat.sources.csv_lines import parse_lines, rejected_lines, valid_rows
-from lifeboat.streaming.common import batch_writer, read_batches, run, source, use_rocksdb_state
-from lifeboat.workspace import output_path, stream_checkpoint, write_table
+from lifeboat.streaming.common import batch_writer, read_batches, run, source
+from lifeboat.streaming.merged_table import latest_version, read_winners, write_version
+from lifeboat.workspace import output_path, stream_checkpoint
 
 LINE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -87,7 +87,6 @@ def stream_ingest_manifest_files(spark: SparkSession, data_dir: str) -> DataFram
 def dedupe_stream(spark: SparkSession, manifest_source: str, out_path: str, schema: T.StructType = m.SCHEMA,
                   max_files_per_trigger: int | None = None) -> DataStreamWriter:
     """Emit each passenger id once: streaming deduplication (ids seen so far are state) into a parquet sink."""
-    use_rocksdb_state(spark)
     rows = source(spark, manifest_source, schema, max_files_per_trigger).dropDuplicates([m.ID])
     return rows.writeStream.format("parquet").option("path", out_path).outputMode("append")
 
@@ -106,7 +105,6 @@ def class_rate_stream(spark: SparkSession, manifest_source: str, out_path: str,
                       max_files_per_trigger: int | None = None) -> DataStreamWriter:
     """Running survival rate per class over distinct passengers; the result table is replaced after
     every micro-batch (complete output, so a replayed batch rewrites the same table)."""
-    use_rocksdb_state(spark)
     rows = source(spark, manifest_source, m.SCHEMA, max_files_per_trigger).dropDuplicates([m.ID])
     agg = rows.groupBy("Pclass").agg(F.sum(m.LABEL).alias("_s"), F.count(m.LABEL).alias("_n"))
     result = agg.select("Pclass", half_up_ratio(F.col("_s"), F.col("_n")).alias("SurvivalRate"))
@@ -127,34 +125,37 @@ def stream_rate_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 # Correction feed.
 
 
-def winners_stream(spark: SparkSession, changes_source: str, log_path: str,
+def merging_stream(spark: SparkSession, changes_source: str, base: DataFrame, table_path: str, parts: int = 64,
                    max_files_per_trigger: int | None = None) -> DataStreamWriter:
-    """Keep the winning change per passenger in streaming state and log every update.
+    """Merge every micro-batch of changes into the manifest table at ``table_path``.
 
-    The state is ``max(struct(changed_at, change_id, op, row))`` per passenger,
-    so a late older change never replaces a newer one, a redelivery changes
-    nothing and a delete stays remembered. Each micro-batch appends the
-    updated winners to a log; :func:`merged_manifest` applies the log to the base.
+    ``base`` starts the table when it does not exist yet. ``parts`` is the number of parts it is
+    split into: a batch rewrites only those it touches. A new checkpoint needs a new table.
     """
-    use_rocksdb_state(spark)
-    changes = source(spark, changes_source, CHANGE_SCHEMA, max_files_per_trigger)
-    win = changes.groupBy(m.ID).agg(
-        F.max(F.struct("changed_at", "change_id", "op", *m.ATTRIBUTES)).alias("_w")
-    ).select(m.ID, "_w.*")
-    return win.writeStream.outputMode("update").foreachBatch(batch_writer(log_path))
+    if latest_version(spark, table_path) is None:
+        start_rows = base.select(
+            m.ID, F.lit(None).cast("timestamp").alias("changed_at"), F.lit(None).cast("long").alias("change_id"),
+            F.lit("base").alias("op"), *m.ATTRIBUTES,
+        )
+        write_version(table_path, 0, start_rows, m.ID, m.ATTRIBUTES, parts)
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        write_version(table_path, batch_id + 1, batch, m.ID, m.ATTRIBUTES, parts)
 
-def merged_manifest(base: DataFrame, winners: DataFrame) -> DataFrame:
-    """The manifest with the logged winning changes applied (latest change wins)."""
-    return latest_state(base.select(*m.COLUMNS), winners, m.ID, m.ATTRIBUTES)
+    return source(spark, changes_source, CHANGE_SCHEMA, max_files_per_trigger).writeStream.foreachBatch(merge)
+
+
+def current_manifest(spark: SparkSession, table_path: str) -> DataFrame:
+    """The manifest after the last merged micro-batch."""
+    return read_winners(spark, table_path, WINNER_SCHEMA).where("op != 'delete'").select(*m.COLUMNS)
 
 
 def stream_upsert_manifest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the correction feed as it arrives; returns (and writes) the merged manifest."""
-    log = output_path(spark, data_dir, "streams", "manifest_change_winners")
-    run(winners_stream(spark, table_source(data_dir, "manifest_changes"), log), stream_checkpoint(spark, data_dir, "upsert"))
-    merged = merged_manifest(m.passengers(spark, data_dir), read_batches(spark, log, WINNER_SCHEMA))
-    return write_table(merged, output_path(spark, data_dir, "streams", "manifest_current"))
+    """Apply the correction feed as it arrives, batch by batch; returns the merged manifest."""
+    table = output_path(spark, data_dir, "streams", "manifest_current")
+    run(merging_stream(spark, table_source(data_dir, "manifest_changes"), m.manifest(spark, data_dir), table),
+        stream_checkpoint(spark, data_dir, "upsert"))
+    return current_manifest(spark, table)
 
 
 # Scoring.
@@ -164,10 +165,9 @@ def scoring_stream(spark: SparkSession, unlabelled_source: str, model: PipelineM
                    out_path: str, max_files_per_trigger: int | None = None) -> DataStreamWriter:
     """Score arriving unlabelled passengers once each with a fitted model and fitted statistics.
 
-    Statistics are literal lookups and the model is a projection, so the only
+    Statistics are joined as a static table and the model is a projection, so the only
     state is the set of passenger ids already scored.
     """
-    use_rocksdb_state(spark)
     rows = source(spark, unlabelled_source, m.UNLABELLED_SCHEMA, max_files_per_trigger).dropDuplicates([m.ID])
     encoded = encode_passengers(rows, statistics, label=False)
     scored = ml.score(model, encoded, m.FEATURES, [m.ID])

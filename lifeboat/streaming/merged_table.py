@@ -1,0 +1,70 @@
+"""A table that micro-batches of a change feed keep current.
+
+The table holds the winning change of every key, deletes included, so late older changes stay
+without effect. It is split into parts by a hash of the key:
+
+    data/<version>/part=<n>   a part as rewritten by one version
+    index/<version>           for every part, the version that holds its present rows
+
+A micro-batch reads and rewrites only the parts that it touches, then writes the next index.
+The index commits the version: a stop before it leaves the previous version in force. Files
+that the latest index does not name are no longer needed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lifeboat.operators.changes import winning_changes
+from lifeboat.workspace import table_complete, write_table
+
+PART = "part"
+
+
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """The last committed version, or None when the table does not exist."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/index/*/_SUCCESS")
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hadoop_path)
+    return max((int(f.getPath().getParent().getName()) for f in files or []), default=None)
+
+
+def read_parts(spark: SparkSession, path: str, places: dict[int, int | None], schema: T.StructType) -> DataFrame:
+    """Rows of the parts in ``places`` (part to version; None: the part is empty)."""
+    folders = [f"{path}/data/{version}/{PART}={part}" for part, version in places.items() if version is not None]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def read_index(spark: SparkSession, path: str, version: int) -> dict[int, int | None]:
+    """For every part, the version that holds its rows as of ``version``."""
+    return {r[PART]: r["version"] for r in spark.read.parquet(f"{path}/index/{version}").collect()}
+
+
+def read_winners(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The winning change of every key in the latest version, deletes included."""
+    return read_parts(spark, path, read_index(spark, path, latest_version(spark, path)), schema)
+
+
+def write_version(path: str, version: int, changes: DataFrame, key: str, attrs: list[str], parts: int) -> None:
+    """Merge ``changes`` into the version before and commit the result as ``version``.
+
+    Version 0 starts the table and sets the number of ``parts``. A version already committed is
+    left as it is, so a replayed micro-batch is not applied again.
+    """
+    spark = changes.sparkSession
+    if table_complete(spark, f"{path}/index/{version}"):
+        return
+    part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+    index: dict[int, int | None] = dict.fromkeys(range(parts))
+    if version:
+        index = read_index(spark, path, version - 1)
+        part = F.pmod(F.xxhash64(key), F.lit(len(index))).cast("int")
+        touched = [r[0] for r in changes.select(part).distinct().collect()]
+        schema = winning_changes(changes, key, attrs).schema
+        changes = changes.select(schema.names).unionByName(read_parts(spark, path, {p: index[p] for p in touched}, schema))
+    merged = winning_changes(changes, key, attrs).withColumn(PART, part)
+    written = write_table(merged.hint("rebalance", F.col(PART)), f"{path}/data/{version}", [PART]) if not changes.isEmpty() else None
+    if written is not None:
+        index |= {r[0]: version for r in written.select(PART).distinct().collect()}
+    write_table(spark.createDataFrame(list(index.items()), f"{PART} int, version long").coalesce(1), f"{path}/index/{version}")

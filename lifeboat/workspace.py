@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "spark.lifeboat.workspace"
 
+# A data folder given as "schema:<name>" means the catalog tables of that schema.
+SCHEMA_PREFIX = "schema:"
+
 
 def workspace_root(spark: SparkSession) -> str:
     """Root folder of all outputs for this session."""
@@ -27,8 +30,8 @@ def workspace_root(spark: SparkSession) -> str:
 
 def source_tag(data_dir: str) -> str:
     """Short stable tag of an input folder, so outputs of different inputs never mix."""
-    norm = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
-    base = os.path.basename(norm.rstrip("/")) or "data"
+    norm = data_dir if "://" in data_dir or data_dir.startswith(SCHEMA_PREFIX) else os.path.abspath(data_dir)
+    base = os.path.basename(norm.rstrip("/")).removeprefix(SCHEMA_PREFIX) or "data"
     digest = hashlib.sha1(norm.encode("utf-8")).hexdigest()[:8]
     return f"{base}-{digest}"
 
@@ -99,3 +102,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def save_named_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Replace the catalog table ``name``, its files at ``path``, and return a read of it by name."""
+    df.write.mode("overwrite").option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)

@@ -139,11 +139,9 @@ def test_bands_never_decrease(spark, values):
     assert all(a.b <= b.b for a, b in zip(ordered, ordered[1:]))
 
 
-def test_many_groups_use_a_join(spark):
-    from lifeboat.operators import features as ops
-
-    # Made-up: more class-and-sex groups than are inlined, so the fill is a join.
-    n = ops.MAX_LITERAL_GROUPS + 20
+def test_ages_are_filled_from_many_groups(spark):
+    # Made-up: far more classes than a manifest has.
+    n = 276
     rows = [(i, 0, i % n, f"P{i}, Mr. X", "male", None if i < n else float(i % 90), 0, 0, "T", 1.0, None, "S")
             for i in range(2 * n)]
     df = spark.createDataFrame(rows, SCHEMA)

@@ -86,3 +86,34 @@ def test_export_files_on_storage(spark, tmp_path):
     parsed = parse_lines(lines, m.SCHEMA, m.HEADER)
     assert sorted(r.PassengerId for r in valid_rows(parsed, m.SCHEMA).collect()) == [1, 2]
     assert [(r.file_name, r.line_no, r.reason) for r in rejected_lines(parsed).collect()] == [("b.csv", 3, "field_count")]
+
+
+def test_large_export_files_are_numbered_across_splits(spark, tmp_path):
+    from lifeboat.plans.ingest import load_export_files
+    from lifeboat.sources.csv_lines import read_export_lines
+
+    # Made-up exports, read in pieces much smaller than a file. Every third line is blank.
+    for name, n in (("one.csv", 3000), ("two.csv", 1700), ("empty.csv", 0)):
+        rows = ["" if i % 3 == 0 else f"{i},1,1,\"Dale, Mrs. {'x' * (i % 50)}\",female,38,1,0,PC,71.28,C85,C" for i in range(1, n + 1)]
+        (tmp_path / name).write_text("".join(r + "\n" for r in rows), encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        lines = read_export_lines(spark, str(tmp_path))
+        got = {(r.file_name, r.line_no): r.line for r in lines.collect()}
+        assert len(got) == 4700
+        assert all((line == "") if no % 3 == 0 else line.startswith(f"{no},") for (_, no), line in got.items())
+        for _ in range(2):
+            load_export_files(spark, str(tmp_path), "exports_test", "exports_test_rejected")
+            assert spark.sql("SELECT count(*), sum(PassengerId - line_no) FROM exports_test").first() == (3134, 0)
+            assert spark.table("exports_test_rejected").count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_jobs_read_catalog_tables(spark, sf001):
+    from lifeboat.plans.reports import rate_by_class
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS voyage")
+    m.manifest(spark, sf001).write.mode("overwrite").saveAsTable("voyage.manifest")
+    assert spark_rows(rate_by_class(spark, "schema:voyage")) == spark_rows(rate_by_class(spark, sf001))
