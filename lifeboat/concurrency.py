@@ -1,7 +1,7 @@
 """Running independent Spark jobs side by side.
 
 Spark schedules jobs submitted from separate threads of one application
-concurrently, so several small jobs over the same kept data (report tables,
+concurrently, so several small jobs over the same written data (report tables,
 model saves) share the cluster instead of running one after another.
 """
 

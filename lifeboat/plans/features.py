@@ -19,7 +19,6 @@ passenger frame.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,29 +143,20 @@ def statistics_path(spark: SparkSession, data_dir: str) -> str:
     return output_path(spark, data_dir, "tables", STATISTICS_TABLE)
 
 
-def stored_statistics(spark: SparkSession, data_dir: str, passengers: DataFrame | None = None) -> DataFrame:
-    """Fit the statistics on the labelled manifest as it is now, store the table and return it.
-
-    The passengers are kept while the three statistics read them.
-    """
-    if passengers is None:
-        passengers = m.passengers(spark, data_dir, columns=STATISTIC_INPUTS)
-    cached = passengers.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return write_table(fit_feature_statistics(cached).coalesce(1), statistics_path(spark, data_dir))
-    finally:
-        cached.unpersist()
-
-
 def fitted_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit every feature statistic on the labelled manifest and store the table for later scoring runs."""
-    p = m.passengers(spark, data_dir, columns=STATISTIC_INPUTS)
+    """Fit every feature statistic on the labelled manifest as it is now, store the table and return it."""
+    p = m.stored_passengers(spark, data_dir, "statistic_inputs", STATISTIC_INPUTS)
     return write_table(fit_feature_statistics(p).coalesce(1), statistics_path(spark, data_dir))
 
 
-def write_feature_table(spark: SparkSession, data_dir: str, passengers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fit the statistics on ``passengers``, write them and the feature table side by side, and
-    return both as read back."""
+def write_feature_table(spark: SparkSession, data_dir: str, passengers: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Fit the statistics on ``passengers`` (default: the manifest's), write them and the feature
+    table side by side, and return both as read back.
+
+    Pass a written table: the three statistics and the encoding each read it.
+    """
+    if passengers is None:
+        passengers = m.stored_passengers(spark, data_dir, "feature_inputs", m.FEATURE_INPUTS)
     stats = write_table(fit_feature_statistics(passengers).coalesce(1), statistics_path(spark, data_dir))
     features = write_table(encode_passengers(passengers, stats), output_path(spark, data_dir, "tables", FEATURE_TABLE))
     return stats, features
@@ -175,15 +165,9 @@ def write_feature_table(spark: SparkSession, data_dir: str, passengers: DataFram
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-ready table of the labelled manifest, statistics fitted on all passengers.
 
-    Writes the statistics and the feature table side by side. The deduplicated
-    passengers are kept (memory, spilling to disk) so the three statistics and
-    the encoding read the manifest once.
+    Writes the statistics and the feature table side by side.
     """
-    p = m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return write_feature_table(spark, data_dir, p)[1]
-    finally:
-        p.unpersist()
+    return write_feature_table(spark, data_dir)[1]
 
 
 def unlabelled_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +175,11 @@ def unlabelled_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Nothing is fitted on the unlabelled passengers.
     """
-    stats = stored_statistics(spark, data_dir)
+    return unlabelled_features(spark, data_dir, fitted_feature_statistics(spark, data_dir))
+
+
+def unlabelled_features(spark: SparkSession, data_dir: str, stats: DataFrame) -> DataFrame:
+    """Write the features of the unlabelled passengers, made with the statistics table ``stats``."""
     u = m.passengers(spark, data_dir, "manifest_unlabelled", columns=m.UNLABELLED_FEATURE_INPUTS)
     return write_table(
         encode_passengers(u, stats, label=False),

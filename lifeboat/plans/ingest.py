@@ -7,7 +7,6 @@ ones go to a quarantine table with a reason; a load summary audits every file.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lifeboat.plans import manifest as m
@@ -34,14 +33,11 @@ def ingest_manifest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exports with the declared schema: valid rows to the manifest table, invalid lines to quarantine.
 
     Both tables are replaced, so a rerun over the same files leaves them unchanged.
-    The parse is kept (memory, spilling to disk) while the two tables are written.
+    Each is one pass over the lines: large exports are not kept in between.
     """
-    parsed = parsed_lines(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(rejected_lines(parsed), output_path(spark, data_dir, "tables", REJECTED_TABLE))
-        return write_table(valid_rows(parsed, m.SCHEMA), output_path(spark, data_dir, "tables", LOADED_TABLE))
-    finally:
-        parsed.unpersist()
+    parsed = parsed_lines(spark, data_dir)
+    write_table(rejected_lines(parsed), output_path(spark, data_dir, "tables", REJECTED_TABLE))
+    return write_table(valid_rows(parsed, m.SCHEMA), output_path(spark, data_dir, "tables", LOADED_TABLE))
 
 
 def ingest_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

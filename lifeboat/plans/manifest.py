@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lifeboat.operators.dedupe import drop_copies
-from lifeboat.workspace import SCHEMA_PREFIX
+from lifeboat.workspace import SCHEMA_PREFIX, output_path, write_table
 
 COLUMNS = ["PassengerId", "Survived", "Pclass", "Name", "Sex", "Age", "SibSp", "Parch", "Ticket", "Fare", "Cabin", "Embarked"]
 ATTRIBUTES = COLUMNS[1:]
@@ -112,3 +112,8 @@ def passengers(spark: SparkSession, data_dir: str, table: str = "manifest", colu
     if columns is not None:
         df = df.select(ID, *[c for c in columns if c != ID])
     return drop_copies(df, ID)
+
+
+def stored_passengers(spark: SparkSession, data_dir: str, name: str, columns) -> DataFrame:
+    """The passengers of the manifest, written once as the table ``name`` for jobs that read them repeatedly."""
+    return write_table(passengers(spark, data_dir, columns=columns), output_path(spark, data_dir, "tables", name))

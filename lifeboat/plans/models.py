@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +18,11 @@ from lifeboat.concurrency import run_concurrently
 from lifeboat.operators import models as ml
 from lifeboat.plans import manifest as m
 from lifeboat.plans.features import (
-    STATISTIC_INPUTS,
     build_feature_table,
     encode_passengers,
     fit_feature_statistics,
-    stored_statistics,
+    unlabelled_features,
+    write_feature_table,
 )
 from lifeboat.workspace import output_path, write_table
 
@@ -60,23 +59,22 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class _Evaluation:
-    """Training and test features of one seeded split, statistics fitted on training passengers."""
+    """Training and test features of one seeded split, statistics fitted on training passengers.
+
+    ``passengers`` is a written table; by default one is made from the manifest.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, seed: int, passengers: DataFrame | None = None):
         self.spark, self.data_dir, self.seed = spark, data_dir, seed
         self.scope = f"split-{seed}"
-        # Passengers handed in are already kept by the caller; otherwise keep our own.
-        self.owned = passengers is None
         if passengers is None:
-            passengers = m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS).persist(StorageLevel.MEMORY_AND_DISK)
+            passengers = m.stored_passengers(spark, data_dir, "feature_inputs", m.FEATURE_INPUTS)
         p = split_passengers(passengers, seed)
-        self.passengers = passengers
+        train, test = p.where(F.col("split") == "train"), p.where(F.col("split") == "test")
         stats_path = output_path(spark, data_dir, "models", f"{self.scope}/feature_statistics")
-        table = write_table(fit_feature_statistics(p.where(F.col("split") == "train")).coalesce(1), stats_path)
-        self.stats = table
-        self.train = encode_passengers(p.where(F.col("split") == "train"), self.stats)
-        self.test = encode_passengers(p.where(F.col("split") == "test"), self.stats).persist(StorageLevel.MEMORY_AND_DISK)
-        self.training = ml.prepare(self.train, m.FEATURES, m.LABEL)
+        stats = write_table(fit_feature_statistics(train).coalesce(1), stats_path)
+        self.test = write_table(encode_passengers(test, stats), output_path(spark, data_dir, "tables", f"{self.scope}/test_features"))
+        self.training = ml.prepare(encode_passengers(train, stats), m.FEATURES, m.LABEL)
 
     def fit(self, algo: str) -> PipelineModel:
         model = ml.fit(self.training, algo, self.seed)
@@ -88,9 +86,6 @@ class _Evaluation:
 
     def release(self) -> None:
         self.training.release()
-        self.test.unpersist()
-        if self.owned:
-            self.passengers.unpersist()
 
 
 def _test_predictions(spark: SparkSession, data_dir: str, algo: str, seed: int) -> DataFrame:
@@ -149,14 +144,9 @@ def compare_models(spark: SparkSession, data_dir: str, seed: int = m.DEFAULT_SEE
     return evaluate_models(spark, data_dir, seed)
 
 
-def _whole_manifest_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS)
-    return encode_passengers(p, stored_statistics(spark, data_dir, p.select(m.ID, *STATISTIC_INPUTS)))
-
-
 def whole_manifest_model(spark: SparkSession, data_dir: str, algo: str, features: DataFrame | None = None) -> PipelineModel:
     """The model of ``algo`` trained on the whole manifest as it is now, and saved."""
-    features = features if features is not None else _whole_manifest_features(spark, data_dir)
+    features = features if features is not None else build_feature_table(spark, data_dir)
     training = ml.prepare(features, m.FEATURES, m.LABEL)
     try:
         model = ml.fit(training, algo, m.DEFAULT_SEED)
@@ -186,7 +176,7 @@ def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_bayes_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes prediction and probability of survival for every labelled passenger."""
-    features = _whole_manifest_features(spark, data_dir)
+    features = build_feature_table(spark, data_dir)
     model = whole_manifest_model(spark, data_dir, "naive_bayes", features)
     return ml.score(model, features, m.FEATURES, KEEP)
 
@@ -212,32 +202,25 @@ def score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     Statistics and models are fitted on the present manifest and saved. Predictions
     are written to a folder (replacing a previous run) and read back.
     """
-    return score_unlabelled_with(spark, data_dir)
+    return score_unlabelled_with(spark, data_dir, *write_feature_table(spark, data_dir))
 
 
-def score_unlabelled_with(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
-    """:func:`score_unlabelled`, training on ``features`` (the labelled feature table) when given.
+def score_unlabelled_with(spark: SparkSession, data_dir: str, stats: DataFrame, features: DataFrame) -> DataFrame:
+    """:func:`score_unlabelled` with written statistics and the labelled feature table made with them.
     The models share one prepared training set."""
-    stats = stored_statistics(spark, data_dir)
-    if features is None:
-        features = encode_passengers(m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS), stats)
     training = ml.prepare(features, m.FEATURES, m.LABEL)
     try:
         models = _fit_all(training, m.DEFAULT_SEED)
     finally:
         training.release()
     run_concurrently((lambda a=a: ml.save(models[a], _model_dir(spark, data_dir, "all", a))) for a in ml.ALGORITHMS)
-    unlabelled = m.passengers(spark, data_dir, "manifest_unlabelled", columns=m.UNLABELLED_FEATURE_INPUTS)
-    u = encode_passengers(unlabelled, stats, label=False).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parts = [ml.score(models[a], u, m.FEATURES, [m.ID]).select(m.ID, F.lit(a).alias("model"), "prediction", "probability")
-                 for a in ml.ALGORITHMS]
-        union = parts[0]
-        for part in parts[1:]:
-            union = union.unionByName(part)
-        return write_table(union, output_path(spark, data_dir, "tables", "unlabelled_predictions"))
-    finally:
-        u.unpersist()
+    u = unlabelled_features(spark, data_dir, stats)
+    parts = [ml.score(models[a], u, m.FEATURES, [m.ID]).select(m.ID, F.lit(a).alias("model"), "prediction", "probability")
+             for a in ml.ALGORITHMS]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return write_table(union, output_path(spark, data_dir, "tables", "unlabelled_predictions"))
 
 
 def majority_share(df: DataFrame, label: str) -> float:

@@ -8,7 +8,6 @@ is reduced before the shuffle.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,7 +138,7 @@ REPORT_INPUTS = ["Survived", "Pclass", "Sex", "Age", "SibSp", "Parch", "Fare", "
 def write_survival_reports(spark: SparkSession, data_dir: str, passengers: DataFrame) -> DataFrame:
     """Write every segment report of ``passengers`` as its own table; one row per report with its row count.
 
-    The reports are independent small aggregations of the same kept frame, so
+    The reports are independent small aggregations of the same table, so
     their jobs are submitted side by side.
     """
 
@@ -157,15 +156,11 @@ def write_survival_reports(spark: SparkSession, data_dir: str, passengers: DataF
 def survival_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every segment report over one read of the manifest and write each as its own table.
 
-    The passengers are deduplicated once and kept (only the columns the reports
+    The passengers are deduplicated once and written (only the columns the reports
     use); each report then is a small aggregation over them. Returns one row per
     report with the number of rows written.
     """
-    p = m.passengers(spark, data_dir, columns=REPORT_INPUTS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return write_survival_reports(spark, data_dir, p)
-    finally:
-        p.unpersist()
+    return write_survival_reports(spark, data_dir, m.stored_passengers(spark, data_dir, "report_inputs", REPORT_INPUTS))
 
 
 # Counts, profiles and statistics.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lifeboat.plans import manifest as m
@@ -15,18 +14,15 @@ def end_to_end_survival_run(spark: SparkSession, data_dir: str, seed: int = m.DE
     """Profile, report, prepare features, split, train and evaluate four models, and score
     unlabelled passengers; returns the model accuracy table.
 
-    The manifest is deduplicated once and kept for the reports, the feature
+    The manifest is deduplicated once and written for the reports, the feature
     table and the evaluation; scoring trains on the written feature table.
     Every step writes its outputs by replacing earlier ones, so a rerun after a
     stop leaves no partial or doubled tables.
     """
     profile_manifest(spark, data_dir)
-    p = m.passengers(spark, data_dir, columns=m.FEATURE_INPUTS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_survival_reports(spark, data_dir, p)
-        _, features = write_feature_table(spark, data_dir, p)
-        accuracy = evaluate_models(spark, data_dir, seed, passengers=p)
-        score_unlabelled_with(spark, data_dir, features=features)
-    finally:
-        p.unpersist()
+    p = m.stored_passengers(spark, data_dir, "feature_inputs", m.FEATURE_INPUTS)
+    write_survival_reports(spark, data_dir, p)
+    stats, features = write_feature_table(spark, data_dir, p)
+    accuracy = evaluate_models(spark, data_dir, seed, passengers=p)
+    score_unlabelled_with(spark, data_dir, stats, features)
     return accuracy

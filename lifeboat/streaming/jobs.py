@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lifeboat.functions.rates import half_up_ratio
 from lifeboat.operators import models as ml
 from lifeboat.plans import manifest as m
-from lifeboat.plans.features import encode_passengers, stored_statistics
+from lifeboat.plans.features import encode_passengers, write_feature_table
 from lifeboat.plans.models import whole_manifest_model
 from lifeboat.sources.csv_lines import parse_lines, rejected_lines, valid_rows
 from lifeboat.streaming.common import batch_writer, read_batches, run, source
@@ -176,8 +176,8 @@ def scoring_stream(spark: SparkSession, unlabelled_source: str, model: PipelineM
 
 def stream_score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes predictions for unlabelled passengers as they arrive, each passenger once."""
-    model = whole_manifest_model(spark, data_dir, "naive_bayes")
-    stats = stored_statistics(spark, data_dir)
+    stats, features = write_feature_table(spark, data_dir)
+    model = whole_manifest_model(spark, data_dir, "naive_bayes", features)
     out = output_path(spark, data_dir, "streams", "unlabelled_predictions")
     run(scoring_stream(spark, table_source(data_dir, "manifest_unlabelled"), model, stats, out),
         stream_checkpoint(spark, data_dir, "score"))

@@ -117,14 +117,14 @@ def test_merged_table_rewrites_touched_parts_and_ignores_replays_and_half_versio
 
 
 def test_scoring_stream_equals_batch_naive_bayes(spark, sf01, work):
-    from lifeboat.plans.features import stored_statistics
+    from lifeboat.plans.features import fitted_feature_statistics
     from lifeboat.plans.models import whole_manifest_model, score_unlabelled
 
     table = pq.read_table(os.path.join(sf01, "manifest_unlabelled.parquet"))
     parts = _chunks(table.num_rows, 4)
     landing, out = os.path.join(work, "in"), os.path.join(work, "scored")
     model = whole_manifest_model(spark, sf01, "naive_bayes")
-    stats = stored_statistics(spark, sf01)
+    stats = fitted_feature_statistics(spark, sf01)
     _land(table, landing, parts[:2])
     run(j.scoring_stream(spark, landing, model, stats, out, max_files_per_trigger=1), os.path.join(work, "ck"))
     _land(table, landing, parts[2:], start=2)
