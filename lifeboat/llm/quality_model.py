@@ -147,14 +147,16 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_per_class: in
     """Fit the classifier on at most ``sample_per_class`` texts of each label, chosen by a hash of doc_id.
 
     ``labels`` holds (doc_id, quality) with 1 for good and 0 for bad; rows with other labels are ignored.
+    Repeated labels count once, and rows that repeat a doc_id are one text of the sample, however many there are.
     """
-    known = labels.select("doc_id", F.col("quality").cast("int").alias("quality"))
+    known = labels.where("doc_id IS NOT NULL").select("doc_id", F.col("quality").cast("int").alias("quality")).distinct()
     counts = {r.quality: r["count"] for r in known.where("quality in (0, 1)").groupBy("quality").count().collect()}
     chosen = None
     for label in (0, 1):
         part = known.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_per_class)
         chosen = part if chosen is None else chosen.union(part)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = labelled.groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
     rows = sample.mapInArrow(_described, "quality int, found binary").collect()
     texts = sorted((r.found, r.quality) for r in rows)
     np.random.default_rng(1).shuffle(texts)

@@ -1,6 +1,6 @@
 import numpy as np
 from lifeboat.llm import quality_model
-from lifeboat.llm.quality_model import dual_descent, indicators, judge_documents
+from lifeboat.llm.quality_model import dual_descent, indicators, judge_documents, train_quality_model
 from lifeboat.llm.text import fold_of
 from pyspark.sql import functions as F
 
@@ -43,3 +43,16 @@ def test_odd_rows(make_docs, spark):
     for labels in (none, one):
         assert judge_documents(docs, labels, held_out()).count() == 6
     assert judge_documents(make_docs([]), one, held_out()).collect() == []
+
+
+def test_repeated_rows_do_not_grow_the_sample(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(8)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(8)], "doc_id long, quality int")
+    sizes = []
+    monkeypatch.setattr(quality_model, "fit_model", lambda texts, good, share: sizes.append((len(texts), int(good.sum()), share)))
+    train_quality_model(docs, labels)
+    hot_docs, hot_labels = docs.where("doc_id = 3"), labels.where("doc_id = 3")
+    for _ in range(5):
+        hot_docs, hot_labels = hot_docs.union(hot_docs), hot_labels.union(hot_labels)
+    train_quality_model(docs.union(hot_docs), labels.union(hot_labels))
+    assert sizes == [(8, 4, 0.5), (8, 4, 0.5)]
