@@ -32,7 +32,11 @@ MAX_REPEATED_PERCENT = 50
 MIN_CHARS = 200
 MIN_COMPARED_WORDS = 100
 MAX_CLASS_DISTANCE = 0.30
-MAX_WORD_DISTANCE = 0.60
+#: Share of the distance that a text without any common word has from the same language.
+MAX_WORD_SHARE = 0.85
+#: The word distance rejects only texts in which the language has this many common words on average. Where
+#: they are rarer, as in languages that COMMON_WORDS doesn't list, good texts lack them too.
+MIN_EXPECTED_COMMON = 12
 
 
 def _window_hashes(tokens: str, width: int) -> Column:
@@ -107,10 +111,22 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.when(total(terms) < 0, 0.0).otherwise(total(terms) / 2))
 
 
+def _common_share(counts: Column) -> Column:
+    """Share of common words in a histogram of them."""
+    return 1 - F.element_at(counts, -1) / F.nullif(F.aggregate(counts, F.lit(0.0), lambda a, b: a + b), F.lit(0.0))
+
+
 def _references(rows: DataFrame, sizes: dict[str, int]) -> DataFrame:
-    """Summed histograms of each language's documents that pass the hard rules."""
+    """Summed histograms of each language's documents that pass the hard rules.
+
+    ``bare_distance`` is how far a text without common words is from the language's.
+    """
     sums = [F.array(*[F.sum(F.get(name, i)).cast("double") for i in range(n)]).alias(f"{name}_of_lang") for name, n in sizes.items()]
-    return rows.where(~F.col("base_failed")).groupBy(F.col("lang").alias("_lang")).agg(*sums)
+    bare = F.array(*[F.lit(0.0)] * (sizes["common"] - 1), F.lit(1.0))
+    return (
+        rows.where(~F.col("base_failed")).groupBy(F.col("lang").alias("_lang")).agg(*sums)
+        .withColumns({"bare_distance": jensen_shannon(bare, F.col("common_of_lang")), "common_share": _common_share(F.col("common_of_lang"))})
+    )
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -122,7 +138,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     A document fails the hard rules with fewer than 50 words, or if over half of its words lie in
     repeated three-word windows. Distances are null, and do not reject, for texts under the minimum
-    lengths. Null and empty texts have no words and fail. Null languages form a group of their own.
+    lengths. The limit of the word distance follows from the language: a text without its common words
+    is beyond it. Null and empty texts have no words and fail. Null languages form a group of their own.
     Repeated rows get equal results; an empty table gives an empty result.
     """
     has_word = lambda line: line.rlike(r"[^\x20\x09-\x0D]")
@@ -141,7 +158,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     distance = lambda name: jensen_shannon(F.col(name).cast("array<double>"), F.col(f"{name}_of_lang"))
     class_distance = F.when(F.col("word_chars") >= MIN_CHARS, distance("classes"))
     word_distance = F.when(F.col("n_words") >= MIN_COMPARED_WORDS, distance("common"))
-    far = (F.coalesce("class_distance", F.lit(0.0)) > MAX_CLASS_DISTANCE) | (F.coalesce("word_distance", F.lit(0.0)) > MAX_WORD_DISTANCE)
+    far_words = (F.col("word_distance") > MAX_WORD_SHARE * F.col("bare_distance")) & (F.col("n_words") * F.col("common_share") >= MIN_EXPECTED_COMMON)
+    far = (F.coalesce("class_distance", F.lit(0.0)) > MAX_CLASS_DISTANCE) | F.coalesce(far_words, F.lit(False))
     return (
         rows.join(references, F.col("lang").eqNullSafe(F.col("_lang")), "left")
         .withColumns({"class_distance": class_distance, "word_distance": word_distance})

@@ -2,7 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from lifeboat.llm.quality_rules import judge_quality, jensen_shannon
+from lifeboat.llm.quality_rules import COMMON_WORDS, MAX_CLASS_DISTANCE, judge_quality, jensen_shannon
 
 
 def by_hand(text):
@@ -44,6 +44,26 @@ def test_clean_documents_stay_and_junk_goes(spark, documents, sf01):
     assert rows[rows.quality == 0].kept.mean() < 0.5
 
 
+def test_texts_without_common_words_go_by_word_distance_alone(make_docs, documents):
+    common = {w for listed in COMMON_WORDS.values() for w in listed}
+    rows = [tuple(r) for r in documents.select("doc_id", "text", "lang", "source").collect()]
+    bare = []
+    for lang in COMMON_WORDS:
+        text = next(t for _, t, of, _ in rows if of == lang and t and len(t) > 3000 and not by_hand(t)[-1])
+        # Made up for the test: a real text whose common words were taken out.
+        bare.append((-1 - len(bare), " ".join(w for w in text.split() if w not in common), lang, None))
+    found = judge_quality(make_docs(rows + bare)).where("doc_id < 0").collect()
+    assert len(found) == len(COMMON_WORDS)
+    assert all(not r.base_failed and r.class_distance < MAX_CLASS_DISTANCE and not r.kept for r in found)
+
+
+def test_languages_with_hardly_any_common_words_stay(make_docs):
+    letters = str.maketrans("0123456789", "aeioukstln")
+    text = lambda i: " ".join(f"sana{i * 1000 + k}" for k in range(150)).translate(letters)
+    docs = make_docs([(i, text(i) + " a" * (i == 1), "fi", None) for i in range(1, 30)])
+    assert all(r.kept for r in judge_quality(docs).collect())
+
+
 def test_distance(spark):
     row = spark.sql("SELECT array(1D, 1D, 0D) AS p, array(0D, 1D, 1D) AS q, array(0D, 0D, 0D) AS z")
     same, half, none = row.select(jensen_shannon(row.p, row.p), jensen_shannon(row.p, row.q), jensen_shannon(row.p, row.z)).first()
