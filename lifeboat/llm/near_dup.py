@@ -8,11 +8,12 @@ No link is lost:
    ones occur in no other document has no partner; the shared ones tie the rest into blocks.
 2. A block is cut into tiles of bounded size, and every pair of tiles is compared in a task of its
    own. Documents in a tile are sorted by set size, and only sizes within the threshold meet.
-3. A hashed bitmap of each set bounds the overlap of a pair from above: every bit that only one
-   has is a shingle that the other lacks. Pairs that pass are settled on the sorted sets.
+3. The overlap of each pair is counted exactly: shingles that many sets of the tile have are bits,
+   compared 64 at a time, and each of the others lists the sets that have it.
 
-Documents already linked through others are not compared again, so a group of near copies costs
-about one comparison each and returns fewer links than documents.
+Each pair of sets meets in exactly one task, which counts the links of every set. Only links that
+connect sets not yet connected are returned themselves, so a group of near copies returns fewer links
+than documents.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ from lifeboat.llm.word_hashes import mix, shingles, slices, word_hashes
 BATCH_BYTES = 4 << 20
 SALTS = 64
 TILE_SHINGLES = 1 << 21
-BITMAP_WORDS = 32
+TILE_SETS = 1 << 12
+#: Shingles that more than one in so many sets of a tile have are compared as bits.
+FREQUENT = 32
 _NAMED = {"doc_id": "int64", "n_shingles": "int64", "node": "int64", "shingles": "binary", "rare": "binary"}
 
 
@@ -127,52 +130,69 @@ def _ties(pairs: DataFrame) -> DataFrame:
 def _tiled(batches):
     """Sends each set to every pair of tiles that its own tile is in."""
     for batch in batches:
-        rows = {"block": [], "first": [], "second": [], "node": [], "shingles": []}
+        rows = {"block": [], "first": [], "second": [], "own": [], "node": [], "shingles": []}
         for node, block, tiles, found in zip(*[batch[c].to_pylist() for c in ("node", "block", "tiles", "shingles")]):
             own = node % tiles
             for other in range(tiles):
-                for name, value in zip(rows, (block, min(own, other), max(own, other), node, found)):
+                for name, value in zip(rows, (block, min(own, other), max(own, other), own, node, found)):
                     rows[name].append(value)
         yield pa.record_batch([pa.array(v, "binary" if k == "shingles" else "int64") for k, v in rows.items()], list(rows))
 
 
-def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect the same sets as all pairs of at least ``percent`` similarity would.
+def linked(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None, counts: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Links that connect the same sets as all pairs of at least ``percent`` similarity do.
 
-    ``sets`` are sorted arrays, ordered by length.
+    ``sets`` are sorted arrays, ordered by length. With ``side`` (0 or 1 for each set) only sets of
+    different sides are compared. Every similar pair is added to ``counts`` at both of its sets.
     """
-    sizes = np.array([len(s) for s in sets])
-    bits = np.zeros((len(sets), BITMAP_WORDS), np.uint64)
-    for row, found in zip(bits, sets):
-        place = found >> np.uint64(64 - 6 - (BITMAP_WORDS - 1).bit_length())
-        np.bitwise_or.at(row, place >> np.uint64(6), np.uint64(1) << (place & np.uint64(63)))
-    group, links = np.arange(len(sets)), []
-    for i in range(1, len(sets)):
+    n, sizes = len(sets), np.array([len(s) for s in sets], np.int64)
+    counts = np.zeros(n, np.int64) if counts is None else counts
+    _, shingle = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_inverse=True)
+    owner, having = np.repeat(np.arange(n), sizes), np.bincount(shingle)
+    frequent = (having > 1) & (having * FREQUENT > n)
+    bit, often = np.cumsum(frequent) - 1, frequent[shingle]
+    bits = np.zeros((int(frequent.sum()) + 63 >> 6, n), np.uint64)
+    np.bitwise_or.at(bits, (bit[shingle[often]] >> 6, owner[often]), np.uint64(1) << (bit[shingle[often]] & 63).astype(np.uint64))
+    # Sets that have each of the other shingles, one shingle after the other.
+    listed = np.flatnonzero(~often & (having[shingle] > 1))
+    having_it = owner[listed[np.argsort(shingle[listed], kind="stable")]]
+    ends = np.cumsum(np.where(frequent | (having == 1), 0, having))
+    bounds, group, links = np.searchsorted(listed, np.cumsum(sizes)), np.arange(n), []
+    for i in range(1, n):
         start = np.searchsorted(sizes[:i], -(-percent * sizes[i] // 100))
-        near = start + np.flatnonzero(group[start:i] != group[i])
-        if len(near) == 0:
+        if start == i:
             continue
-        lacking_i = np.bitwise_count(bits[near] & ~bits[i]).sum(axis=1, dtype=np.int64)
-        lacking_near = np.bitwise_count(bits[i] & ~bits[near]).sum(axis=1, dtype=np.int64)
-        overlap = np.minimum(sizes[near] - lacking_i, sizes[i] - lacking_near)
-        possible = (100 + percent) * overlap >= percent * (sizes[near] + sizes[i])
-        order = np.argsort(-overlap[possible], kind="stable")
-        for j in near[possible][order]:
-            if group[j] == group[i]:
-                continue
-            both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * both >= percent * (sizes[i] + sizes[j] - both):
-                links.append((int(j), i))
-                group[group == group[i]] = group[j]
+        both = np.bitwise_count(bits[:, start:i] & bits[:, i, None]).sum(axis=0, dtype=np.int64)
+        rare = shingle[listed[bounds[i - 1] : bounds[i]]]
+        if len(rare):
+            both += np.bincount(np.concatenate([having_it[ends[r] - having[r] : ends[r]] for r in rare]), minlength=n)[start:i]
+        similar = 100 * both >= percent * (sizes[start:i] + sizes[i] - both)
+        if side is not None:
+            similar &= side[start:i] != side[i]
+        alike = start + np.flatnonzero(similar)
+        counts[i] += len(alike)
+        counts[alike] += 1
+        while len(alike := alike[group[alike] != group[i]]):
+            links.append((int(alike[0]), i))
+            group[group == group[i]] = group[alike[0]]
     return links
 
 
 def _compared(percent: int):
+    """Compares the sets of a tile, or those of two tiles with each other.
+
+    Returns connecting links (a, b), and for each linked set a row (a, null, n_links).
+    """
+
     def run(tile: pa.Table) -> pa.Table:
-        known = dict(zip(tile["node"].to_pylist(), tile["shingles"].to_pylist()))
-        nodes = sorted(known, key=lambda n: (len(known[n]), n))
-        found = linked([np.frombuffer(known[n], np.uint64) for n in nodes], percent)
-        return pa.table({"a": pa.array([nodes[i] for i, _ in found], "int64"), "b": pa.array([nodes[j] for _, j in found], "int64")})
+        known = dict(zip(tile["node"].to_pylist(), zip(tile["own"].to_pylist(), tile["shingles"].to_pylist())))
+        nodes = sorted(known, key=lambda n: (len(known[n][1]), n))
+        first, second = tile["first"][0].as_py(), tile["second"][0].as_py()
+        side = None if first == second else np.array([int(known[n][0] == second) for n in nodes])
+        counts = np.zeros(len(nodes), np.int64)
+        found = linked([np.frombuffer(known[n][1], np.uint64) for n in nodes], percent, side, counts)
+        rows = [(nodes[i], nodes[j], None) for i, j in found] + [(n, None, int(c)) for n, c in zip(nodes, counts) if c]
+        return pa.table({k: pa.array([r[i] for r in rows], "int64") for i, k in enumerate(("a", "b", "n_links"))})
 
     return run
 
@@ -183,8 +203,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Takes ``doc_id`` and ``text``; other columns are ignored. A document's set holds its distinct runs
     of ``width`` words, A to Z in lower case; with fewer words, all of them are one run. Two documents
     are linked when 100 * intersection >= ``percent`` * union. Returns one row for each input row:
-    doc_id, n_shingles, component_id (the smallest doc_id of its group) and n_links: how many
-    links between different sets the join keeps at the document's set (enough to connect its group).
+    doc_id, n_shingles, component_id (the smallest doc_id of its group) and n_links: with how many
+    different other sets the document's set is linked.
 
     Null texts and texts without words are linked with nothing and form groups of their own.
     Repeated rows are copies of each other. An empty table gives an empty result.
@@ -207,15 +227,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     pairs = candidates.select("node", "rare").mapInArrow(_listed, "shingle long, node long").distinct()
     blocks = connected_components(staging, _ties(pairs)).withColumnRenamed("component", "block")
     sizes = candidates.select("node", "n_shingles").distinct().join(blocks, "node")
-    tiles = sizes.groupBy("block").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).alias("tiles"))
+    tiles = sizes.groupBy("block").agg(F.ceil(F.greatest(F.sum("n_shingles") / TILE_SHINGLES, F.count("*") / TILE_SETS)).alias("tiles"))
     members = candidates.groupBy("node").agg(F.first("shingles").alias("shingles")).join(blocks, "node").join(tiles, "block")
-    links = staging.write(
+    compared = staging.write(
         members.select("node", "block", "tiles", "shingles")
-        .mapInArrow(_tiled, "block long, first long, second long, node long, shingles binary")
-        .groupBy("block", "first", "second").applyInArrow(_compared(percent), "a long, b long")
+        .mapInArrow(_tiled, "block long, first long, second long, own long, node long, shingles binary")
+        .groupBy("block", "first", "second").applyInArrow(_compared(percent), "a long, b long, n_links long")
     )
-    groups = connected_components(staging, links)
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    groups = connected_components(staging, compared.where("b IS NOT NULL").select("a", "b"))
+    degrees = compared.where("b IS NULL").groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
     found = rows.join(groups, "node", "left").join(degrees, "node", "left").withColumn("group", F.coalesce("component", "node"))
     smallest = found.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return found.join(smallest, "group", "left").select(

@@ -47,6 +47,18 @@ def test_matches_all_pairs(make_docs, monkeypatch, tile):
     assert found(docs, width=4, percent=85) == by_hand(list(enumerate(texts)), 4, 85)
 
 
+@pytest.mark.parametrize("tile", [near_dup.TILE_SHINGLES, 300])
+def test_every_link_is_counted(make_docs, monkeypatch, tile):
+    monkeypatch.setattr(near_dup, "TILE_SHINGLES", tile)
+    base = [f"w{i}" for i in range(60)]
+    alike = [" ".join([*base, f"end{i}"]) for i in range(40)]
+    texts = [*alike, alike[0], *variants(random.Random(3), 200)]
+    sets = [frozenset(tuple(w[i : i + 4]) for i in range(max(len(w) - 4, 0) + 1)) for w in map(str.split, texts)]
+    links = {a: sum(a != b and 100 * len(a & b) >= 85 * len(a | b) for b in set(sets)) for a in set(sets)}
+    got = {r.doc_id: r.n_links for r in near_duplicates(make_docs(texts), width=4, percent=85).collect()}
+    assert got[0] == got[40] == 39 and got == {i: links[s] for i, s in enumerate(sets)}
+
+
 def test_links_connect_what_all_pairs_connect():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 40, rng.integers(1, 30)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for _ in range(150)]
