@@ -46,8 +46,11 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of fixed length."""
-    return pack_documents(docs)
+    """Place every document's tokens in sequences of fixed length.
+
+    The pieces carry their ids: earlier stages changed the texts, so nothing else gives them back.
+    """
+    return pack_documents(docs, keep_ids=True)
 
 
 STAGES = [

@@ -1,4 +1,5 @@
 import corpus_pipeline
+from lifeboat.llm.packing import packed_sequences
 from pyspark.sql import functions as F
 
 
@@ -21,6 +22,12 @@ def test_stages_keep_columns_and_clean_documents(spark, sf01, documents, tmp_pat
     assert docs.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 2048
 
 
+def test_sequences_can_be_built_from_the_result(spark, odd_dir):
+    pieces = corpus_pipeline.run(spark, odd_dir)
+    filled = {r.sequence_id: r.n for r in pieces.groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()}
+    assert filled == {r.sequence_id: len(r.ids) // 4 for r in packed_sequences(pieces).collect()}
+
+
 def test_run_on_odd_rows(spark, odd_dir):
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
 
