@@ -28,6 +28,14 @@ def test_sequences_can_be_built_from_the_result(spark, odd_dir):
     assert filled == {r.sequence_id: len(r.ids) // 4 for r in packed_sequences(pieces).collect()}
 
 
+def test_one_row_of_each_group_of_copies_stays(spark, make_docs):
+    text, other = " ".join(f"w{i}" for i in range(60)), " ".join(f"v{i}" for i in range(60))
+    rows = [(3, text), (3, text), (None, text + " end"), (None, other), (None, "alone"), (7, other + " end"), (7, "different words")]
+    docs = make_docs([(i, t, "en", "a") for i, t in rows])
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, text), (None, "alone"), (7, other + " end"), (7, "different words")], key=str)
+
+
 def test_run_on_odd_rows(spark, odd_dir):
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
 
