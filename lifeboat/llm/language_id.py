@@ -3,7 +3,8 @@
 Each word is described by its beginnings and endings, the letter runs inside it, and itself. The
 field adds the weights of these features to learned transition weights between neighbouring words'
 languages, and the forward-backward algorithm gives each word's language probabilities. A document's
-language is the one that most of its words have in expectation.
+language is the one that most of its words have in expectation. Long words, such as whole lines of a
+language written without spaces, are read in parts that count as a word each.
 
 Training texts carry one language each. Stretches of different texts are joined into code-switched
 ones, so that transitions are learned too. The field is fitted on a bounded sample.
@@ -11,6 +12,7 @@ ones, so that transitions are learned too. The field is fitted on a bounded samp
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,15 +30,26 @@ STEPS = 60
 BATCH_BYTES = 4 << 20
 CACHED_WORDS = 200_000
 UNKNOWN = "und"
+PART_BYTES = WORD_BYTES - 2
+#: As many whole characters as fit in PART_BYTES.
+_PART = re.compile(rb"(?s).{1,%d}(?![\x80-\xBF])" % PART_BYTES)
+
+
+def word_parts(text: str | None) -> list[bytes]:
+    """The words of a text in lower case; words over PART_BYTES are cut into parts between characters."""
+    words = (text or "").lower().encode().split()
+    if max(map(len, words), default=0) <= PART_BYTES:
+        return words
+    return [part for word in words for part in (_PART.findall(word) if len(word) > PART_BYTES else (word,))]
 
 
 def features(words: list[bytes]) -> np.ndarray:
     """Feature bins of each word, one row a word; bin 0 fills up.
 
     Three beginnings and three endings, all runs of two and three bytes with the word's borders, and
-    the whole word. Words longer than WORD_BYTES are described by that many bytes and their endings.
+    the whole word. Words have at most PART_BYTES bytes.
     """
-    data = np.array([b"^" + w[: WORD_BYTES - 5] + (w[-3:] if len(w) > WORD_BYTES - 5 else b"") + b"$" for w in words], f"S{WORD_BYTES}")
+    data = np.array([b"^" + w[:PART_BYTES] + b"$" for w in words], f"S{WORD_BYTES}")
     table = data.view(np.uint8).reshape(len(words), WORD_BYTES).astype(np.uint64)
     length = np.char.str_len(data)
     used = np.arange(WORD_BYTES) < length[:, None]
@@ -164,21 +177,28 @@ def fit_field(texts: list[tuple[list[bytes], int]], languages: list[str]) -> Lan
     return field
 
 
+def _middles(batches):
+    """SAMPLE_WORDS words from the middle of each text, joined by spaces."""
+    for batch in batches:
+        texts = [word_parts(text) for text in batch["text"].to_pylist()]
+        starts = [max(0, (len(words) - SAMPLE_WORDS) // 2) for words in texts]
+        middles = [b" ".join(words[a : a + SAMPLE_WORDS]) for words, a in zip(texts, starts)]
+        yield pa.record_batch([batch["lang"], batch["mark"], pa.array(middles, "binary")], ["lang", "mark", "words"])
+
+
 def train_language_field(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageField:
     """Fit on at most ``per_language`` texts of each non-null ``lang``, chosen by a hash of the text.
 
     Of a long text, SAMPLE_WORDS words from the middle are enough to learn from.
     """
     chosen = Window.partitionBy("lang").orderBy("mark")
-    words = F.split(F.lower("text"), r"[\x20\x09-\x0D]+")
-    middle = F.slice("words", F.greatest(F.lit(1), (F.size("words") - SAMPLE_WORDS) / 2).cast("int"), SAMPLE_WORDS)
     rows = (
         docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("mark"))
         .withColumn("rank", F.row_number().over(chosen)).where(F.col("rank") <= per_language)
-        .withColumn("words", words).select("lang", "mark", middle.alias("words")).collect()
+        .select("lang", "mark", "text").mapInArrow(_middles, "lang string, mark long, words binary").collect()
     )
     languages = sorted({r.lang for r in rows})
-    texts = [([w.encode() for w in r.words if w], languages.index(r.lang)) for r in sorted(rows, key=lambda r: (r.mark, r.lang))]
+    texts = [(bytes(r.words).split(), languages.index(r.lang)) for r in sorted(rows, key=lambda r: (r.mark, r.lang))]
     return fit_field(texts, languages)
 
 
@@ -193,9 +213,9 @@ def _identified(shared):
             while start < len(texts):
                 words, size = [], 0
                 while start + len(words) < len(texts) and size < BATCH_BYTES:
-                    text = (texts[start + len(words)] or "").lower().encode()
-                    words.append(text.split())
-                    size += len(text)
+                    text = texts[start + len(words)]
+                    words.append(word_parts(text))
+                    size += len(text or "")
                 start += len(words)
                 if len(known) > CACHED_WORDS:
                     known, table, lettered = {}, table[:0], lettered[:0]

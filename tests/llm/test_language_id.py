@@ -48,6 +48,23 @@ def test_long_texts_and_long_words(monkeypatch):
     assert np.allclose(out.sum(axis=1), 1)
 
 
+def test_text_without_spaces_counts_in_full(make_docs):
+    rng = np.random.default_rng(0)
+    # Made up for the test: random characters of the most frequent Chinese ones, and random English words.
+    chinese = lambda n: "".join(rng.choice(list("的一是不了人我在有他这中大来上国个到说们为子和你地出道也时年"), n))
+    english = lambda n: " ".join(rng.choice("the of and to in is that for it was with house river people letter".split(), n))
+    texts = [(i, english(200), "en", None) for i in range(20)] + [(20 + i, chinese(2000), "zh", None) for i in range(20)]
+    texts += [(100, "The House of the People\n" + chinese(2000), None, None), (101, english(200) + "\n" + chinese(20), None, None)]
+    rows = {r.doc_id: r.lang_pred for r in identify_languages(make_docs(texts), F.col("doc_id") >= 100).collect()}
+    assert rows[100] == "zh" and rows[101] == "en"
+
+
+def test_parts_of_long_words():
+    word = "aé中😀" * 50
+    parts = language_id.word_parts(f"Short {word}\u00a0{word} x")
+    assert b"".join(parts).decode() == f"short{word}\u00a0{word}x" and all(p.decode() and len(p) <= language_id.PART_BYTES for p in parts)
+
+
 def test_odd_rows(make_docs):
     texts = [(0, None, "en", None), (1, "", "en", None), (2, "12 | 34 !", "en", None), (None, "the cat", None, None), (4, "the the of", "en", None), (5, "le la les", "fr", None)]
     rows = {r.doc_id: r for r in identify_languages(make_docs(texts).selectExpr("*", "1 AS mark", "2 AS rank"), F.lit(False)).collect()}
