@@ -79,12 +79,13 @@ def _digest(form: Column) -> Column:
 def license_digests(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """(digest, license) of known licences, one row a digest.
 
-    ``texts`` holds (text, licence name) pairs; by default the short licences in this package's
-    ``license_texts`` folder, named for their SPDX identifiers, and the one-line notices above.
+    ``texts`` holds (text, licence name) pairs; by default the licences in this package's
+    ``license_texts`` folder, named for their SPDX identifiers, and the one-line notices above. What follows
+    an underscore in a file's name tells several texts of a licence apart.
     """
     if texts is None:
         folder = resources.files("lifeboat.llm") / "license_texts"
-        texts = [(f.read_text(encoding="utf-8"), f.name.removesuffix(".txt")) for f in folder.iterdir() if f.name.endswith(".txt")]
+        texts = [(f.read_text(encoding="utf-8"), f.name.removesuffix(".txt").partition("_")[0]) for f in folder.iterdir() if f.name.endswith(".txt")]
         texts += NOTICES
     known = spark.createDataFrame([(t, n) for t, n in texts], "text string, license string")
     return known.select(_digest(_joined(canonical(F.col("text")))).alias("digest"), "license").groupBy("digest").agg(F.min("license").alias("license"))

@@ -17,6 +17,15 @@ def test_whole_texts_in_other_spelling(make_docs):
     assert [got[i][0] for i in range(5)] == ["MIT", "MIT", "MIT", None, None]
 
 
+def test_long_licences_as_whole_documents(make_docs):
+    folder = resources.files("lifeboat.llm") / "license_texts"
+    names = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0", "Apache-2.0_notice"]
+    texts = [(folder / f"{name}.txt").read_text(encoding="utf-8") for name in names]
+    assert min(len(text.split()) for text in texts[:-1]) > 900
+    got = found(make_docs([*texts, texts[1].replace("\n", "\r\n")]))
+    assert [got[i][0] for i in range(8)] == [*names[:-1], "Apache-2.0", "GPL-2.0-only"]
+
+
 def test_notices_and_odd_rows(make_docs):
     got = found(make_docs([
         "text\n  released under the MIT Licence\nmore", "Licensed under CC BY-NC 4.0.", None, "", "mit license", "Mit und.\n" * 50000,
