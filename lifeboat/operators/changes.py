@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -156,11 +157,14 @@ def late_changes(
     number of later-made changes of the key that arrived earlier. ``changes``
     must hold each change once.
 
-    Lateness is a suffix minimum of arrivals in made order. Each key's changes are cut
-    into time ranges (:mod:`lifeboat.operators.skew`). Inside a range with a late change,
-    a grouped step walks the changes from the latest-made back with a Fenwick tree over
-    arrival ranks (O(m log m)). Of the key's later ranges, only those whose earliest arrival
-    precedes the late change are counted, with a running count of arrivals per range.
+    Lateness is a suffix minimum of arrivals in made order. Each key's changes are cut into ranges
+    of the time made and of the time arrived (:mod:`lifeboat.operators.skew`). The changes that
+    overtook a late one fall into three groups, counted apart, so that no task holds a whole key:
+
+    - those that arrived in the same range of time,
+    - those made in the same range but arrived in an earlier one,
+    - those made in a later range and arrived in an earlier one, from counts per pair of ranges.
+
     Times are compared as microseconds, so the session's time zone has no influence.
     """
     c = changes.select(
@@ -168,75 +172,61 @@ def late_changes(
         F.unix_micros(F.col(changed_at).cast("timestamp")).alias("_at"),
         F.unix_micros(F.col(arrived_at).cast("timestamp")).alias("_arr"),
     )
-    tagged = c.withColumn(SEGMENT, time_range(F.col("_at")))
+    tagged = c.withColumn(SEGMENT, time_range(F.col("_at"))).withColumn("_arr_seg", time_range(F.col("_arr")))
     part = ["_key", SEGMENT]
     later_first = Window.partitionBy(*part).orderBy(F.col("_at").desc(), F.col("_id").desc())
     local_min = F.min("_arr").over(later_first.rowsBetween(Window.unboundedPreceding, -1))
     ranges = tagged.groupBy(*part).agg(F.min("_arr").alias("_range_min"))
     later_ranges = Window.partitionBy("_key").orderBy(F.col(SEGMENT).desc())
     ranges = ranges.select(
-        *part, "_range_min", F.min("_range_min").over(later_ranges.rowsBetween(Window.unboundedPreceding, -1)).alias("_later_min")
+        *part, F.min("_range_min").over(later_ranges.rowsBetween(Window.unboundedPreceding, -1)).alias("_later_min")
     )
     flagged = (
         tagged.withColumn("_min_here", local_min)
-        .join(ranges.drop("_range_min"), part)
-        .withColumn("_min_later", F.least("_min_here", "_later_min"))
-        .withColumn("_late", F.col("_arr") > F.col("_min_later"))
+        .join(ranges, part)
+        .withColumn("_late", F.coalesce(F.col("_arr") > F.least("_min_here", "_later_min"), F.lit(False)))
+        .drop("_min_here", "_later_min")
     )
     late = flagged.where("_late")
 
-    def overtaken_counts(pdf: pd.DataFrame) -> pd.DataFrame:
-        # For one key (or one range of a hot key): per change, the number of
-        # later-made changes in the group that arrived earlier. Changes are
-        # visited from the latest-made back; a Fenwick tree over arrival ranks
-        # counts the already visited ones that arrived earlier. Defined here
-        # so it is shipped to executors by value.
-        pdf = pdf.sort_values(["_at", "_id"], ascending=[False, False], kind="mergesort")
-        ranks = pdf["_arr"].rank(method="min").to_numpy().astype("int64")
-        size = int(ranks.max()) if len(ranks) else 0
-        tree = [0] * (size + 1)
-        counts = []
-        for r in ranks:
-            i, total = int(r) - 1, 0
-            while i > 0:
-                total += tree[i]
-                i -= i & -i
-            counts.append(total)
-            i = int(r)
-            while i <= size:
-                tree[i] += 1
-                i += i & -i
-        out = pdf[["_id"]].copy()
-        out["_inside"] = counts
-        return out
-
-    groups = late.select(*part).distinct()
-    subject = flagged.join(groups, part, "left_semi").select(*part, "_id", "_at", "_arr")
-    inside = subject.groupBy(*part).applyInPandas(overtaken_counts, "_id long, _inside long")
-
-    # Arrivals in later ranges of the same key that came before each late change.
-    later = ranges.select("_key", F.col(SEGMENT).alias("_later"), "_range_min")
-    queries = (
-        late.join(later, "_key").where((F.col("_later") > F.col(SEGMENT)) & (F.col("_range_min") < F.col("_arr")))
-        .select("_key", F.col("_later").alias(SEGMENT), "_arr", "_id", F.lit(0).alias("_kind"))
-    )
-    asked = queries.select(*part).distinct()
-    data = tagged.join(asked, part, "left_semi").select(
-        *part, "_arr", F.lit(None).cast("long").alias("_id"), F.lit(1).alias("_kind")
-    )
-    by_arrival = Window.partitionBy(*part).orderBy("_arr", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    across = (
-        queries.unionByName(data)
-        .withColumn("_earlier", F.sum("_kind").over(by_arrival))
-        .where(F.col("_kind") == 0)
-        .groupBy("_id").agg(F.sum("_earlier").alias("_across"))
-    )
+    def count_overtaking(made: str, ties: str, ascending: bool, arrived: str):
+        # Grouped step: adds to each late row the weights of the group's rows made later and arrived
+        # earlier. Defined here so that it is shipped to executors by value.
+        def count(pdf: pd.DataFrame) -> pd.DataFrame:
+            pdf = pdf.sort_values([made, ties], ascending=[False, ascending], kind="mergesort")
+            arrivals, weights, n = pdf[arrived].to_numpy(), pdf["_weight"].to_numpy(), len(pdf)
+            by_arrival = np.lexsort((-np.arange(n), arrivals))
+            counts, width = np.zeros(n, "int64"), 1
+            while width < n:
+                # Merge neighbouring blocks of the made order: rows of the right one see the left one's earlier arrivals.
+                merged = by_arrival[np.argsort(by_arrival // (2 * width), kind="stable")]
+                left = merged // width % 2 == 0
+                seen = np.concatenate([[0], np.cumsum(np.where(left, weights[merged], 0))])
+                counts[merged] += np.where(left, 0, seen[1:] - seen[merged // (2 * width) * (2 * width)])
+                width *= 2
+            return pdf[["_key", "_id", SEGMENT, "_arr_seg"]].assign(_n=counts)[pdf["_late"].to_numpy()]
+
+        return count
+
+    schema = f"_key {c.schema['_key'].dataType.simpleString()}, _id long, {SEGMENT} long, _arr_seg long, _n long"
+
+    def in_groups(rows: DataFrame, groups: list, *order) -> DataFrame:
+        wanted = late.select(*groups).distinct()
+        return rows.join(wanted, groups, "left_semi").groupBy(*groups).applyInPandas(count_overtaking(*order), schema)
+
+    one = flagged.withColumn("_weight", F.lit(1))
+    cells = flagged.groupBy("_key", SEGMENT, "_arr_seg").agg(
+        F.count(F.lit(1)).alias("_weight"), F.max("_late").alias("_late"), F.lit(0).cast("long").alias("_id"))
+    same_arrival = in_groups(one, ["_key", "_arr_seg"], "_at", "_id", False, "_arr")
+    same_made = in_groups(one, part, "_at", "_id", False, "_arr_seg")
+    # Within one range of the time made, cells come in falling order of arrival, so that none counts another.
+    other_ranges = in_groups(cells, ["_key"], SEGMENT, "_arr_seg", False, "_arr_seg")
+    exact = same_arrival.unionByName(same_made).groupBy("_id").agg(F.sum("_n").alias("_inside"))
     return (
-        late.join(inside, "_id")
-        .join(across, "_id", "left")
+        late.join(exact, "_id")
+        .join(other_ranges.select("_key", SEGMENT, "_arr_seg", F.col("_n").alias("_across")), ["_key", SEGMENT, "_arr_seg"])
         .select(
             F.col("_id").alias(change_id), F.col("_key").alias(key), F.timestamp_micros("_at").alias(changed_at),
-            F.timestamp_micros("_arr").alias(arrived_at),
-            (F.col("_inside") + F.coalesce(F.col("_across"), F.lit(0))).cast("long").alias("overtaken_by"),
+            F.timestamp_micros("_arr").alias(arrived_at), (F.col("_inside") + F.col("_across")).alias("overtaken_by"),
         )
     )

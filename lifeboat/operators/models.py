@@ -19,11 +19,13 @@ from pyspark.ml.classification import (
     NaiveBayes,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lifeboat.concurrency import run_concurrently
+
 ALGORITHMS = ("decision_tree", "random_forest", "logistic_regression", "naive_bayes")
 
 
@@ -58,7 +60,7 @@ def complete_rows(df: DataFrame, cols: Sequence[str]) -> Column:
 
 def classifier(algo: str, seed: int):
     """The MLlib estimator of ``algo`` with the settings this library trains with."""
-    common = {"featuresCol": "features", "labelCol": "label"}
+    common = {"featuresCol": "features", "labelCol": "label", "weightCol": "weight"}
     if algo == "decision_tree":
         return DecisionTreeClassifier(maxDepth=5, maxBins=32, impurity="gini", seed=seed, **common)
     if algo == "random_forest":
@@ -76,39 +78,80 @@ def classifier(algo: str, seed: int):
     raise ValueError(f"unknown algorithm {algo!r}; expected one of {ALGORITHMS}")
 
 
+# Training rows of one partition, and of one block of equal rows.
+PARTITION_ROWS = 1_000_000
+MIN_PARTITIONS = 8
+
+
 @dataclass
 class TrainingSet:
-    """Assembled, label-indexed training rows, kept for several fits."""
+    """Training rows of coded features, kept for several fits.
+
+    ``rows`` holds each distinct combination of features and label once, its number of rows as
+    ``weight``. Where every row matters by itself, as in bootstrap samples, ``repeated`` gives
+    them back one by one. Both have a placement and order that depend on the values alone, so a
+    seeded fit gives the same model however the input was partitioned.
+    """
 
     prep: PipelineModel
     rows: DataFrame
-    features: list
-    label: str
+    total: int
+
+    def repeated(self) -> DataFrame:
+        """Every training row, with weight 1."""
+        block = F.lit(PARTITION_ROWS)
+        blocks = self.rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor((F.col("weight") - 1) / block))))
+        size = F.least(block, F.col("weight") - F.col("_block") * block)
+        values = [c for c in self.rows.columns if c not in ("features", "weight")]
+        placed = blocks.withColumn("_size", size.cast("int")).repartition(
+            partitions_for(self.total), *values, "_block").sortWithinPartitions(*values, "_block")
+        return placed.select("features", "label", F.explode(F.array_repeat(F.lit(1.0), F.col("_size"))).alias("weight"))
 
     def release(self) -> None:
         self.rows.unpersist()
 
 
+def partitions_for(rows: int) -> int:
+    """Number of partitions for so many training rows."""
+    return max(MIN_PARTITIONS, -(-rows // PARTITION_ROWS))
+
+
 def prepare(df: DataFrame, features: Sequence[str], label: str) -> TrainingSet:
-    """Fit the assembler and label indexer on complete labelled rows and keep the prepared rows.
+    """Count the distinct combinations of coded features and label among complete labelled rows.
 
-    Every fit on the returned set reads the kept rows instead of recomputing
-    the feature table.
+    Every fit on the returned set reads these few combinations instead of all rows. Features
+    must be codes or other columns with few different values.
     """
-    usable = df.where(complete_rows(df, [*features, label]))
+    keys = [*features, label]
+    counted = df.where(complete_rows(df, keys)).groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
+    by_label = counted.groupBy(F.col(label).cast("string").alias("_l")).agg(F.sum("weight"), F.count(F.lit(1))).collect()
+    order = [r[0] for r in sorted(by_label, key=lambda r: (-r[1], r[0]))]
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
-    indexer = StringIndexer(inputCol=label, outputCol="label", stringOrderType="frequencyDesc", handleInvalid="error")
-    prep = PipelineModel(stages=[assembler, indexer.fit(usable)])
-    rows = prep.transform(usable).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
-    return TrainingSet(prep, rows, list(features), label)
+    indexer = StringIndexerModel.from_labels(order, inputCol=label, outputCol="label", handleInvalid="error")
+    prep = PipelineModel(stages=[assembler, indexer])
+    placed = counted.repartition(partitions_for(sum(r[2] for r in by_label)), *keys).sortWithinPartitions(*keys)
+    rows = prep.transform(placed).persist(StorageLevel.MEMORY_AND_DISK)
+    rows.count()
+    counted.unpersist()
+    return TrainingSet(prep, rows, int(sum(r[1] for r in by_label)))
 
 
 def fit(training: TrainingSet, algo: str, seed: int) -> PipelineModel:
     """Train ``algo`` on the prepared rows; the result scores raw feature rows."""
-    model = classifier(algo, seed).fit(training.rows)
+    model = classifier(algo, seed).fit(training.repeated() if algo == "random_forest" else training.rows)
     return PipelineModel(stages=[*training.prep.stages, model])
 
 
+def fit_all(df: DataFrame, features: Sequence[str], label: str, seed: int, algorithms: Sequence[str] = ALGORITHMS) -> dict[str, PipelineModel]:
+    """The models of ``algorithms`` by name, fitted side by side on the same prepared rows of ``df``."""
+    training = prepare(df, features, label)
+    try:
+        return dict(zip(algorithms, run_concurrently((lambda a=a: fit(training, a, seed)) for a in algorithms)))
+    finally:
+        training.release()
+
+
 def labels_of(model: PipelineModel) -> list:
     """Raw label values in index order (as strings, as the label indexer stores them)."""
     return list(model.stages[1].labels)
@@ -116,32 +159,39 @@ def labels_of(model: PipelineModel) -> list:
 
 def score(model: PipelineModel, df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Predict raw labels for every row of ``df``: ``keep`` columns, ``prediction`` (int) and
+    ``probability`` (of raw label 1), both null when a feature is null."""
+    return score_each({"_model": model}, df, features, keep).select(*keep, "_model.*")
+
+
+def score_each(models: dict[str, PipelineModel], df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and, for every model, a struct of its name with ``prediction`` (int) and
     ``probability`` (of raw label 1), both null when a feature is null.
 
-    Rows with a missing feature are scored with zeros in its place and then
-    masked, so the job never fails on them and the input is read in a single
-    branch (which also lets streaming inputs be scored).
+    All models score one read of ``df``. Rows with a missing feature are scored with zeros in its
+    place and then masked, so the job never fails on them and streaming inputs can be scored too.
     """
-    labels = labels_of(model)
-    scorer = PipelineModel(stages=[model.stages[0], model.stages[2]])
-    safe = df.select(
-        *keep,
-        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in features],
-        complete_rows(df, features).alias("_complete"),
-    )
-    scored = scorer.transform(safe)
-    raw = F.array(*[F.lit(int(float(v))) for v in labels])
-    prediction = F.element_at(raw, F.col("prediction").cast("int") + 1)
-    if "1" in labels:
-        p1 = vector_to_array(F.col("probability"))[labels.index("1")]
-    else:
-        p1 = F.lit(0.0)
-    ok = F.col("_complete")
-    return scored.select(
-        *keep,
-        F.when(ok, prediction).cast("int").alias("prediction"),
-        F.when(ok, p1).cast("double").alias("probability"),
-    )
+    values = F.array(*[F.coalesce(F.col(c), F.lit(0)).cast("double") for c in features])
+    scored = df.select(*keep, complete_rows(df, features).alias("_complete"), array_to_vector(values).alias("_features"))
+    for name, model in models.items():
+        labels = labels_of(model)
+        classes = model.stages[2].copy()
+        classes.setFeaturesCol("_features").setPredictionCol("_index").setProbabilityCol("_chances").setRawPredictionCol("_raw")
+        raw = F.array(*[F.lit(int(float(v))) for v in labels])
+        prediction = F.element_at(raw, F.col("_index").cast("int") + 1).cast("int")
+        survived = vector_to_array(F.col("_chances"))[labels.index("1")] if "1" in labels else F.lit(0.0)
+        scored = classes.transform(scored).withColumn(name, F.struct(
+            F.when(F.col("_complete"), prediction).alias("prediction"),
+            F.when(F.col("_complete"), survived).cast("double").alias("probability"),
+        )).drop("_index", "_chances", "_raw")
+    return scored.drop("_complete", "_features")
+
+
+def by_model(scored: DataFrame, models: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The result of :func:`score_each` with one row per row and model: ``keep``, model, prediction, probability."""
+    return scored.select(*keep, F.inline(F.array(*[
+        F.struct(F.lit(a).alias("model"), F.col(a)["prediction"].alias("prediction"), F.col(a)["probability"].alias("probability"))
+        for a in models
+    ])))
 
 
 def accuracy(predictions: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:

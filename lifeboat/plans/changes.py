@@ -8,7 +8,6 @@ larger change id), however late it arrived.
 from __future__ import annotations
 
 from datetime import datetime, timezone
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from lifeboat.operators.changes import as_of, late_changes, latest_state, versio
 from lifeboat.operators.validate import failed_rules
 from lifeboat.plans import manifest as m
 from lifeboat.plans.features import title
-from lifeboat.workspace import output_path, table_complete, write_table
+from lifeboat.workspace import output_path, read_current, write_table
 
 MANIFEST_TABLE = "manifest"
 WINNERS_TABLE = "manifest_change_winners"
@@ -66,14 +65,14 @@ def upsert_manifest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     of these winners, writes the next version, and then rebuilds the merged table from
     it and the input manifest. So feeds may come in parts and in any order, new
     passengers of the manifest enter, the same feed again changes nothing, and a
-    stop at any point loses no earlier change.
+    stop at any point loses no earlier change. Merge different feeds one after another.
     """
     winners = output_path(spark, data_dir, "tables", WINNERS_TABLE)
-    version = next(v for v in count() if not table_complete(spark, f"{winners}/{v}"))
     feed = winning_changes(m.read_table(spark, data_dir, "manifest_changes"), m.ID, m.ATTRIBUTES)
-    if version:
-        feed = winning_changes(feed.unionByName(spark.read.parquet(f"{winners}/{version - 1}")), m.ID, m.ATTRIBUTES)
-    kept = write_table(feed, f"{winners}/{version}")
+    earlier = read_current(spark, winners)
+    if earlier is not None:
+        feed = winning_changes(feed.unionByName(earlier), m.ID, m.ATTRIBUTES)
+    kept = write_table(feed, winners)
     merged = latest_state(m.read_table(spark, data_dir, "manifest").select(*m.COLUMNS), kept, m.ID, m.ATTRIBUTES)
     return write_table(merged, output_path(spark, data_dir, "tables", MANIFEST_TABLE))
 

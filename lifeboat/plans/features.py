@@ -145,8 +145,8 @@ def statistics_path(spark: SparkSession, data_dir: str) -> str:
 
 def fitted_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every feature statistic on the labelled manifest as it is now, store the table and return it."""
-    p = m.stored_passengers(spark, data_dir, "statistic_inputs", STATISTIC_INPUTS)
-    return write_table(fit_feature_statistics(p).coalesce(1), statistics_path(spark, data_dir))
+    with m.stored_passengers(spark, data_dir, STATISTIC_INPUTS) as p:
+        return write_table(fit_feature_statistics(p).coalesce(1), statistics_path(spark, data_dir))
 
 
 def write_feature_table(spark: SparkSession, data_dir: str, passengers: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -156,7 +156,8 @@ def write_feature_table(spark: SparkSession, data_dir: str, passengers: DataFram
     Pass a written table: the three statistics and the encoding each read it.
     """
     if passengers is None:
-        passengers = m.stored_passengers(spark, data_dir, "feature_inputs", m.FEATURE_INPUTS)
+        with m.stored_passengers(spark, data_dir, m.FEATURE_INPUTS) as stored:
+            return write_feature_table(spark, data_dir, stored)
     stats = write_table(fit_feature_statistics(passengers).coalesce(1), statistics_path(spark, data_dir))
     features = write_table(encode_passengers(passengers, stats), output_path(spark, data_dir, "tables", FEATURE_TABLE))
     return stats, features

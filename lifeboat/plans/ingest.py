@@ -32,8 +32,8 @@ def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_manifest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exports with the declared schema: valid rows to the manifest table, invalid lines to quarantine.
 
-    Both tables are replaced, so a rerun over the same files leaves them unchanged.
-    Each is one pass over the lines: large exports are not kept in between.
+    A rerun over the same files leaves both tables unchanged. Each is one pass over
+    the lines: large exports are not kept in between.
     """
     parsed = parsed_lines(spark, data_dir)
     write_table(rejected_lines(parsed), output_path(spark, data_dir, "tables", REJECTED_TABLE))

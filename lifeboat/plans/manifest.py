@@ -7,11 +7,14 @@ Cabin, Embarked``). The unlabelled form lacks ``Survived``.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lifeboat.operators.dedupe import drop_copies
-from lifeboat.workspace import SCHEMA_PREFIX, output_path, write_table
+from lifeboat.workspace import SCHEMA_PREFIX, working_table
 
 COLUMNS = ["PassengerId", "Survived", "Pclass", "Name", "Sex", "Age", "SibSp", "Parch", "Ticket", "Fare", "Cabin", "Embarked"]
 ATTRIBUTES = COLUMNS[1:]
@@ -114,6 +117,14 @@ def passengers(spark: SparkSession, data_dir: str, table: str = "manifest", colu
     return drop_copies(df, ID)
 
 
-def stored_passengers(spark: SparkSession, data_dir: str, name: str, columns) -> DataFrame:
-    """The passengers of the manifest, written once as the table ``name`` for jobs that read them repeatedly."""
-    return write_table(passengers(spark, data_dir, columns=columns), output_path(spark, data_dir, "tables", name))
+def stored_passengers(spark: SparkSession, data_dir: str, columns) -> AbstractContextManager[DataFrame]:
+    """The passengers of the manifest as a written table, for the steps of one run that read them repeatedly."""
+    return working_table(passengers(spark, data_dir, columns=columns))
+
+
+def fingerprint(spark: SparkSession, data_dir: str, table: str = "manifest") -> str:
+    """Text that changes whenever the table's files change; no column is read for it."""
+    files = read_table(spark, data_dir, table).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    row = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return f"{row[0]}-{row[1]}"

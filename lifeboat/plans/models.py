@@ -9,22 +9,18 @@ Fitted models are saved with their feature statistics under the workspace.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lifeboat.concurrency import run_concurrently
 from lifeboat.operators import models as ml
 from lifeboat.plans import manifest as m
-from lifeboat.plans.features import (
-    build_feature_table,
-    encode_passengers,
-    fit_feature_statistics,
-    unlabelled_features,
-    write_feature_table,
-)
-from lifeboat.workspace import output_path, write_table
+from lifeboat.plans.features import build_feature_table, encode_passengers, fit_feature_statistics, write_feature_table
+from lifeboat.workspace import current_version, new_version, output_path, publish, write_table
 
 KEEP = [m.ID, m.LABEL]
 
@@ -58,101 +54,137 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-class _Evaluation:
-    """Training and test features of one seeded split, statistics fitted on training passengers.
+@dataclass
+class Release:
+    """Feature statistics and the models fitted on features made with them."""
+
+    statistics: DataFrame
+    models: dict[str, PipelineModel]
+
+    def score(self, passengers: DataFrame, keep=(m.ID,)) -> DataFrame:
+        """Code ``passengers`` and predict with every model: ``keep``, model, prediction, probability."""
+        coded = encode_passengers(passengers, self.statistics, label=m.LABEL in keep)
+        return ml.by_model(ml.score_each(self.models, coded, m.FEATURES, keep), list(self.models), keep)
 
-    ``passengers`` is a written table; by default one is made from the manifest.
-    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, seed: int, passengers: DataFrame | None = None):
-        self.spark, self.data_dir, self.seed = spark, data_dir, seed
-        self.scope = f"split-{seed}"
-        if passengers is None:
-            passengers = m.stored_passengers(spark, data_dir, "feature_inputs", m.FEATURE_INPUTS)
-        p = split_passengers(passengers, seed)
-        train, test = p.where(F.col("split") == "train"), p.where(F.col("split") == "test")
-        stats_path = output_path(spark, data_dir, "models", f"{self.scope}/feature_statistics")
-        stats = write_table(fit_feature_statistics(train).coalesce(1), stats_path)
-        self.test = write_table(encode_passengers(test, stats), output_path(spark, data_dir, "tables", f"{self.scope}/test_features"))
-        self.training = ml.prepare(encode_passengers(train, stats), m.FEATURES, m.LABEL)
+def releases(spark: SparkSession, data_dir: str, scope: str) -> str:
+    """Where the versions of one kind of release lie: statistics and models saved together."""
+    return output_path(spark, data_dir, "models", scope)
+
+
+def save_release(spark: SparkSession, version: str, release: Release) -> None:
+    """Write a release into an unpublished version: ``feature_statistics`` and one folder for each model."""
+    run_concurrently(
+        [lambda: release.statistics.write.parquet(f"{version}/feature_statistics")]
+        + [lambda a=a: ml.save(release.models[a], f"{version}/{a}") for a in release.models]
+    )
 
-    def fit(self, algo: str) -> PipelineModel:
-        model = ml.fit(self.training, algo, self.seed)
-        ml.save(model, _model_dir(self.spark, self.data_dir, self.scope, algo))
-        return model
 
-    def predict(self, model: PipelineModel) -> DataFrame:
-        return ml.score(model, self.test, m.FEATURES, KEEP)
+def load_release(spark: SparkSession, version: str, algorithms=ml.ALGORITHMS) -> Release:
+    """The release saved in ``version``."""
+    return Release(spark.read.parquet(f"{version}/feature_statistics"), {a: PipelineModel.load(f"{version}/{a}") for a in algorithms})
 
-    def release(self) -> None:
-        self.training.release()
 
+def publish_release(spark: SparkSession, path: str, release: Release) -> None:
+    """Save a release as the current version of ``path``."""
+    version = new_version(path)
+    save_release(spark, version, release)
+    publish(spark, version)
 
-def _test_predictions(spark: SparkSession, data_dir: str, algo: str, seed: int) -> DataFrame:
-    ev = _Evaluation(spark, data_dir, seed)
-    try:
-        model = ev.fit(algo)
-        out = output_path(spark, data_dir, "tables", f"{ev.scope}/{algo}_test_predictions")
-        return write_table(ev.predict(model).select(m.ID, m.LABEL, "prediction"), out)
-    finally:
-        ev.release()
+
+def evaluate(spark: SparkSession, data_dir: str, seed: int, passengers: DataFrame | None = None, algorithms=ml.ALGORITHMS) -> DataFrame:
+    """Predictions of models fitted on the training split for the test passengers, as a written table.
+
+    The statistics are fitted on training passengers only. ``passengers`` is a written table; by
+    default one is made from the manifest. Columns: id, label, model, prediction, probability, and
+    the coded features. The models are saved with their statistics.
+    """
+    if passengers is None:
+        with m.stored_passengers(spark, data_dir, m.FEATURE_INPUTS) as stored:
+            return evaluate(spark, data_dir, seed, stored, algorithms)
+    split = split_passengers(passengers, seed)
+    train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+    scope = f"split-{seed}"
+    stats = write_table(fit_feature_statistics(train).coalesce(1), output_path(spark, data_dir, "tables", f"{scope}/feature_statistics"))
+    models = ml.fit_all(encode_passengers(train, stats), m.FEATURES, m.LABEL, seed, algorithms)
+    publish_release(spark, releases(spark, data_dir, f"{scope}/{'-'.join(algorithms)}"), Release(stats, models))
+    coded = encode_passengers(test, stats).select(m.ID, m.LABEL, F.struct(*m.FEATURES).alias("features"), *m.FEATURES)
+    keep = [*KEEP, "features"]
+    scored = ml.by_model(ml.score_each(models, coded, m.FEATURES, keep), algorithms, keep)
+    return write_table(scored, output_path(spark, data_dir, "tables", f"{scope}/{'-'.join(algorithms)}_test_predictions"))
 
 
 def train_decision_tree(spark: SparkSession, data_dir: str, seed: int = m.DEFAULT_SEED) -> DataFrame:
     """Decision tree (Gini, depth 5, 32 bins) trained on the training split; predictions for test passengers."""
-    return _test_predictions(spark, data_dir, "decision_tree", seed)
+    return evaluate(spark, data_dir, seed, algorithms=("decision_tree",)).select(*KEEP, "prediction")
 
 
 def train_random_forest(spark: SparkSession, data_dir: str, seed: int = m.DEFAULT_SEED) -> DataFrame:
     """Random forest (20 bootstrapped Gini trees, depth 5, sqrt feature subsets) on the training split;
     predictions for test passengers."""
-    return _test_predictions(spark, data_dir, "random_forest", seed)
-
-
-def _fit_all(training, seed: int) -> dict[str, PipelineModel]:
-    """The four models by name, fitted side by side on the same prepared rows."""
-    fitted = run_concurrently((lambda a=a: ml.fit(training, a, seed)) for a in ml.ALGORITHMS)
-    return dict(zip(ml.ALGORITHMS, fitted))
+    return evaluate(spark, data_dir, seed, algorithms=("random_forest",)).select(*KEEP, "prediction")
 
 
 def evaluate_models(spark: SparkSession, data_dir: str, seed: int, passengers: DataFrame | None = None) -> DataFrame:
     """Train the four models on one split of ``passengers`` (default: the manifest) and write
     their test accuracy; see :func:`compare_models`."""
-    ev = _Evaluation(spark, data_dir, seed, passengers)
-    try:
-        models = _fit_all(ev.training, seed)
-        run_concurrently(
-            (lambda a=a: ml.save(models[a], _model_dir(spark, data_dir, ev.scope, a))) for a in ml.ALGORITHMS
-        )
-        scored = [ev.predict(models[a]).withColumn("model", F.lit(a)) for a in ml.ALGORITHMS]
-        union = scored[0]
-        for s in scored[1:]:
-            union = union.unionByName(s)
-        result = ml.accuracy(union, m.LABEL, by=["model"]).select("model", "test_rows", "correct", "accuracy")
-        return write_table(result.coalesce(1), output_path(spark, data_dir, "tables", f"{ev.scope}/model_accuracy"))
-    finally:
-        ev.release()
+    counted = ml.accuracy(evaluate(spark, data_dir, seed, passengers), m.LABEL, by=["model"])
+    # Every model has its row, also without test passengers.
+    names = spark.createDataFrame([(a,) for a in ml.ALGORITHMS], "model string").coalesce(1)
+    none = F.lit(0).cast("long")
+    result = names.join(counted, "model", "left").select(
+        "model", F.coalesce("test_rows", none).alias("test_rows"), F.coalesce("correct", none).alias("correct"), "accuracy")
+    return write_table(result.coalesce(1), output_path(spark, data_dir, "tables", f"split-{seed}/model_accuracy"))
 
 
 def compare_models(spark: SparkSession, data_dir: str, seed: int = m.DEFAULT_SEED) -> DataFrame:
     """Test accuracy of each of the four models, each trained on the same training split.
 
-    The training rows are prepared and kept once for all four fits; each model
-    is saved; the accuracy table is written. All four evaluations run as one
-    aggregation over the union of the four prediction sets.
+    The training rows are prepared and kept once for all four fits; the models are saved;
+    the accuracy table is written. One pass over the test passengers evaluates all four.
     """
     return evaluate_models(spark, data_dir, seed)
 
 
+def model_error_report(spark: SparkSession, data_dir: str, seed: int = m.DEFAULT_SEED) -> DataFrame:
+    """Where each model errs, and in which direction, among the test passengers: all of them (feature
+    ``all``) and those with each code of each feature, null being a code too.
+
+    A model's probability depends on the codes alone, so passengers are counted per combination of
+    codes first; the groups and their AUC are worked out from these counts.
+    """
+    scored = evaluate(spark, data_dir, seed).select("model", "features.*", m.LABEL, "prediction", "probability")
+    counted = scored.groupBy(*scored.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    codes = [F.struct(F.lit("all").alias("feature"), F.lit(None).cast("int").alias("code"))]
+    codes += [F.struct(F.lit(c).alias("feature"), F.col(c).cast("int").alias("code")) for c in m.FEATURES]
+    group = ["model", "feature", "code"]
+    survived, predicted = F.col(m.LABEL) == 1, F.col("prediction") == 1
+    rows = lambda condition: F.sum(F.when(condition, F.col("_rows")).otherwise(0))
+    outcomes = {"true_positives": predicted & survived, "false_positives": predicted & ~survived,
+                "true_negatives": ~predicted & ~survived, "false_negatives": ~predicted & survived,
+                "unscored": F.col("prediction").isNull()}
+    levels = counted.withColumn("_group", F.explode(F.array(*codes))).select("*", "_group.*").groupBy(*group, "probability").agg(
+        F.sum("_rows").alias("passengers"), *[rows(condition).alias(name) for name, condition in outcomes.items()])
+    positives, negatives = F.col("true_positives") + F.col("false_negatives"), F.col("true_negatives") + F.col("false_positives")
+    lower = Window.partitionBy(*group).orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum(negatives).over(lower), F.lit(0))
+    report = levels.withColumn("_ranked", positives * (below + negatives / 2)).groupBy(*group).agg(
+        *[F.sum(c).alias(c) for c in ("passengers", *outcomes)], F.sum("_ranked").alias("_ranked"))
+    return report.select(
+        *group, "passengers", *outcomes,
+        F.try_divide(F.col("true_positives"), F.col("true_positives") + F.col("false_positives")).alias("precision"),
+        F.try_divide(F.col("true_positives"), positives).alias("recall"),
+        F.try_divide(F.col("_ranked"), positives.cast("double") * negatives).alias("auc"),
+    )
+
+
 def whole_manifest_model(spark: SparkSession, data_dir: str, algo: str, features: DataFrame | None = None) -> PipelineModel:
     """The model of ``algo`` trained on the whole manifest as it is now, and saved."""
     features = features if features is not None else build_feature_table(spark, data_dir)
-    training = ml.prepare(features, m.FEATURES, m.LABEL)
-    try:
-        model = ml.fit(training, algo, m.DEFAULT_SEED)
-    finally:
-        training.release()
-    ml.save(model, _model_dir(spark, data_dir, "all", algo))
+    model = ml.fit_all(features, m.FEATURES, m.LABEL, m.DEFAULT_SEED, [algo])[algo]
+    version = new_version(releases(spark, data_dir, f"all-{algo}"))
+    ml.save(model, f"{version}/{algo}")
+    publish(spark, version)
     return model
 
 
@@ -196,31 +228,34 @@ def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-def score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
+def manifest_release(spark: SparkSession, data_dir: str, trained: Callable[[], tuple[DataFrame, DataFrame]] | None = None) -> Release:
+    """The four models fitted on the whole manifest, with their feature statistics.
+
+    A release saved for the manifest's present files is loaded; otherwise the models are fitted
+    and saved. ``trained`` gives written statistics and the labelled features made with them.
+    """
+    path = releases(spark, data_dir, f"all/{m.fingerprint(spark, data_dir)}")
+    saved = current_version(spark, path)
+    if saved:
+        return load_release(spark, saved)
+    stats, features = trained() if trained else write_feature_table(spark, data_dir)
+    release = Release(stats, ml.fit_all(features, m.FEATURES, m.LABEL, m.DEFAULT_SEED))
+    publish_release(spark, path, release)
+    return release
+
+
+def unlabelled_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unlabelled passengers with the columns that features need."""
+    return m.passengers(spark, data_dir, "manifest_unlabelled", columns=m.UNLABELLED_FEATURE_INPUTS)
+
+
+def score_unlabelled(spark: SparkSession, data_dir: str, trained: Callable[[], tuple[DataFrame, DataFrame]] | None = None) -> DataFrame:
     """Predictions of all four whole-manifest models for every unlabelled passenger.
 
-    Statistics and models are fitted on the present manifest and saved. Predictions
-    are written to a folder (replacing a previous run) and read back.
+    Models come from :func:`manifest_release`. The predictions become the current version of their table.
     """
-    return score_unlabelled_with(spark, data_dir, *write_feature_table(spark, data_dir))
-
-
-def score_unlabelled_with(spark: SparkSession, data_dir: str, stats: DataFrame, features: DataFrame) -> DataFrame:
-    """:func:`score_unlabelled` with written statistics and the labelled feature table made with them.
-    The models share one prepared training set."""
-    training = ml.prepare(features, m.FEATURES, m.LABEL)
-    try:
-        models = _fit_all(training, m.DEFAULT_SEED)
-    finally:
-        training.release()
-    run_concurrently((lambda a=a: ml.save(models[a], _model_dir(spark, data_dir, "all", a))) for a in ml.ALGORITHMS)
-    u = unlabelled_features(spark, data_dir, stats)
-    parts = [ml.score(models[a], u, m.FEATURES, [m.ID]).select(m.ID, F.lit(a).alias("model"), "prediction", "probability")
-             for a in ml.ALGORITHMS]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    return write_table(union, output_path(spark, data_dir, "tables", "unlabelled_predictions"))
+    release = manifest_release(spark, data_dir, trained)
+    return write_table(release.score(unlabelled_passengers(spark, data_dir)), output_path(spark, data_dir, "tables", "unlabelled_predictions"))
 
 
 def majority_share(df: DataFrame, label: str) -> float:

@@ -160,7 +160,8 @@ def survival_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     use); each report then is a small aggregation over them. Returns one row per
     report with the number of rows written.
     """
-    return write_survival_reports(spark, data_dir, m.stored_passengers(spark, data_dir, "report_inputs", REPORT_INPUTS))
+    with m.stored_passengers(spark, data_dir, REPORT_INPUTS) as p:
+        return write_survival_reports(spark, data_dir, p)
 
 
 # Counts, profiles and statistics.

@@ -388,3 +388,40 @@ SURVIVAL_REPORTS = " UNION ALL ".join(
 
 FEATURE_SURVIVAL_RATES = f"""WITH f AS ({FEATURE_TABLE})
 {' UNION ALL '.join(f"SELECT '{x}' AS feature, {x} AS code, count(*) AS passengers, {rate('Survived')} AS SurvivalRate FROM f GROUP BY {x}" for x in m.FEATURES)}"""
+
+_VARIABLES = [m.LABEL, *m.FEATURES]
+_PAIRS = [(a, b) for i, a in enumerate(_VARIABLES) for b in _VARIABLES[i + 1:]]
+
+FEATURE_ASSOCIATIONS = f"""WITH f AS MATERIALIZED ({FEATURE_TABLE}),
+pairs(va, vb) AS (VALUES {', '.join(f"('{a}', '{b}')" for a, b in _PAIRS)}),
+o AS ({' UNION ALL '.join(
+    f"SELECT '{a}' AS va, '{b}' AS vb, {a} AS a, {b} AS b, count(*) AS k FROM f WHERE {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY {a}, {b}"
+    for a, b in _PAIRS)}),
+x AS (SELECT va, vb, a, sum(k) AS ka FROM o GROUP BY ALL),
+y AS (SELECT va, vb, b, sum(k) AS kb FROM o GROUP BY ALL),
+t AS (SELECT va, vb, sum(k) AS n, least(count(DISTINCT a), count(DISTINCT b)) AS q FROM o GROUP BY ALL),
+chi AS (SELECT va, vb, sum(power(coalesce(k, 0) - ka * kb / n, 2) / (ka * kb / n)) AS chi
+        FROM x JOIN y USING (va, vb) JOIN t USING (va, vb) LEFT JOIN o USING (va, vb, a, b) GROUP BY ALL)
+SELECT va AS variable_a, vb AS variable_b, CAST(coalesce(n, 0) AS BIGINT) AS passengers,
+       CASE WHEN q > 1 THEN chi END AS chi_squared, CASE WHEN q > 1 THEN sqrt(chi / (n * (q - 1))) END AS cramers_v
+FROM pairs LEFT JOIN t USING (va, vb) LEFT JOIN chi USING (va, vb)"""
+
+SURVIVAL_SEGMENTS = f"""WITH f AS ({FEATURE_TABLE}),
+c AS MATERIALIZED (SELECT {', '.join(m.FEATURES)}, count(*) AS m, count(*) FILTER (WHERE Survived = 1) AS k,
+             {' + '.join(f'(1 - GROUPING({x}))' for x in m.FEATURES)} AS fixed
+      FROM f GROUP BY CUBE ({', '.join(m.FEATURES)})
+      HAVING {' AND '.join(f'(GROUPING({x}) = 1 OR {x} IS NOT NULL)' for x in m.FEATURES)}),
+w AS (SELECT CAST(m AS DOUBLE) AS n, CAST(k AS DOUBLE) AS s FROM c WHERE fixed = 0)
+SELECT {', '.join(m.FEATURES)}, m AS passengers, k AS survivors, k / m AS survival_rate,
+       CASE WHEN s > 0 AND s < n THEN (k * n - m * s) / sqrt(m * s * (n - m) * (n - s)) END AS association
+FROM c CROSS JOIN w
+WHERE fixed > 0 AND NOT EXISTS (
+    SELECT 1 FROM c AS wider WHERE wider.m = c.m AND wider.fixed = c.fixed - 1
+    AND {' AND '.join(f'(wider.{x} IS NULL OR wider.{x} = c.{x})' for x in m.FEATURES)})"""
+
+UNLABELLED_DRIFT_REPORT = f"""WITH a AS MATERIALIZED ({FEATURE_TABLE}), b AS MATERIALIZED ({UNLABELLED_FEATURE_TABLE})
+{' UNION ALL '.join(f'''SELECT '{x}' AS feature, sum(abs(coalesce(ka, 0) / (SELECT count(*) FROM a) - coalesce(kb, 0) / (SELECT count(*) FROM b))) / 2 AS distance,
+       CAST(coalesce(sum(kb) FILTER (WHERE ka IS NULL AND v IS NOT NULL), 0) AS BIGINT) AS unseen,
+       CAST(coalesce(sum(kb) FILTER (WHERE v IS NULL), 0) AS BIGINT) AS unscorable
+FROM (SELECT coalesce(p.v, q.v) AS v, ka, kb FROM (SELECT {x} AS v, count(*) AS ka FROM a GROUP BY 1) AS p
+      FULL JOIN (SELECT {x} AS v, count(*) AS kb FROM b GROUP BY 1) AS q ON p.v IS NOT DISTINCT FROM q.v)''' for x in m.FEATURES)}"""

@@ -15,13 +15,23 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lifeboat.functions.rates import half_up_ratio
 from lifeboat.operators import models as ml
+from lifeboat.operators.changes import latest_state, winning_changes
 from lifeboat.plans import manifest as m
 from lifeboat.plans.features import encode_passengers, write_feature_table
 from lifeboat.plans.models import whole_manifest_model
 from lifeboat.sources.csv_lines import parse_lines, rejected_lines, valid_rows
 from lifeboat.streaming.common import batch_writer, read_batches, run, source
-from lifeboat.streaming.merged_table import latest_version, read_winners, write_version
-from lifeboat.workspace import output_path, stream_checkpoint
+from lifeboat.workspace import (
+    current_version,
+    delete_files,
+    new_version,
+    output_path,
+    publish,
+    read_current,
+    stream_checkpoint,
+    write_files,
+    write_table,
+)
 
 LINE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -39,11 +49,6 @@ CHANGE_SCHEMA = T.StructType([
     T.StructField("op", T.StringType()), T.StructField("changed_at", T.TimestampType()),
     T.StructField("arrived_at", T.TimestampType()), *m.SCHEMA.fields[1:],
 ])
-WINNER_SCHEMA = T.StructType([
-    T.StructField("PassengerId", T.LongType()), T.StructField("changed_at", T.TimestampType()),
-    T.StructField("change_id", T.LongType()), T.StructField("op", T.StringType()), *m.SCHEMA.fields[1:],
-])
-
 
 def table_source(data_dir: str, name: str) -> str:
     """Stream path of a table: a glob matching ``<name>.parquet`` whether it is one file or a folder."""
@@ -110,7 +115,7 @@ def class_rate_stream(spark: SparkSession, manifest_source: str, out_path: str,
     result = agg.select("Pclass", half_up_ratio(F.col("_s"), F.col("_n")).alias("SurvivalRate"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(out_path)
+        write_table(batch.coalesce(1), out_path)
 
     return result.writeStream.outputMode("complete").foreachBatch(write)
 
@@ -119,43 +124,43 @@ def stream_rate_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival rate per class maintained over the streaming manifest; returns the final table."""
     out = output_path(spark, data_dir, "streams", "rate_by_class")
     run(class_rate_stream(spark, table_source(data_dir, "manifest"), out), stream_checkpoint(spark, data_dir, "rate_by_class"))
-    return spark.read.parquet(out)
+    return read_current(spark, out)
 
 
 # Correction feed.
 
 
-def merging_stream(spark: SparkSession, changes_source: str, base: DataFrame, table_path: str, parts: int = 64,
-                   max_files_per_trigger: int | None = None) -> DataStreamWriter:
+def merging_stream(spark: SparkSession, changes_source: str, base: DataFrame, table_path: str,
+                   max_files_per_trigger: int | None = None, kept_versions: int = 10) -> DataStreamWriter:
     """Merge every micro-batch of changes into the manifest table at ``table_path``.
 
-    ``base`` starts the table when it does not exist yet. ``parts`` is the number of parts it is
-    split into: a batch rewrites only those it touches. A new checkpoint needs a new table.
+    The stream's state is the winning change of every changed passenger, deletes included, so late
+    older changes stay without effect. Each micro-batch writes ``base`` with all winners applied as
+    the table's next version; a replayed one writes the same rows again. Of the versions that this
+    run writes, the latest ``kept_versions`` stay for readers. A new checkpoint starts a new state.
     """
-    if latest_version(spark, table_path) is None:
-        start_rows = base.select(
-            m.ID, F.lit(None).cast("timestamp").alias("changed_at"), F.lit(None).cast("long").alias("change_id"),
-            F.lit("base").alias("op"), *m.ATTRIBUTES,
-        )
-        write_version(table_path, 0, start_rows, m.ID, m.ATTRIBUTES, parts)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        write_version(table_path, batch_id + 1, batch, m.ID, m.ATTRIBUTES, parts)
-
-    return source(spark, changes_source, CHANGE_SCHEMA, max_files_per_trigger).writeStream.foreachBatch(merge)
+    winners = winning_changes(source(spark, changes_source, CHANGE_SCHEMA, max_files_per_trigger), m.ID, m.ATTRIBUTES)
+    written: list[str] = []
 
+    def merge(batch: DataFrame, batch_id: int | None = None) -> None:
+        version = new_version(table_path)
+        write_files(latest_state(base.select(*m.COLUMNS), batch, m.ID, m.ATTRIBUTES), version)
+        publish(spark, version)
+        written.append(version)
+        if len(written) > kept_versions:
+            delete_files(spark, written.pop(0))
 
-def current_manifest(spark: SparkSession, table_path: str) -> DataFrame:
-    """The manifest after the last merged micro-batch."""
-    return read_winners(spark, table_path, WINNER_SCHEMA).where("op != 'delete'").select(*m.COLUMNS)
+    if current_version(spark, table_path) is None:
+        merge(spark.createDataFrame([], CHANGE_SCHEMA))
+    return winners.writeStream.outputMode("complete").foreachBatch(merge)
 
 
 def stream_upsert_manifest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the correction feed as it arrives, batch by batch; returns the merged manifest."""
     table = output_path(spark, data_dir, "streams", "manifest_current")
     run(merging_stream(spark, table_source(data_dir, "manifest_changes"), m.manifest(spark, data_dir), table),
-        stream_checkpoint(spark, data_dir, "upsert"))
-    return current_manifest(spark, table)
+        stream_checkpoint(spark, data_dir, "upsert_winners"))
+    return read_current(spark, table)
 
 
 # Scoring.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import duck_rows, spark_rows
+from lifeboat.plans import evidence as e
 from lifeboat.plans import features as f
 from lifeboat.plans import reports as r
 from lifeboat.plans import sql
@@ -47,6 +48,9 @@ CASES = [
     (r.profile_manifest, sql.PROFILE_MANIFEST),
     (r.distinct_counts_per_column, sql.DISTINCT_COUNTS_PER_COLUMN),
     (r.null_counts_per_column, sql.NULL_COUNTS_PER_COLUMN),
+    (e.feature_associations, sql.FEATURE_ASSOCIATIONS),
+    (e.survival_segments, sql.SURVIVAL_SEGMENTS),
+    (e.unlabelled_drift_report, sql.UNLABELLED_DRIFT_REPORT),
 ]
 
 

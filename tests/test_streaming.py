@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,8 +14,8 @@ from lifeboat.operators.changes import latest_state
 from lifeboat.plans import manifest as m
 from lifeboat.plans import sql
 from lifeboat.streaming import jobs as j
-from lifeboat.streaming import merged_table as mt
 from lifeboat.streaming.common import read_batches, run
+from lifeboat.workspace import read_current
 
 
 def _land(table, folder: str, parts: list, start: int = 0) -> None:
@@ -54,7 +53,7 @@ def test_dedupe_and_class_rate_across_batches_and_restart(spark, odd_dir, work):
     deduped = spark.read.schema(m.SCHEMA).parquet(dedup_out)
     assert deduped.count() == deduped.select(m.ID).distinct().count()
     assert spark_rows(deduped) == duck_rows(odd_dir, sql.DEDUPE_MANIFEST)
-    assert spark_rows(spark.read.parquet(rate_out)) == duck_rows(odd_dir, sql.RATE_BY_CLASS)
+    assert spark_rows(read_current(spark, rate_out)) == duck_rows(odd_dir, sql.RATE_BY_CLASS)
 
 
 def test_ingest_files_across_batches_and_restart(spark, sf01, work):
@@ -82,38 +81,22 @@ def test_upsert_feed_in_arrival_order_across_restart(spark, odd_dir, work):
     landing, merged = os.path.join(work, "in"), os.path.join(work, "merged")
     base = m.manifest(spark, odd_dir)
     _land(table, landing, parts[:2])
-    run(j.merging_stream(spark, landing, base, merged, 4, max_files_per_trigger=1), os.path.join(work, "ck"))
+    run(j.merging_stream(spark, landing, base, merged, max_files_per_trigger=1), os.path.join(work, "ck"))
     so_far = spark.read.schema(j.CHANGE_SCHEMA).parquet(landing)
     expected = latest_state(base.select(*m.COLUMNS), so_far, m.ID, m.ATTRIBUTES)
-    assert spark_rows(j.current_manifest(spark, merged)) == spark_rows(expected)
+    assert spark_rows(read_current(spark, merged)) == spark_rows(expected)
     _land(table, landing, parts[2:], start=2)
-    run(j.merging_stream(spark, landing, base, merged, 4, max_files_per_trigger=1), os.path.join(work, "ck"))
-    assert spark_rows(j.current_manifest(spark, merged)) == duck_rows(odd_dir, sql.UPSERT_MANIFEST_CHANGES)
-
-
-def test_merged_table_rewrites_touched_parts_and_ignores_replays_and_half_versions(spark, work):
-    schema = "id long, changed_at timestamp, change_id long, op string, x int"
-
-    def changes(*rows):
-        return spark.createDataFrame(
-            [(i, datetime(2026, 1, day), c, op, x) for i, day, c, op, x in rows], schema)
-
-    def present():
-        winners = mt.read_winners(spark, path, changes((1, 1, 1, "upsert", 1)).schema)
-        return sorted((r.id, r.x) for r in winners.where("op != 'delete'").collect())
-
-    path = os.path.join(work, "table")
-    mt.write_version(path, 0, changes(*[(i, 1, i, "upsert", 0) for i in range(20)]), "id", ["x"], 8)
-    mt.write_version(path, 1, changes((3, 5, 100, "delete", None)), "id", ["x"], 8)
-    assert list(mt.read_index(spark, path, 1).values()).count(1) == 1
-    mt.write_version(path, 1, changes((4, 9, 101, "delete", None)), "id", ["x"], 8)  # a replay: not applied again
-    mt.write_version(path, 2, changes((3, 4, 102, "upsert", 7)), "id", ["x"], 8)  # older than the delete
-    assert present() == [(i, 0) for i in range(20) if i != 3]
-    changes((5, 9, 103, "upsert", 9)).write.parquet(f"{path}/data/3/part=0")  # stopped before its index
-    assert present() == [(i, 0) for i in range(20) if i != 3]
-    mt.write_version(path, 3, changes(), "id", ["x"], 8)
-    mt.write_version(path, 4, changes((3, 6, 104, "upsert", 8)), "id", ["x"], 8)
-    assert present() == [(i, 8 if i == 3 else 0) for i in range(20)]
+    run(j.merging_stream(spark, landing, base, merged, max_files_per_trigger=1), os.path.join(work, "ck"))
+    assert spark_rows(read_current(spark, merged)) == duck_rows(odd_dir, sql.UPSERT_MANIFEST_CHANGES)
+
+
+def test_merging_stream_keeps_a_bounded_number_of_versions(spark, odd_dir, work):
+    table = pq.read_table(os.path.join(odd_dir, "manifest_changes.parquet"))
+    landing, merged = os.path.join(work, "in"), os.path.join(work, "merged")
+    _land(table, landing, _chunks(table.num_rows, 5))
+    run(j.merging_stream(spark, landing, m.manifest(spark, odd_dir), merged, max_files_per_trigger=1, kept_versions=2), os.path.join(work, "ck"))
+    assert len(os.listdir(merged)) == 2
+    assert spark_rows(read_current(spark, merged)) == duck_rows(odd_dir, sql.UPSERT_MANIFEST_CHANGES)
 
 
 def test_scoring_stream_equals_batch_naive_bayes(spark, sf01, work):
