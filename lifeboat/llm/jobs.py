@@ -13,10 +13,13 @@ from lifeboat.llm import (
     lm_scoring,
     mixing,
     near_dup,
+    nearest,
     packing,
     quality_model,
     quality_rules,
+    resampling,
 )
+from lifeboat.llm.staging import Staging
 from lifeboat.llm.text import fold_of
 
 
@@ -73,3 +76,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from two thirds of them."""
     return language_id.identify_languages(_table(spark, data_dir, "documents"), fold_of(F.col("doc_id"), 3) == 1)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that they resemble the benchmark's texts."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    index = Staging(spark).write(nearest.build_index(_table(spark, data_dir, "embeddings")))
+    return nearest.nearest(index, index.where(F.col("vec_id") % 50 == 0), k=5)
