@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from lifeboat.llm.staging import Staging
 
 # Width of the error bound in standard deviations of the estimate.
-CERTAINTY = 3.0
+CERTAINTY = 2.5
 # Queries that are held in memory at a time take at most so many bytes.
 QUERY_BYTES = 16 << 20
 # Queries that are compared with a batch of vectors at a time.
 SLICE = 128
+# Pairs of vectors that are compared exactly at a time.
+PAIRS = 1 << 14
 
 
 def rotation(dimension: int, seed: int) -> np.ndarray:
@@ -76,14 +78,12 @@ def _unit(values: np.ndarray) -> np.ndarray:
     return values / np.sqrt((values ** 2).sum(axis=1))[:, None]
 
 
-def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Row-wise cosines, added up in the same order for every row so that equal vectors tie exactly."""
-    dot, left, right = np.zeros(len(a)), np.zeros(len(a)), np.zeros(len(a))
-    for x, y in zip(a.T, b.T):
-        dot += x * y
-        left += x * x
-        right += y * y
-    return dot / np.sqrt(left * right)
+def _cosines(queries: np.ndarray, q: np.ndarray, vectors: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """Exact cosines of the pairs of rows ``q`` and ``v``, some at a time. Equal vectors tie exactly."""
+    product = lambda a, b: np.einsum("ij,ij->i", a, b)
+    norms = np.sqrt(product(queries, queries)), np.sqrt(product(vectors, vectors))
+    dots = [product(queries[q[i:i + PAIRS]], vectors[v[i:i + PAIRS]]) for i in range(0, len(q), PAIRS)]
+    return np.concatenate([np.empty(0), *dots]) / (norms[0][q] * norms[1][v])
 
 
 def _first_of_equals(values: np.ndarray, ids: np.ndarray, kept: int) -> np.ndarray:
@@ -115,17 +115,24 @@ def _searcher(query_ids: np.ndarray, queries: np.ndarray, k: int, seed: int):
                 part = slice(start, start + SLICE)
                 estimate = turned[part] @ signs.T / np.sqrt(size) / fits
                 own = query_ids[part, None] == ids
-                # The k-th largest lower bound here, or the k-th best cosine so far, is surely reached.
-                lower = np.where(own, -np.inf, estimate - spread)
-                sure = np.partition(lower, -k, axis=1)[:, -k] if lower.shape[1] >= k else np.full(len(lower), -np.inf)
-                reached = np.maximum(sure, scores[part, -1] - 1e-9)
-                q, v = np.nonzero((estimate + spread >= reached[:, None]) & ~own)
-                exact = _cosines(queries[part][q], values[v])
-                q = np.concatenate([q, np.repeat(np.arange(len(lower)), k)])
+                # The best estimates come first: their exact cosines tell what the others have to reach.
+                estimate[own] = -np.inf
+                tried = min(2 * k, len(ids))
+                likely = np.argpartition(estimate, -tried, axis=1)[:, -tried:]
+                q = np.repeat(np.arange(len(likely)), tried)
+                sure = np.where(np.isinf(np.take_along_axis(estimate, likely, 1)), -np.inf,
+                                _cosines(queries[part], q, values, likely.ravel()).reshape(likely.shape))
+                sure = np.sort(np.concatenate([sure, scores[part]], axis=1), axis=1)
+                reached = sure[:, -k] - 1e-9
+                q, v = np.nonzero(estimate + spread >= reached[:, None])
+                exact = _cosines(queries[part], q, values, v)
+                enough = exact >= reached[q]
+                q, v, exact = q[enough], v[enough], exact[enough]
+                q = np.concatenate([q, np.repeat(np.arange(len(own)), k)])
                 exact = np.concatenate([exact, scores[part].ravel()])
                 near = np.concatenate([ids[v], found[part].ravel()])
                 order = np.lexsort((near, -exact, q))
-                first = np.searchsorted(q[order], np.arange(len(lower)))
+                first = np.searchsorted(q[order], np.arange(len(own)))
                 best = order[first[:, None] + np.arange(k)]
                 scores[part], found[part] = exact[best], near[best]
         q, place = np.nonzero(scores > -np.inf)
