@@ -35,8 +35,13 @@ def rotation(dimension: int, seed: int) -> np.ndarray:
 
 
 def _matrix(column, dimension: int) -> np.ndarray:
-    """Vectors of one length as the rows of a matrix of doubles."""
-    return column.flatten().to_numpy(zero_copy_only=False).astype("float64").reshape(-1, dimension)
+    """Vectors of one length as the rows of a matrix of doubles.
+
+    Each row is divided by a power of two, which is exact and leaves cosines as they are, so that
+    squares stay finite.
+    """
+    values = column.flatten().to_numpy(zero_copy_only=False).astype("float64").reshape(-1, dimension)
+    return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, initial=0))[1][:, None])
 
 
 def build_index(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", seed: int = 0) -> DataFrame:
@@ -59,11 +64,7 @@ def build_index(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "em
             for size in np.unique(lengths):
                 part = batch.filter(pa.array(lengths == size))
                 values = _matrix(part.column("embedding"), size)
-                # Scaled first, so that squares of very large or small components stay finite.
-                largest = np.abs(values).max(axis=1)
-                norms = np.sqrt(((values / largest[:, None]) ** 2).sum(axis=1))
-                turn = turns.setdefault(int(size), rotation(int(size), seed))
-                turned = (values / largest[:, None] / norms[:, None]).astype("float32") @ turn
+                turned = _unit(values) @ turns.setdefault(int(size), rotation(int(size), seed))
                 codes = np.packbits(turned > 0, axis=1)
                 fits = np.abs(turned).sum(axis=1) / np.sqrt(size)
                 yield pa.RecordBatch.from_arrays(
@@ -74,8 +75,7 @@ def build_index(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "em
 
 
 def _unit(values: np.ndarray) -> np.ndarray:
-    values = values / np.abs(values).max(axis=1)[:, None]
-    return values / np.sqrt((values ** 2).sum(axis=1))[:, None]
+    return (values / np.sqrt((values ** 2).sum(axis=1))[:, None]).astype("float32")
 
 
 def _cosines(queries: np.ndarray, q: np.ndarray, vectors: np.ndarray, v: np.ndarray) -> np.ndarray:
@@ -99,7 +99,7 @@ def _searcher(query_ids: np.ndarray, queries: np.ndarray, k: int, seed: int):
     size = queries.shape[1]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turned = _unit(queries).astype("float32") @ rotation(size, seed)
+        turned = _unit(queries) @ rotation(size, seed)
         scores = np.full((len(queries), k), -np.inf)
         found = np.full((len(queries), k), np.iinfo("int64").max)
         for batch in batches:
@@ -124,7 +124,7 @@ def _searcher(query_ids: np.ndarray, queries: np.ndarray, k: int, seed: int):
                                 _cosines(queries[part], q, values, likely.ravel()).reshape(likely.shape))
                 sure = np.sort(np.concatenate([sure, scores[part]], axis=1), axis=1)
                 reached = sure[:, -k] - 1e-9
-                q, v = np.nonzero(estimate + spread >= reached[:, None])
+                q, v = np.nonzero((estimate + spread >= reached[:, None]) & ~own)
                 exact = _cosines(queries[part], q, values, v)
                 enough = exact >= reached[q]
                 q, v, exact = q[enough], v[enough], exact[enough]

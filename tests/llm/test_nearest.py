@@ -46,9 +46,8 @@ def test_odd_vectors_and_a_very_common_one(spark):
            (2050, [float("inf"), 1.0, 1.0]), (None, common)]
     frame = spark.createDataFrame([(*r, "x") for r in rows + bad], "vec_id long, embedding array<double>, code string")
     got = {(r.query_id, r["rank"], r.vec_id) for r in search(spark, frame, 4).collect()}
-    usual = [r for r in rows if r[0] != 1020]
-    asked = [i for i, _ in usual if i % 10 == 0]
-    assert {g for g in got if g[0] != 1020 and g[2] != 1020} >= {t for t in brute_force(usual, asked, 4) if t[0] % 3 and t[0] < 600}
+    asked = [i for i, _ in rows if i % 10 == 0]
+    assert {g for g in got if g[0] % 3 and g[0] < 600} == {t for t in brute_force(rows, asked, 4) if t[0] % 3 and t[0] < 600}
     assert {g for g in got if g[0] >= 1000 and g[0] != 1020} == {(1000, 1, 1010), (1010, 1, 1000)}
     assert not {g[2] for g in got} & {i for i, _ in bad}
 
