@@ -56,7 +56,7 @@ class _Tokens:
         order = np.argsort(share, kind="stable")
         moved = np.empty(len(order), np.int64)
         moved[order] = np.arange(len(order))
-        return found[order], moved[places], np.searchsorted(share[order], np.arange(shares + 1))
+        return found[order], moved[places], share[order]
 
     def trained(self, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Counts of the distinct words and pairs in the documents marked in ``learn``."""
@@ -76,33 +76,48 @@ def _long(data: bytes) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
+def _bounds(shares: np.ndarray, present: np.ndarray) -> zip:
+    """Where each share of ``present`` starts and ends in the sorted ``shares``."""
+    return zip(np.searchsorted(shares, present), np.searchsorted(shares, present, "right"))
+
+
 def _asked(shares: int):
     def run(docs: pa.Table) -> pa.Table:
         tokens = _Tokens(docs["text"], shares)
         words, pairs = (c.astype(np.uint32) for c in tokens.trained(~docs["held_out"].to_numpy()))
-        rows = []
-        for share in range(shares):
-            w, p = (slice(*bounds[share : share + 2]) for bounds in (tokens.word_shares, tokens.pair_shares))
-            rows.append((tokens.words[w].tobytes(), words[w].tobytes(), _short(tokens.pairs[p]), pairs[p].tobytes()))
+        present = np.union1d(tokens.word_shares, tokens.pair_shares)
+        rows = [
+            (tokens.words[w:w_end].tobytes(), words[w:w_end].tobytes(), _short(tokens.pairs[p:p_end]), pairs[p:p_end].tobytes())
+            for (w, w_end), (p, p_end) in zip(_bounds(tokens.word_shares, present), _bounds(tokens.pair_shares, present))
+        ]
         return pa.table({
-            "batch": pa.array([docs["batch"][0].as_py()] * shares, "int64"), "share": pa.array(range(shares), "int64"),
+            "batch": pa.array([docs["batch"][0].as_py()] * len(present), "int64"), "share": pa.array(present, "int64"),
             **{name: pa.array(c, "binary") for name, c in zip(("words", "word_counts", "pairs", "pair_counts"), zip(*rows))},
         })
 
     return run
 
 
-def _totals(keys: list[np.ndarray], counts: list[bytes], kind) -> tuple[list[bytes], np.ndarray]:
-    """For each list of keys the sums of their counts over all lists; and the sum of each distinct key."""
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in the fewest bytes each that hold the largest; the length of the result tells how many."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // n}").astype(float) if n else np.empty(0)
+
+
+def _totals(keys: list[np.ndarray], counts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
+    """For each list of keys the packed sums of their counts over all lists; and the sum of each distinct key."""
     distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = np.bincount(places, np.frombuffer(b"".join(counts), np.uint32), len(distinct))
-    return [part.tobytes() for part in np.split(np.minimum(sums, np.iinfo(kind).max).astype(kind)[places], np.cumsum([len(k) for k in keys])[:-1])], sums
+    sums = np.bincount(places, np.frombuffer(b"".join(counts), np.uint32), len(distinct)).astype(np.uint64)
+    return [_packed(part) for part in np.split(sums[places], np.cumsum([len(k) for k in keys])[:-1])], sums
 
 
 def _answered(asked: pa.Table) -> pa.Table:
     column = {name: asked[name].to_pylist() for name in asked.column_names}
-    words, sums = _totals([np.frombuffer(x, np.uint64) for x in column["words"]], column["word_counts"], np.uint64)
-    pairs, _ = _totals([_long(x) for x in column["pairs"]], column["pair_counts"], np.uint32)
+    words, sums = _totals([np.frombuffer(x, np.uint64) for x in column["words"]], column["word_counts"])
+    pairs, _ = _totals([_long(x) for x in column["pairs"]], column["pair_counts"])
     rest = [0] * (len(words) - 1)
     return pa.table({
         "batch": asked["batch"], "share": asked["share"], "words": pa.array(words, "binary"), "pairs": pa.array(pairs, "binary"),
@@ -129,10 +144,11 @@ def _scored(shares: int, n_tokens: int, n_types: int, strength: float):
         if len(docs) == 0:
             return _result(docs, [[]] * 5)
         tokens = _Tokens(docs["text"], shares)
-        order = np.argsort(answers["share"].to_numpy())
+        answers = answers.sort_by("share")
+        present = answers["share"].to_numpy()
         word_counts, pair_counts = (
-            np.frombuffer(b"".join(answers[c].take(pa.array(order)).to_pylist()), kind).astype(float)
-            for c, kind in (("words", np.uint64), ("pairs", np.uint32))
+            np.concatenate([_unpacked(data, end - start) for data, (start, end) in zip(answers[c].to_pylist(), _bounds(shares_of, present))])
+            for c, shares_of in (("words", tokens.word_shares), ("pairs", tokens.pair_shares))
         )
         share = (word_counts + ADDED) / (n_tokens + ADDED * (n_types + 1))
         unigram = np.log10(share)

@@ -111,12 +111,12 @@ def _rounded(strata: pd.DataFrame) -> pd.DataFrame:
     return strata.assign(extra=extra)[["source", "size", "base_rate", "rate", "extra"]]
 
 
-def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, base_rate: Column | None = None) -> DataFrame:
+def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, base_rate: Column | None = None, row: str = "doc_id") -> DataFrame:
     """Decide how many copies of each document a mix takes.
 
     Takes ``doc_id``, ``text`` and ``source``; other columns are ignored. ``base_rate`` is an optional
     positive expression for the copies of a document that a mix without targets would take (1 by
-    default). Returns one row for each input row: doc_id, source, size (words of the text), source_size,
+    default). ``row`` names a column to return in place of ``doc_id``, for tables in which that repeats. Returns one row for each input row: doc_id, source, size (words of the text), source_size,
     target (its source's), copies (0 to 2) and taken (size times copies). Reruns give the same copies.
 
     Null and empty texts have no words and get no copies. Null is a source of its own, the last one.
@@ -124,7 +124,7 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, base_rat
     """
     staging = Staging(docs.sparkSession)
     rows = staging.write(docs.select(
-        "doc_id", "source", word_count(F.col("text")).alias("size"),
+        F.col(row).alias("doc_id"), "source", word_count(F.col("text")).alias("size"),
         (F.lit(1.0) if base_rate is None else base_rate).cast("double").alias("base_rate"),
     ))
     stratum = ["source", "size", "base_rate"]
@@ -151,5 +151,5 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, base_rat
         ranked(rows, stratum, ["doc_id"]).join(copies, same_stratum, "left")
         .join(sources, F.col("source").eqNullSafe(F.col("_source_of")))
         .withColumn("copies", taken)
-        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+        .select(F.col("doc_id").alias(row), "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
     )

@@ -30,7 +30,7 @@ CAPACITY = 2048
 END = 0
 CACHED_WORDS = 400_000
 
-_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
+_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, narrow boolean, ids binary"
 
 
 def plan_steps(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -121,6 +121,13 @@ class WordEncoder:
         return self.words
 
 
+def _stored(ids: bytes) -> tuple[bool, bytes]:
+    """32-bit ids as they are stored: in 16 bits each when all of them fit."""
+    numbers = np.frombuffer(ids, "<u4")
+    narrow = bool(numbers.max() < 1 << 16)
+    return narrow, numbers.astype("<u2").tobytes() if narrow else ids
+
+
 def _tokenised(tokenizer_path: str, capacity: int, keep_ids: bool):
     """Tasks that turn texts into pieces of at most ``capacity`` ids.
 
@@ -140,8 +147,9 @@ def _tokenised(tokenizer_path: str, capacity: int, keep_ids: bool):
                     ids = b"".join(map(known.__getitem__, found)) + end
                     for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[start : start + 4 * capacity]
-                        rows.append((doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part), part if keep_ids else None))
-                kinds = ("int64", "int32", "int64", "int64", "int64", "binary")
+                        narrow, kept = _stored(part) if keep_ids else (None, None)
+                        rows.append((doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part), narrow, kept))
+                kinds = ("int64", "int32", "int64", "int64", "int64", "bool", "binary")
                 names = [c.split()[0] for c in _PIECES.split(", ")]
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
@@ -162,23 +170,32 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     spark = docs.sparkSession
+    staging = Staging(spark)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    pieces = Staging(spark).write(texts.mapInArrow(_tokenised(path, capacity, keep_ids), _PIECES))
+    pieces = staging.write(texts.mapInArrow(_tokenised(path, capacity, keep_ids), _PIECES).withColumn("row", F.monotonically_increasing_id()))
     counts = {r.length: r.pieces for r in pieces.groupBy("length").agg(F.count("*").alias("pieces")).collect()}
     runs = spark.createDataFrame(
         plan_steps(counts, capacity),
         "length_of long, first_rank long, last_rank long, first_sequence long, pieces_each long, offset_of long",
     )
     after = F.col("rank") - F.col("first_rank")
-    ranks = ranked(pieces if keep_ids else pieces.drop("ids"), ["length"], ["doc_id", "piece", "ids_crc32"])
-    return ranks.join(
+    placed = ranked(pieces.drop("ids", "narrow"), ["length"], ["doc_id", "piece", "ids_crc32"]).join(
         F.broadcast(runs), (F.col("length") == F.col("length_of")) & F.col("rank").between(F.col("first_rank"), F.col("last_rank"))
     ).select(
-        "doc_id", "piece", "start", "length", "ids_crc32",
+        "row", "doc_id", "piece", "start", "length", "ids_crc32",
         (F.col("first_sequence") + F.floor(after / F.col("pieces_each"))).alias("sequence_id"),
         (F.col("offset_of") + after % F.col("pieces_each") * F.col("length")).alias("offset"),
-        *(["ids"] if keep_ids else []),
     )
+    if not keep_ids:
+        return placed.drop("row")
+
+    @F.pandas_udf("binary")
+    def widened(ids, narrow):
+        return ids.where(~narrow, ids.map(lambda x: np.frombuffer(x, "<u2").astype("<u4").tobytes()))
+
+    # The ids take part in this one exchange only.
+    joined = placed.join(pieces.select("row", "narrow", "ids"), "row")
+    return joined.withColumn("ids", widened("ids", "narrow")).drop("row", "narrow")
 
 
 def packed_sequences(pieces: DataFrame) -> DataFrame:

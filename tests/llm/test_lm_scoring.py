@@ -2,6 +2,8 @@ import math
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from lifeboat.llm import lm_scoring
 from lifeboat.llm.lm_scoring import score_texts
@@ -42,6 +44,21 @@ def test_odd_rows(make_docs, monkeypatch):
     check(make_docs([None, "", " \n", "a b A B", "É é É", "a b c " * 3000, "never seen", *["a b"] * 30]))
 
 
+def test_blank_texts_only(make_docs, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "BATCH_BYTES", 1000)
+    check(make_docs([" " * 5000] * 5))
+
+
+def test_exchanged_rows_grow_in_line_with_the_words():
+    docs = lambda i: pa.table({"batch": [i], "text": pa.chunked_array([["a few words"]]), "held_out": [False]})
+    assert all(len(lm_scoring._asked(shares)(docs(0))) <= 4 + 3 for shares in (1, 100, 1_000_000))
+
+
+def test_counts_beyond_32_bits_stay_exact():
+    counts = np.array([0, 1, 2**32 + 5], np.uint64)
+    assert lm_scoring._unpacked(lm_scoring._packed(counts), 3).tolist() == counts.tolist()
+
+
 def test_held_out_texts_gain_from_pairs(documents):
     held = score_texts(documents, fold_of(F.col("doc_id"), 10) == 0).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert held[0] > held[1]

@@ -36,6 +36,22 @@ def test_one_row_of_each_group_of_copies_stays(spark, make_docs):
     assert sorted(map(tuple, kept), key=str) == sorted([(3, text), (None, "alone"), (7, other + " end"), (7, "different words")], key=str)
 
 
+def test_mix_reaches_its_targets_with_repeated_and_missing_ids(spark, make_docs):
+    docs = make_docs([(i % 3 if i % 2 else None, "word " * (1 + i % 7), "en", "abc"[i % 3]) for i in range(900)])
+    words = lambda frame: {r.source: r.n for r in frame.groupBy("source").agg(F.sum(F.size(F.split(F.trim("text"), " "))).alias("n")).collect()}
+    sizes, given = words(docs), words(corpus_pipeline.mix_by_source(spark, docs, ""))
+    total = 1.5 * sum(sizes.values())
+    spare = total - 2 * sizes["a"]  # source a is full; b and c share the rest 2 to 1
+    for source, target in {"a": 2 * sizes["a"], "b": min(2 * sizes["b"], spare * 2 / 3)}.items():
+        assert abs(given[source] - target) <= 7
+
+
+def test_columns_named_like_the_classifiers_stay(spark, sf01, documents):
+    docs = documents.limit(50).withColumn("score", F.lit("mine")).withColumn("predicted", F.lit(-1))
+    kept = corpus_pipeline.keep_good_documents(spark, docs, sf01)
+    assert kept.columns == docs.columns and {tuple(r) for r in kept.select("score", "predicted").collect()} == {("mine", -1)}
+
+
 def test_run_on_odd_rows(spark, odd_dir):
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
 
