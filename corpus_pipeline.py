@@ -23,7 +23,8 @@ from lifeboat.llm.text import word_count
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on all labels, rejects."""
     model = train_quality_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return score_quality(docs, model).where("predicted = 1").select(docs.columns)
+    judged = score_quality(docs.select(F.struct(*docs.columns).alias("document"), "text"), model)
+    return judged.where("predicted = 1").select("document.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,10 +46,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or drop documents so that each source gives its share of words."""
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("_doc_id")).agg(F.max("copies").alias("_copies"))
-    repeated = docs.join(copies.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_doc_id")))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    """Repeat or drop documents so that each source gives its share of words.
+
+    Rows are numbered first, since several can have the same doc_id or none.
+    """
+    rows = Staging(spark).write(docs.withColumn("_row", F.monotonically_increasing_id()))
+    copies = mix_sources(rows, row="_row").where("copies > 0").select("_row", F.col("copies").alias("_copies"))
+    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
