@@ -20,6 +20,10 @@ from lifeboat.llm.text import fingerprint, word_count
 
 MIN_WORDS = 50
 
+# Bits of the bitmap of changed documents (8 MB), and of each of its rows, as Spark builds them.
+BITMAP_BITS = 1 << 26
+BITMAP_PART = 1 << 15
+
 
 def _lines(text):
     return F.split(F.coalesce(text, F.lit("")), "\n")
@@ -133,6 +137,23 @@ def _without(lines, spans):
     return F.flatten(F.transform(kept, lambda x: F.slice(lines, x["begin"] + 1, F.greatest(x["stop"] - x["begin"], F.lit(0)))))
 
 
+def _split_by_marks(rows: DataFrame, keys: list[str], wanted: DataFrame, wanted_keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that may have a partner in ``wanted``, and rows that surely have none.
+
+    A bitmap of ``BITMAP_BITS`` hashed keys tells them apart. Its size is fixed, so all tasks get it; a
+    row that hits it by chance is among the first.
+    """
+    def place(names):
+        bit = F.pmod(F.xxhash64(*names), F.lit(BITMAP_BITS))
+        return F.floor(bit / BITMAP_PART).alias("_part"), (bit % BITMAP_PART).alias("_bit")
+
+    maps = wanted.select(*place(wanted_keys)).groupBy("_part").agg(F.bitmap_construct_agg("_bit").alias("_map"))
+    mapped = rows.select("*", *place(keys)).join(F.broadcast(maps), "_part", "left")
+    byte = F.conv(F.hex(F.substring(F.col("_map"), F.floor(F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    hit = F.coalesce(F.floor(byte / F.pow(F.lit(2), F.col("_bit") % 8)) % 2 == 1, F.lit(False))
+    return tuple(mapped.where(c).drop("_part", "_bit", "_map") for c in (hit, ~hit))
+
+
 def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Delete every later copy of a run of whole lines that has at least ``min_words`` words.
 
@@ -169,9 +190,11 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     staging.drop(lines, table)
     columns = [c for c in docs.columns if c != "removed_lines"]
     marked = docs.select(*columns, _text_mark().alias("_mark"))
+    affected, untouched = _split_by_marks(marked, ["doc_id", "_mark"], removed, ["_doc_id", "_text_mark"])
     same = F.col("_mark").eqNullSafe(F.col("_text_mark")) & F.col("doc_id").eqNullSafe(F.col("_doc_id"))
     rest = F.array_join(_without(_lines(F.col("text")), F.col("removed_lines")), "\n")
     text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(rest)
-    return marked.join(removed, same, "left").select(
+    changed = affected.join(removed, same, "left").select(
         *[text.alias(c) if c == "text" else F.col(c) for c in columns], "removed_lines"
     )
+    return changed.unionByName(untouched.select(*columns, F.lit(None).cast(changed.schema["removed_lines"].dataType).alias("removed_lines")))
