@@ -6,10 +6,11 @@ No link is lost:
 1. Shingles are ordered from rare to frequent, by the number of documents that have them. Two sets
    that are similar enough share one of their first few shingles (prefix filter). A set whose first
    ones occur in no other document has no partner; the shared ones tie the rest into blocks.
-2. A block is cut into tiles of bounded size, and every pair of tiles is compared in a task of its
-   own. Documents in a tile are sorted by set size, and only sizes within the threshold meet.
-3. The overlap of each pair is counted exactly: shingles that many sets of the tile have are bits,
-   compared 64 at a time, and each of the others lists the sets that have it.
+2. A block is cut into tiles of bounded size: bands of set sizes. Only tiles whose sizes can reach
+   the threshold meet, each pair of tiles in a task of its own.
+3. Every set has a bitmap signature, one hashed bit for each shingle. Counting the bits that two
+   signatures share bounds the overlap from above; where the bound is high enough, the sorted sets
+   are intersected exactly.
 
 Each pair of sets meets in exactly one task, which counts the links of every set. Only links that
 connect sets not yet connected are returned themselves, so a group of near copies returns fewer links
@@ -18,9 +19,11 @@ than documents.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifeboat.llm.components import connected_components
@@ -31,8 +34,8 @@ BATCH_BYTES = 4 << 20
 SALTS = 64
 TILE_SHINGLES = 1 << 21
 TILE_SETS = 1 << 12
-#: Shingles that more than one in so many sets of a tile have are compared as bits.
-FREQUENT = 32
+#: Signature bits for each shingle of a tile's largest set.
+SIGNATURE = 4
 _NAMED = {"doc_id": "int64", "n_shingles": "int64", "node": "int64", "shingles": "binary", "rare": "binary"}
 
 
@@ -127,18 +130,45 @@ def _ties(pairs: DataFrame) -> DataFrame:
     return near.select(F.col("hub").alias("a"), F.col("node").alias("b")).union(hubs).where("a <> b").distinct()
 
 
+def _banded(sizes: DataFrame, percent: int) -> DataFrame:
+    """For each set size of a block: the tiles that its sets fill, and the tiles that they have to meet.
+
+    Tiles follow each other by set size. A size with many sets fills several tiles (``first`` to
+    ``last``); ``low`` to ``high`` are the tiles of all sizes within the threshold.
+    """
+    share = F.col("count") * F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_SETS))
+    smaller = Window.partitionBy("block").orderBy("n_shingles").rowsBetween(Window.unboundedPreceding, -1)
+    placed = (
+        sizes.groupBy("block", "n_shingles").count().withColumn("share", share)
+        .withColumn("before", F.coalesce(F.sum("share").over(smaller), F.lit(0.0)))
+        .withColumn("first", F.floor("before"))
+        .withColumn("last", F.greatest("first", F.ceil(F.col("before") + F.col("share")) - 1))
+    )
+    reach = math.log(100 / percent) + 1e-9
+    near = f"OVER (PARTITION BY block ORDER BY ln(n_shingles) RANGE BETWEEN {reach}D PRECEDING AND {reach}D FOLLOWING)"
+    return placed.select("block", "n_shingles", "first", "last", F.expr(f"min(first) {near}").alias("low"), F.expr(f"max(last) {near}").alias("high"))
+
+
 def _tiled(batches):
-    """Sends each set to every pair of tiles that its own tile is in."""
+    """Sends each set to every pair of tiles that it has to meet in."""
     for batch in batches:
         rows = {"block": [], "first": [], "second": [], "own": [], "node": [], "shingles": []}
-        for node, block, tiles, found in zip(*[batch[c].to_pylist() for c in ("node", "block", "tiles", "shingles")]):
-            own = node % tiles
-            for other in range(tiles):
+        for node, block, own, low, high, found in zip(*[batch[c].to_pylist() for c in ("node", "block", "tile", "low", "high", "shingles")]):
+            for other in range(low, high + 1):
                 for name, value in zip(rows, (block, min(own, other), max(own, other), own, node, found)):
                     rows[name].append(value)
         yield pa.record_batch([pa.array(v, "binary" if k == "shingles" else "int64") for k, v in rows.items()], list(rows))
 
 
+def _signatures(shingle: np.ndarray, owner: np.ndarray, n: int, largest: int) -> np.ndarray:
+    """A bitmap for each set, as a column of 64-bit words."""
+    words = max(1, SIGNATURE * largest + 63 >> 6)
+    bit = mix(shingle) % np.uint64(64 * words)
+    bits = np.zeros((words, n), np.uint64)
+    np.bitwise_or.at(bits, ((bit >> np.uint64(6)).astype(np.int64), owner), np.uint64(1) << (bit & np.uint64(63)))
+    return bits
+
+
 def linked(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None, counts: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect the same sets as all pairs of at least ``percent`` similarity do.
 
@@ -147,29 +177,34 @@ def linked(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None,
     """
     n, sizes = len(sets), np.array([len(s) for s in sets], np.int64)
     counts = np.zeros(n, np.int64) if counts is None else counts
-    _, shingle = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_inverse=True)
-    owner, having = np.repeat(np.arange(n), sizes), np.bincount(shingle)
-    frequent = (having > 1) & (having * FREQUENT > n)
-    bit, often = np.cumsum(frequent) - 1, frequent[shingle]
-    bits = np.zeros((int(frequent.sum()) + 63 >> 6, n), np.uint64)
-    np.bitwise_or.at(bits, (bit[shingle[often]] >> 6, owner[often]), np.uint64(1) << (bit[shingle[often]] & 63).astype(np.uint64))
-    # Sets that have each of the other shingles, one shingle after the other.
-    listed = np.flatnonzero(~often & (having[shingle] > 1))
-    having_it = owner[listed[np.argsort(shingle[listed], kind="stable")]]
-    ends = np.cumsum(np.where(frequent | (having == 1), 0, having))
-    bounds, group, links = np.searchsorted(listed, np.cumsum(sizes)), np.arange(n), []
+    together, ends = np.concatenate([np.empty(0, np.uint64), *sets]), np.cumsum(sizes)
+    bits = _signatures(together, np.repeat(np.arange(n), sizes), n, int(sizes.max(initial=0)))
+    filled = np.bitwise_count(bits).sum(axis=0, dtype=np.int64)
+    distinct, shingle = np.unique(together, return_inverse=True)
+    here, group, links = np.zeros(len(distinct), np.int32), np.arange(n), []
     for i in range(1, n):
         start = np.searchsorted(sizes[:i], -(-percent * sizes[i] // 100))
-        if start == i:
-            continue
-        both = np.bitwise_count(bits[:, start:i] & bits[:, i, None]).sum(axis=0, dtype=np.int64)
-        rare = shingle[listed[bounds[i - 1] : bounds[i]]]
-        if len(rare):
-            both += np.bincount(np.concatenate([having_it[ends[r] - having[r] : ends[r]] for r in rare]), minlength=n)[start:i]
-        similar = 100 * both >= percent * (sizes[start:i] + sizes[i] - both)
+        others = np.arange(start, i)
         if side is not None:
-            similar &= side[start:i] != side[i]
-        alike = start + np.flatnonzero(similar)
+            others = others[side[start:i] != side[i]]
+        if len(others) == 0:
+            continue
+        # A set's shingles whose bits the other lacks are not shared.
+        both = np.bitwise_count(bits[:, others] & bits[:, i, None]).sum(axis=0, dtype=np.int64)
+        bound = np.minimum(sizes[others] - filled[others], sizes[i] - filled[i]) + both
+        needed = -(-percent * (sizes[others] + sizes[i]) // (100 + percent))
+        others, needed = others[bound >= needed], needed[bound >= needed]
+        if len(others) == 0:
+            continue
+        own = shingle[ends[i] - sizes[i] : ends[i]]
+        here[own] = 1
+        if others[-1] - others[0] + 1 == len(others):
+            met = here[shingle[ends[others[0]] - sizes[others[0]] : ends[others[-1]]]]
+        else:
+            met = here[np.concatenate([shingle[ends[j] - sizes[j] : ends[j]] for j in others])]
+        here[own] = 0
+        overlap = np.add.reduceat(met, np.cumsum(sizes[others]) - sizes[others])
+        alike = others[overlap >= needed]
         counts[i] += len(alike)
         counts[alike] += 1
         while len(alike := alike[group[alike] != group[i]]):
@@ -227,10 +262,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     pairs = candidates.select("node", "rare").mapInArrow(_listed, "shingle long, node long").distinct()
     blocks = connected_components(staging, _ties(pairs)).withColumnRenamed("component", "block")
     sizes = candidates.select("node", "n_shingles").distinct().join(blocks, "node")
-    tiles = sizes.groupBy("block").agg(F.ceil(F.greatest(F.sum("n_shingles") / TILE_SHINGLES, F.count("*") / TILE_SETS)).alias("tiles"))
-    members = candidates.groupBy("node").agg(F.first("shingles").alias("shingles")).join(blocks, "node").join(tiles, "block")
+    sets = candidates.groupBy("node").agg(F.first("shingles").alias("shingles"), F.first("n_shingles").alias("n_shingles"))
+    members = sets.join(blocks, "node").join(_banded(sizes, percent), ["block", "n_shingles"])
+    tile = F.col("first") + F.pmod("node", F.col("last") - F.col("first") + 1)
     compared = staging.write(
-        members.select("node", "block", "tiles", "shingles")
+        members.select("node", "block", tile.alias("tile"), "low", "high", "shingles")
         .mapInArrow(_tiled, "block long, first long, second long, own long, node long, shingles binary")
         .groupBy("block", "first", "second").applyInArrow(_compared(percent), "a long, b long, n_links long")
     )
