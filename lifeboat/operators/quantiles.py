@@ -4,26 +4,25 @@ Exact quantiles use the interpolated definition: with the ``n`` non-null values
 sorted, the ``p`` quantile is the value at position ``1 + p (n - 1)``, linear
 between the two neighbours when the position is fractional.
 
-They are computed from a value-frequency table (one row per group and distinct
-value, built with a partial aggregation), never from the raw rows: a running
-count over that table locates the two neighbours of every position. A task
-therefore holds the distinct values of one group, not its rows, and repeated
-values cost nothing. The distinct values of each group are further cut into
-value ranges ranked in parallel (see ``_running_counts``).
+The neighbours are found with histograms that get finer where they need to. The
+first one counts the values of every group in coarse ranges and shows which
+range holds each wanted position. Only these ranges are counted again, in finer
+ranges, until a range is a single value. No task ever sorts the values, so a
+column whose values crowd together, such as timestamps of one month, costs no
+more than one whose values are spread out. Repeated values are counted once, in
+a table of distinct values that all histograms share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Value ranges of the special values in the global ranking (finite values use
-# ranges within +/- 1024 * segments).
-INF_RANGE = 10_000_000
-NAN_RANGE = 10_000_001
-NULL_RANGE = 10_000_002
+# Bits of a value's 64-bit place that each histogram leaves out. A range of one
+# histogram has at most 2^22 ranges in the next.
+RANGE_BITS = (44, 22, 0)
 
 
 def exact_quantiles(
@@ -33,83 +32,81 @@ def exact_quantiles(
     keys: Sequence[str] = (),
     names: Sequence[str] | None = None,
     count_name: str = "n",
-    segments: int = 32,
 ) -> DataFrame:
     """One row per group of ``keys`` (every group present in ``df``, null keys included)
     with ``count_name`` = number of non-null values and one double column per
     probability (``names``, default ``q0, q1, ...``); null when the group has no values.
+
+    Values are ordered as Spark orders them: NaN comes after infinity.
     """
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
-    keys = list(keys)
-    freq = df.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_c"))
-    present = F.col(col).isNotNull()
-    weight = F.when(present, F.col("_c")).otherwise(F.lit(0))
-    ranked = _running_counts(freq.withColumn("_w", weight), col, keys, segments)
-    aggs = [F.max("_n").alias(count_name)]
-    for i, p in enumerate(probs):
-        pos = F.lit(1.0) + F.lit(float(p)) * (F.col("_n") - 1)
-        lo_rank = F.floor(pos)
-        hi_rank = F.ceil(pos)
-        hit_lo = present & (F.col("_prev") < lo_rank) & (lo_rank <= F.col("_cum"))
-        hit_hi = present & (F.col("_prev") < hi_rank) & (hi_rank <= F.col("_cum"))
-        aggs.append(F.max(F.when(hit_lo, F.col(col).cast("double"))).alias(f"_lo{i}"))
-        aggs.append(F.max(F.when(hit_hi, F.col(col).cast("double"))).alias(f"_hi{i}"))
-        aggs.append(F.max(pos - lo_rank).alias(f"_f{i}"))
-    grouped = ranked.groupBy(*keys).agg(*aggs) if keys else ranked.agg(*aggs)
-    outs = [F.col(k) for k in keys] + [F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name)]
-    for i, name in enumerate(names):
-        lo, hi, frac = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_f{i}")
-        value = F.when(frac == 0, lo).otherwise(lo + frac * (hi - lo))
-        outs.append(F.when(F.col(count_name) > 0, value).alias(name))
+    group = [f"_k{i}" for i in range(len(keys))]
+    counted = df.groupBy(*[F.col(k).alias(g) for k, g in zip(keys, group)], F.col(col).cast("double").alias("_value")).agg(
+        F.count(col).alias("_c")
+    )
+    values = counted.withColumn("_place", _place(F.col("_value")))
+    positions = [F.lit(1.0) + F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
+
+    found = _histogram(values, group, RANGE_BITS[0])
+    found = found.withColumn("_n", F.sum("_c").over(Window.partitionBy(*group)))
+    ranks = [F.struct(F.lit(i).alias("id"), rank.cast("long").alias("rank"))
+             for i, rank in enumerate(r for p in positions for r in (F.floor(p), F.ceil(p)))]
+    found = _holding(found.withColumn("_wanted", F.array(*ranks)), group)
+    for coarse, fine in zip(RANGE_BITS, RANGE_BITS[1:]):
+        same = F.shiftright("_place", coarse).eqNullSafe(F.col("_range"))
+        for g in group:
+            same = same & F.col(g).eqNullSafe(F.col(f"{g}_of_range"))
+        ranges = found.select(*[F.col(g).alias(f"{g}_of_range") for g in group], "_range", "_n", "_wanted")
+        # Without keys there are at most two ranges for each probability, and one for nulls.
+        inside = values.join(ranges if group else F.broadcast(ranges), same).drop("_range")
+        within = [*group, "_n", "_wanted"]
+        found = _holding(_histogram(inside, within, fine), within)
+
+    at = lambda i: F.max(F.when(F.exists("_wanted", lambda w: w["id"] == i), F.col("_value")))
+    ends = [at(i).alias(f"_at{i}") for i in range(2 * len(names))]
+    grouped = found.groupBy(*group).agg(F.coalesce(F.max("_n"), F.lit(0)).cast("long").alias("_n"), *ends)
+    outs = [F.col(g).alias(k) for k, g in zip(keys, group)] + [F.col("_n").alias(count_name)]
+    for i, (name, position) in enumerate(zip(names, positions)):
+        low, high, part = F.col(f"_at{2 * i}"), F.col(f"_at{2 * i + 1}"), position - F.floor(position)
+        outs.append(F.when(part == 0, low).otherwise(low + part * (high - low)).alias(name))
     return grouped.select(*outs)
 
 
-def _running_counts(freq: DataFrame, col: str, keys: list, segments: int) -> DataFrame:
-    """Add ``_cum`` (weights of values up to this one), ``_prev`` (strictly before) and ``_n``
-    (group total) to a frequency table with weights ``_w``, in ``col`` order per group.
+def _place(value: Column) -> Column:
+    """A long that orders doubles as their values do and differs for different values.
 
-    A group's distinct values are cut into contiguous value ranges by a fixed
-    monotone map, ``sign(x) * floor(segments * log2(1 + |x|))`` (NaN,
-    infinities and nulls in ranges of their own), so no sampling pass is
-    needed and a group has at most about ``2 * 1024 * segments`` ranges. Each
-    (group, range) is ranked in its own window partition and shifted by the
-    total of the group's earlier ranges, so no single task ranks all the
-    distinct values of a group. Without keys the per-range totals form a
-    table of bounded size and are broadcast; with keys they are joined
-    (null-safe, since a null key is a group of its own).
+    It is the number of doubles between zero and the value, from its exponent and fraction.
     """
-    value = F.col(col).cast("double")
-    magnitude = F.floor(F.log2(F.abs(value) + 1) * F.lit(float(segments)))
-    seg = (
-        F.when(value.isNull(), F.lit(NULL_RANGE))
-        .when(F.isnan(value), F.lit(NAN_RANGE))
-        .when(value == float("inf"), F.lit(INF_RANGE))
-        .when(value == float("-inf"), F.lit(-INF_RANGE))
-        .when(value >= 0, magnitude)
-        .otherwise(-magnitude)
+    size = F.when(F.isnan(value) | (F.abs(value) == float("inf")), 0.0).otherwise(F.abs(value))
+    power = lambda e: F.pow(F.lit(2.0), e)
+    # A logarithm can be off by one close to powers of two.
+    guess = F.coalesce(F.floor(F.log2(size)), F.lit(-1022))
+    exponent = guess + F.when(size < power(guess), -1).when(size >= power(guess + 1), 1).otherwise(0)
+    exponent = F.greatest(exponent, F.lit(-1022))
+    one = F.lit(2**52)
+    finite = (exponent + 1022) * one + (size / power(exponent) * one).cast("long")
+    distance = F.when(F.isnan(value), 2047 * 2**52 + 1).when(F.abs(value) == float("inf"), 2047 * 2**52).otherwise(finite)
+    return F.when(value < 0, -distance).when(value.isNotNull(), distance)
+
+
+def _histogram(values: DataFrame, within: list[str], bits: int) -> DataFrame:
+    """Number of values in each range of 2^``bits`` places; nulls have a range of their own."""
+    return values.groupBy(*within, F.shiftright("_place", bits).alias("_range")).agg(
+        F.sum("_c").alias("_c"), F.max("_value").alias("_value")
     )
-    staged = freq.withColumn("_seg", seg.cast("int"))
-    part = [*keys, "_seg"]
-    local = Window.partitionBy(*part).orderBy(F.col(col).asc_nulls_last()).rowsBetween(
+
+
+def _holding(ranges: DataFrame, within: list[str]) -> DataFrame:
+    """The ranges that hold wanted ranks, which then count from the range's start, and those of nulls."""
+    upto = Window.partitionBy(*within).orderBy(F.col("_range").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    totals = staged.groupBy(*part).agg(F.sum("_w").alias("_t"))
-    group = Window.partitionBy(*keys)
-    offsets = totals.select(
-        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-        F.col("_seg").alias("_oseg"),
-        F.coalesce(F.sum("_t").over(group.orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.sum("_t").over(group).alias("_n"),
-    )
-    cond = F.col("_seg") == F.col("_oseg")
-    for i, k in enumerate(keys):
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_k{i}"))
-    ranked = staged.withColumn("_local", F.sum("_w").over(local))
-    joined = ranked.join(offsets if keys else F.broadcast(offsets), cond)
+    before = F.col("_upto") - F.col("_c")
+    here = F.filter("_wanted", lambda w: (w["rank"] > before) & (w["rank"] <= F.col("_upto")))
+    moved = F.transform(here, lambda w: F.struct(w["id"].alias("id"), (w["rank"] - before).alias("rank")))
     return (
-        joined.drop("_oseg", *[f"_k{i}" for i in range(len(keys))])
-        .withColumn("_cum", F.col("_off") + F.col("_local"))
-        .withColumn("_prev", F.col("_cum") - F.col("_w"))
+        ranges.withColumn("_upto", F.sum("_c").over(upto)).withColumn("_wanted", moved)
+        .where((F.size("_wanted") > 0) | F.col("_range").isNull())
     )
 
 

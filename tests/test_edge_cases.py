@@ -158,7 +158,7 @@ def test_global_quantiles_match_interpolation(spark, values):
     import numpy as np
 
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    row = exact_quantiles(df, "x", [0.25, 0.5, 0.9], names=["a", "b", "c"], segments=4).collect()[0]
+    row = exact_quantiles(df, "x", [0.25, 0.5, 0.9], names=["a", "b", "c"]).collect()[0]
     present = [v for v in values if v is not None]
     assert row.n == len(present)
     if not present:
@@ -183,7 +183,7 @@ def test_grouped_quantiles_match_interpolation(spark, rows):
     import numpy as np
 
     df = spark.createDataFrame(rows, "g int, x double")
-    got = {r.g: r for r in exact_quantiles(df, "x", [0.5, 0.75], keys=["g"], names=["a", "b"], segments=4).collect()}
+    got = {r.g: r for r in exact_quantiles(df, "x", [0.5, 0.75], keys=["g"], names=["a", "b"]).collect()}
     assert set(got) == {g for g, _ in rows}
     for g in got:
         present = [x for k, x in rows if k == g and x is not None]
@@ -193,3 +193,38 @@ def test_grouped_quantiles_match_interpolation(spark, rows):
             assert [got[g].a, got[g].b] == pytest.approx(list(expected))
         else:
             assert got[g].a is None and got[g].b is None
+
+
+def test_quantiles_of_crowded_and_extreme_values(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(0)
+    # Made-up: neighbouring doubles, microseconds of one minute with an outlier, powers of two and the smallest doubles.
+    near = [1.0]
+    for _ in range(200):
+        near.append(float(np.nextafter(near[-1], 2)))
+    columns = {
+        "near": near,
+        "times": [*(1.7e15 + rng.integers(0, 60_000_000, 500)).tolist(), 1.0],
+        "powers": [s * 2.0**e * f for e in range(-1022, 1023, 31) for f in (1.0, 1 - 2**-53, 1 + 2**-52) for s in (1, -1)],
+        "tiny": [k * 5e-324 for k in range(-20, 40)],
+    }
+    df = spark.createDataFrame([(g, float(v)) for g, vs in columns.items() for v in vs], "g string, x double")
+    probs = [0.0, 0.1, 0.37, 0.5, 0.99, 1.0]
+    rows = {r.g: r for r in exact_quantiles(df, "x", probs, keys=["g"]).collect()}
+    for g, values in columns.items():
+        ordered, n = sorted(values), len(values)
+        for i, p in enumerate(probs):
+            at = p * (n - 1)
+            low, high = ordered[math.floor(at)], ordered[math.ceil(at)]
+            assert low <= rows[g][f"q{i}"] <= high
+            if low != high:
+                assert rows[g][f"q{i}"] == pytest.approx(low + (at - math.floor(at)) * (high - low), rel=1e-12, abs=1e-323)
+
+
+def test_no_range_of_a_crowded_column_is_large(spark):
+    from lifeboat.operators.quantiles import RANGE_BITS, _place
+
+    # Made-up: 100,000 different microseconds of one hour.
+    times = spark.range(100_000).select((F.lit(1.7e15) + F.col("id") * 36_000).alias("x"), _place(F.lit(1.7e15) + F.col("id") * 36_000).alias("p"))
+    assert times.groupBy(F.shiftright("p", RANGE_BITS[1])).count().agg(F.max("count")).first()[0] < 100
