@@ -70,10 +70,14 @@ def features(words: list[bytes]) -> np.ndarray:
     return np.concatenate([*columns, hashed(12, whole)[:, None]], axis=1).astype(np.int32)
 
 
-def forward_backward(emission: np.ndarray, lengths: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(
+    emission: np.ndarray, lengths: np.ndarray, transition: np.ndarray, before: np.ndarray | None = None, after: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Language probabilities of every word, and the expected number of each transition.
 
-    ``emission`` is (sequences, words, languages) in log space, longest sequences first.
+    ``emission`` is (sequences, words, languages) in log space, longest sequences first. For stretches
+    of longer texts, ``before`` and ``after`` weigh the languages of the first and last word by what
+    the rest of the text says.
     """
     n, steps, k = emission.shape
     weight = np.exp(emission - emission.max(axis=2, keepdims=True))
@@ -81,6 +85,10 @@ def forward_backward(emission: np.ndarray, lengths: np.ndarray, transition: np.n
     active = [int(np.searchsorted(-lengths, -t, side="left")) for t in range(steps)]
     forward, backward = np.zeros_like(weight), np.ones_like(weight)
     pairs = np.zeros((k, k))
+    if before is not None:
+        weight[:, 0] *= before
+    if after is not None:
+        backward[np.arange(n), lengths - 1] = after
     for t in range(steps):
         m = active[t]
         now = weight[:m, t] if t == 0 else (forward[:m, t - 1] @ step) * weight[:m, t]
@@ -96,6 +104,38 @@ def forward_backward(emission: np.ndarray, lengths: np.ndarray, transition: np.n
     return both / np.maximum(both.sum(axis=2, keepdims=True), 1e-300), pairs
 
 
+def _carried(emission: np.ndarray, starts: np.ndarray, sizes: np.ndarray, opens: np.ndarray, transition: np.ndarray):
+    """What the rest of its text says about the first and the last word of each stretch.
+
+    ``opens`` marks the first stretch of every text. Each stretch becomes one matrix, which takes the
+    languages' weights from its first word to its last; all matrices grow side by side, a word a step.
+    Passing weights along a text then takes one product a stretch, in both directions.
+    """
+    k = len(transition)
+    step = np.exp(transition - transition.max())
+    before, after = np.ones((len(starts), k)), np.ones((len(starts), k))
+    part_of_more = np.flatnonzero(~opens | ~np.append(opens[1:], True))
+    across = {}
+    for first in range(0, len(part_of_more), 256):
+        chosen = part_of_more[first : first + 256]
+        chosen = chosen[np.argsort(-sizes[chosen], kind="stable")]
+        weigh = lambda rows, t: np.exp(emission[starts[rows] + t] - emission[starts[rows] + t].max(axis=1, keepdims=True))
+        passed = np.eye(k) * weigh(chosen, 0)[:, None, :]
+        for t in range(1, int(sizes[chosen[0]])):
+            m = int(np.searchsorted(-sizes[chosen], -t, side="left"))
+            now = (passed[:m] @ step) * weigh(chosen[:m], t)[:, None, :]
+            passed[:m] = now / now.max(axis=(1, 2), keepdims=True)
+        across.update(zip(chosen.tolist(), passed))
+    scaled = lambda x: x / x.max()
+    for i in part_of_more:
+        if not opens[i]:
+            before[i] = scaled(before[i - 1] @ across[i - 1] @ step)
+    for i in part_of_more[::-1]:
+        if not opens[i]:
+            after[i - 1] = scaled(step @ (across[i] @ after[i]))
+    return before, after
+
+
 @dataclass
 class LanguageField:
     """Learned languages, feature weights (bins, languages) and transition weights."""
@@ -110,20 +150,23 @@ class LanguageField:
     def word_languages(self, emission: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Probabilities of the words of several texts in a row, (words, languages).
 
-        Texts are read in stretches of STRETCH_WORDS words, which bounds the steps of one pass.
+        Texts are read in stretches of STRETCH_WORDS words, which bounds the steps of one pass. The
+        result is that of reading each text in one go.
         """
+        emission = emission.astype(np.float64)
         ends = np.cumsum(lengths)
         starts = np.concatenate([np.arange(e - n, e, STRETCH_WORDS) for e, n in zip(ends, lengths)])
         sizes = np.minimum(np.repeat(ends, -(-lengths // STRETCH_WORDS)) - starts, STRETCH_WORDS)
+        before, after = _carried(emission, starts, sizes, np.isin(starts, ends - lengths), self.transition)
         order = np.argsort(-sizes, kind="stable")
-        starts, sizes = starts[order], sizes[order]
+        starts, sizes, before, after = starts[order], sizes[order], before[order], after[order]
         out = np.empty_like(emission)
         # Stretches of similar length go together, so little is filled up.
         for first in range(0, len(sizes), 256):
             s, n = starts[first : first + 256], sizes[first : first + 256]
             inside = np.arange(n[0]) < n[:, None]
             places = np.where(inside, s[:, None] + np.arange(n[0]), 0)
-            found, _ = forward_backward(emission[places], n, self.transition)
+            found, _ = forward_backward(emission[places], n, self.transition, before[first : first + 256], after[first : first + 256])
             out[places[inside]] = found[inside]
         return out
 
@@ -187,15 +230,19 @@ def _middles(batches):
 
 
 def train_language_field(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageField:
-    """Fit on at most ``per_language`` texts of each non-null ``lang``, chosen by a hash of the text.
+    """Fit on at most ``per_language`` different texts of each non-null ``lang``, chosen by a hash of the text.
 
+    Only hashes are ranked; the chosen texts are read afterwards, spread over all tasks.
     Of a long text, SAMPLE_WORDS words from the middle are enough to learn from.
     """
-    chosen = Window.partitionBy("lang").orderBy("mark")
+    marked = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("mark"))
+    lowest = Window.partitionBy("lang").orderBy("mark")
+    chosen = marked.select("lang", "mark").distinct().withColumn("rank", F.row_number().over(lowest)).where(F.col("rank") <= per_language)
+    # At most ``per_language`` pairs of language and hash for each language.
+    wanted = marked.join(F.broadcast(chosen.drop("rank")), ["lang", "mark"])
     rows = (
-        docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("mark"))
-        .withColumn("rank", F.row_number().over(chosen)).where(F.col("rank") <= per_language)
-        .select("lang", "mark", "text").mapInArrow(_middles, "lang string, mark long, words binary").collect()
+        wanted.groupBy("lang", "mark").agg(F.min("text").alias("text"))
+        .mapInArrow(_middles, "lang string, mark long, words binary").collect()
     )
     languages = sorted({r.lang for r in rows})
     texts = [(bytes(r.words).split(), languages.index(r.lang)) for r in sorted(rows, key=lambda r: (r.mark, r.lang))]

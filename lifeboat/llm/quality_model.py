@@ -11,6 +11,7 @@ The model is fitted on a bounded sample of labelled texts and applied to all tex
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
 from operator import eq
 
@@ -29,15 +30,31 @@ PASSES = 12
 PART_BYTES = 1 << 20
 #: Shares of repeated pairs; the highest bins mark the ones that a text reaches.
 PAIR_SHARES = (0.02, 0.05, 0.1, 0.2, 0.4, 0.6, 0.8)
+_SPACE = re.compile(rb"\s")
+
+
+def _word_pairs(data: bytes) -> tuple[int, int]:
+    """Number of pairs of neighbouring words, and of those that are the same word twice.
+
+    Long texts are split part by part, between words; the last word of a part also opens the next.
+    """
+    pairs = doubled = start = 0
+    words: list[bytes] = []
+    while start < len(data):
+        space = _SPACE.search(data, start + PART_BYTES)
+        end = space.start() if space else len(data)
+        words = words[-1:] + data[start:end].split()
+        pairs += max(len(words) - 1, 0)
+        doubled += sum(map(eq, words, words[1:]))
+        start = end
+    return pairs, doubled
 
 
 def indicators(text: str | None, seen: np.ndarray) -> np.ndarray:
     """Sorted bins of what the whole text contains. ``seen`` is an all-false work array."""
-    data, pairs, doubled = (text or "").encode(), 0, 0
+    data = (text or "").encode()
+    pairs, doubled = _word_pairs(data)
     for start in range(0, len(data), PART_BYTES):
-        words = data[start : start + PART_BYTES].split()
-        pairs += max(len(words) - 1, 0)
-        doubled += sum(map(eq, words, words[1:]))
         part = np.frombuffer(data[start : start + PART_BYTES + max(RUNS) - 1], np.uint8).astype(np.uint32)
         for run in RUNS:
             if len(part) >= run:

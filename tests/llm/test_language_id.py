@@ -46,6 +46,16 @@ def test_long_texts_and_long_words(monkeypatch):
     emission, lengths = field.emissions([b"w%d" % i for i in range(3000)]), np.array([0, 1, 2499, 0, 500])
     out = field.word_languages(emission, lengths)
     assert np.allclose(out.sum(axis=1), 1)
+    for size in (1, 7, 499, 5000):
+        monkeypatch.setattr(language_id, "STRETCH_WORDS", size)
+        assert np.allclose(out, field.word_languages(emission, lengths))
+
+
+def test_sample_holds_different_texts_of_each_language(make_docs, monkeypatch):
+    monkeypatch.setattr(language_id, "fit_field", lambda texts, languages: (texts, languages))
+    docs = make_docs([(i, f"text number {i % 8}", "en" if i % 2 else "fr", None) for i in range(400)] + [(None, None, "de", None), (1, "x", None, None)])
+    texts, languages = train_language_field(docs, per_language=3)
+    assert languages == ["en", "fr"] and len(texts) == 6 and len({b" ".join(words) for words, _ in texts}) == 6
 
 
 def test_text_without_spaces_counts_in_full(make_docs):

@@ -20,10 +20,13 @@ def test_held_out_accuracy(spark, documents, sf01):
 
 def test_indicators_cover_whole_texts(monkeypatch):
     seen = np.zeros(quality_model.BINS, bool)
-    text = " ".join(f"é{i}x" for i in range(90))
+    text = " ".join(f"é{i // 2}x" for i in range(90)) + "   " + "long" * 20 + "\n" + "long" * 20
     whole = indicators(text, seen)
-    monkeypatch.setattr(quality_model, "PART_BYTES", 12)
-    assert np.array_equal(whole, indicators(text, seen)) and not seen.any()
+    assert quality_model._word_pairs(text.encode()) == (91, 46)
+    for size in (1, 5, 12, 100):
+        monkeypatch.setattr(quality_model, "PART_BYTES", size)
+        assert quality_model._word_pairs(text.encode()) == (91, 46)
+        assert np.array_equal(whole, indicators(text, seen)) and not seen.any()
     assert len(indicators(None, seen)) == len(indicators("a", seen)) == 0
 
 
