@@ -3,10 +3,29 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lifeboat.workspace import ensure_checkpoint_dir
+from lifeboat.workspace import delete_files, ensure_checkpoint_dir
+
+#: Folders of the innermost open :func:`working_space`, or None outside all of them.
+_folders: ContextVar[list[str] | None] = ContextVar("staging_folders", default=None)
+
+
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[None]:
+    """Delete all tables staged inside the block when it ends; nothing may read them afterwards."""
+    folders: list[str] = []
+    token = _folders.set(folders)
+    try:
+        yield
+    finally:
+        _folders.reset(token)
+        for folder in folders:
+            delete_files(spark, folder)
 
 
 class Staging:
@@ -21,6 +40,9 @@ class Staging:
         self.root = f"{ensure_checkpoint_dir(spark).rstrip('/')}/staging-{uuid.uuid4().hex}"
         self._paths: dict[int, str] = {}
         self._tables: list[DataFrame] = []
+        opened = _folders.get()
+        if opened is not None:
+            opened.append(self.root)
 
     def write(self, df: DataFrame) -> DataFrame:
         """Write ``df`` and return a read of what was written."""
@@ -33,10 +55,7 @@ class Staging:
 
     def drop(self, *tables: DataFrame) -> None:
         """Delete tables that this object wrote."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         for table in tables:
             path = self._paths.pop(id(table), None)
             if path:
-                target = jvm.org.apache.hadoop.fs.Path(path)
-                target.getFileSystem(conf).delete(target, True)
+                delete_files(self.spark, path)

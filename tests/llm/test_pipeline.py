@@ -1,5 +1,8 @@
+import os
+
 import corpus_pipeline
 from lifeboat.llm.packing import packed_sequences
+from lifeboat.workspace import ensure_checkpoint_dir
 from pyspark.sql import functions as F
 
 
@@ -52,8 +55,13 @@ def test_columns_named_like_the_classifiers_stay(spark, sf01, documents):
     assert kept.columns == docs.columns and {tuple(r) for r in kept.select("score", "predicted").collect()} == {("mine", -1)}
 
 
-def test_run_on_odd_rows(spark, odd_dir):
-    assert corpus_pipeline.run(spark, odd_dir).count() > 0
+def test_run_on_odd_rows_leaves_only_its_result(spark, odd_dir):
+    folder = ensure_checkpoint_dir(spark).removeprefix("file:")
+    tables = lambda: {top for top, _, files in os.walk(folder) if any(f.endswith(".parquet") for f in files)}
+    before = tables()
+    pieces = corpus_pipeline.run(spark, odd_dir)
+    assert pieces.count() > 0
+    assert {os.path.dirname(f.removeprefix("file://")) for f in pieces.inputFiles()} == tables() - before
 
 
 def test_stages_take_empty_tables(spark, documents, sf01):
