@@ -16,7 +16,7 @@ from lifeboat.llm.mixing import mix_sources
 from lifeboat.llm.near_dup import near_duplicates
 from lifeboat.llm.packing import pack_documents
 from lifeboat.llm.quality_model import score_quality, train_quality_model
-from lifeboat.llm.staging import Staging
+from lifeboat.llm.staging import Staging, working_space
 from lifeboat.llm.text import word_count
 
 
@@ -77,7 +77,8 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = Staging(spark)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for _, stage in STAGES:
-        done = staging.write(stage(spark, docs, data_dir))
+        with working_space(spark):
+            done = staging.write(stage(spark, docs, data_dir))
         staging.drop(docs)
         docs = done
     return docs
