@@ -2,12 +2,13 @@
 
 Hard rules count words, symbols, repeated lines and repeated three-word windows. A document that
 passes them is compared with its language: the Jensen-Shannon distance between its shares of
-character classes, and of common words, and those of all documents of the same language.
+character classes, and of common words, and those of all documents of the same language. Which words
+are common in a language is learned from its documents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifeboat.llm.staging import Staging
@@ -18,13 +19,8 @@ SYMBOLS = r"#*$%&|<>"
 #: Character classes of the histogram; characters in none of them are the last class.
 CLASSES = (r"\p{Ll}", r"\p{Lu}", r"\p{N}", r"[.,;:?'\"()-]", r"[!]", f"[{SYMBOLS}]")
 
-#: Frequent short words of each language; the histogram counts them all, whatever the document's language.
-COMMON_WORDS = {
-    "en": ("the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "was", "with", "on", "be", "by"),
-    "fr": ("le", "la", "les", "des", "et", "un", "une", "que", "qui", "dans", "pour", "sur", "par", "au", "du"),
-    "de": ("der", "die", "das", "und", "den", "von", "zu", "mit", "sich", "des", "auf", "ist", "ein", "eine", "dem"),
-    "es": ("el", "los", "las", "que", "en", "y", "se", "del", "por", "con", "no", "una", "su", "para", "lo"),
-}
+#: So many words of each language, those found in most of its documents, are its common words.
+COMMON_WORDS = 15
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -35,7 +31,7 @@ MAX_CLASS_DISTANCE = 0.30
 #: Share of the distance that a text without any common word has from the same language.
 MAX_WORD_SHARE = 0.85
 #: The word distance rejects only texts in which the language has this many common words on average. Where
-#: they are rarer, as in languages that COMMON_WORDS doesn't list, good texts lack them too.
+#: they are rarer, as in languages with few documents, good texts lack them too.
 MIN_EXPECTED_COMMON = 12
 
 
@@ -75,22 +71,28 @@ def with_repeated_words(df: DataFrame, tokens: str, out: str, width: int = 3) ->
     )
 
 
-def _common_words() -> list[str]:
-    return list(dict.fromkeys(word for listed in COMMON_WORDS.values() for word in listed))
+def common_words(docs: DataFrame) -> DataFrame:
+    """The common words of every language: ``word_lang`` and the array ``common_words``.
+
+    Takes ``tokens`` and ``lang``. A word counts once for each document, so that one document can't
+    make it common by repeating it; ties go to the smaller word.
+    """
+    found = docs.select("lang", F.explode(F.array_distinct("tokens")).alias("word")).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    top = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= COMMON_WORDS)
+    return top.groupBy(F.col("lang").alias("word_lang")).agg(F.sort_array(F.collect_list("word")).alias("common_words"))
 
 
-def _word_histogram(tokens: str) -> Column:
-    """Occurrences of each common word, then of all other words.
+def _word_histogram(tokens: str, common: str) -> Column:
+    """Occurrences of each word of the array column ``common`` in ``tokens``, then of all other words.
 
     Each common word is written as one letter of a string, and letters are counted by deletion.
     """
-    common = _common_words()
-    letters = [chr(0x100 + i) for i in range(len(common))]
-    letter_of = F.create_map(*[F.lit(x) for pair in zip(common, letters) for x in pair])
-    found = F.filter(tokens, lambda w: w.isin(common))
-    written = F.array_join(F.transform(found, lambda w: F.element_at(letter_of, w)), "")
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"[:COMMON_WORDS]
+    found = F.filter(tokens, lambda w: F.array_contains(common, w))
+    written = F.array_join(F.transform(found, lambda w: F.substring(F.lit(letters), F.array_position(common, w).cast("int"), F.lit(1))), "")
     counts = lambda s: F.array(*[F.length(s) - F.length(F.replace(s, F.lit(x), F.lit(""))) for x in letters], F.size(tokens) - F.length(s))
-    return F.get(F.transform(F.array(written), counts), 0)
+    return F.get(F.transform(F.array(F.coalesce(written, F.lit(""))), counts), 0)
 
 
 def _class_histogram(flat: str) -> Column:
@@ -139,7 +141,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     A document fails the hard rules with fewer than 50 words, or if over half of its words lie in
     repeated three-word windows. Distances are null, and do not reject, for texts under the minimum
     lengths. The limit of the word distance follows from the language: a text without its common words
-    is beyond it. Null and empty texts have no words and fail. Null languages form a group of their own.
+    is beyond it. A language's common words are those found in most of its documents. Null and empty texts have no words and fail. Null languages form a group of their own.
     Repeated rows get equal results; an empty table gives an empty result.
     """
     has_word = lambda line: line.rlike(r"[^\x20\x09-\x0D]")
@@ -147,14 +149,15 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         "doc_id", "lang", words(F.col("text")).alias("tokens"), without_spaces(F.col("text")).alias("flat"),
         F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), has_word).alias("lines"),
     )
+    read = read.join(common_words(read.select("lang", "tokens")), F.col("lang").eqNullSafe(F.col("word_lang")), "left")
     counted = with_repeated_words(read, "tokens", "n_repeat_words").select(
         "doc_id", "lang", F.size("tokens").cast("long").alias("n_words"), F.length("flat").cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), "n_repeat_words",
-        _class_histogram("flat").alias("classes"), _word_histogram("tokens").alias("common"),
+        _class_histogram("flat").alias("classes"), _word_histogram("tokens", "common_words").alias("common"),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     rows = Staging(docs.sparkSession).write(counted.withColumn("base_failed", failed))
-    references = _references(rows, {"classes": len(CLASSES) + 1, "common": len(_common_words()) + 1})
+    references = _references(rows, {"classes": len(CLASSES) + 1, "common": COMMON_WORDS + 1})
     distance = lambda name: jensen_shannon(F.col(name).cast("array<double>"), F.col(f"{name}_of_lang"))
     class_distance = F.when(F.col("word_chars") >= MIN_CHARS, distance("classes"))
     word_distance = F.when(F.col("n_words") >= MIN_COMPARED_WORDS, distance("common"))

@@ -2,7 +2,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from lifeboat.llm.quality_rules import COMMON_WORDS, MAX_CLASS_DISTANCE, judge_quality, jensen_shannon
+from pyspark.sql import functions as F
+from lifeboat.llm.quality_rules import COMMON_WORDS, MAX_CLASS_DISTANCE, common_words, jensen_shannon, judge_quality
 
 
 def by_hand(text):
@@ -45,18 +46,26 @@ def test_clean_documents_stay_and_junk_goes(spark, documents, sf01):
 
 
 def test_texts_without_common_words_go_by_word_distance_alone(make_docs, documents):
-    common = {w for listed in COMMON_WORDS.values() for w in listed}
+    learned = common_words(documents.select("lang", F.split("text", r"\s+").alias("tokens"))).where("word_lang is not null")
+    common = {r.word_lang: set(r.common_words) for r in learned.collect()}
     rows = [tuple(r) for r in documents.select("doc_id", "text", "lang", "source").collect()]
     bare = []
-    for lang in COMMON_WORDS:
+    for lang in common:
         text = next(t for _, t, of, _ in rows if of == lang and t and len(t) > 3000 and not by_hand(t)[-1])
         # Made up for the test: a real text whose common words were taken out.
-        bare.append((-1 - len(bare), " ".join(w for w in text.split() if w not in common), lang, None))
+        bare.append((-1 - len(bare), " ".join(w for w in text.split() if w not in common[lang]), lang, None))
     found = judge_quality(make_docs(rows + bare)).where("doc_id < 0").collect()
-    assert len(found) == len(COMMON_WORDS)
+    assert len(found) == len(common) >= 4
     assert all(not r.base_failed and r.class_distance < MAX_CLASS_DISTANCE and not r.kept for r in found)
 
 
+def test_common_words_are_those_of_most_documents(spark):
+    rows = [("x", ["b"] * 9 + [f"w{i}"]) for i in range(3)] + [("x", ["a", f"v{i}"]) for i in range(4)] + [("x", ["z"] * 99), (None, ["a", "b"]), ("y", [])]
+    found = {r.word_lang: r.common_words for r in common_words(spark.createDataFrame(rows, "lang string, tokens array<string>")).collect()}
+    seen = Counter(w for lang, tokens in rows if lang == "x" for w in set(tokens))
+    assert found == {"x": sorted(sorted(seen, key=lambda w: (-seen[w], w))[:COMMON_WORDS]), None: ["a", "b"]}
+
+
 def test_languages_with_hardly_any_common_words_stay(make_docs):
     letters = str.maketrans("0123456789", "aeioukstln")
     text = lambda i: " ".join(f"sana{i * 1000 + k}" for k in range(150)).translate(letters)
