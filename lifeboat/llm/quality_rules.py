@@ -149,14 +149,17 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         "doc_id", "lang", words(F.col("text")).alias("tokens"), without_spaces(F.col("text")).alias("flat"),
         F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), has_word).alias("lines"),
     )
-    read = read.join(common_words(read.select("lang", "tokens")), F.col("lang").eqNullSafe(F.col("word_lang")), "left")
+    staging = Staging(docs.sparkSession)
+    # Written first: Spark then knows how small the table is, and leaves the texts where they are.
+    learned = staging.write(common_words(read.select("lang", "tokens")).coalesce(1))
+    read = read.join(learned, F.col("lang").eqNullSafe(F.col("word_lang")), "left")
     counted = with_repeated_words(read, "tokens", "n_repeat_words").select(
         "doc_id", "lang", F.size("tokens").cast("long").alias("n_words"), F.length("flat").cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), "n_repeat_words",
         _class_histogram("flat").alias("classes"), _word_histogram("tokens", "common_words").alias("common"),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    rows = Staging(docs.sparkSession).write(counted.withColumn("base_failed", failed))
+    rows = staging.write(counted.withColumn("base_failed", failed))
     references = _references(rows, {"classes": len(CLASSES) + 1, "common": COMMON_WORDS + 1})
     distance = lambda name: jensen_shannon(F.col(name).cast("array<double>"), F.col(f"{name}_of_lang"))
     class_distance = F.when(F.col("word_chars") >= MIN_CHARS, distance("classes"))
