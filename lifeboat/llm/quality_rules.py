@@ -72,7 +72,7 @@ def with_repeated_words(df: DataFrame, tokens: str, out: str, width: int = 3) ->
 
 
 def common_words(docs: DataFrame) -> DataFrame:
-    """The common words of every language: ``word_lang`` and the array ``common_words``.
+    """The common words of every language: ``word_lang``, the array ``common_words`` and ``longest``, the bytes of the longest.
 
     Takes ``tokens`` and ``lang``. A word counts once for each document, so that one document can't
     make it common by repeating it; ties go to the smaller word.
@@ -80,19 +80,22 @@ def common_words(docs: DataFrame) -> DataFrame:
     found = docs.select("lang", F.explode(F.array_distinct("tokens")).alias("word")).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     top = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= COMMON_WORDS)
-    return top.groupBy(F.col("lang").alias("word_lang")).agg(F.sort_array(F.collect_list("word")).alias("common_words"))
+    return top.groupBy(F.col("lang").alias("word_lang")).agg(
+        F.sort_array(F.collect_list("word")).alias("common_words"), F.max(F.octet_length("word")).alias("longest"))
 
 
-def _word_histogram(tokens: str, common: str) -> Column:
+def _word_histogram(tokens: str, common: str, longest: str) -> Column:
     """Occurrences of each word of the array column ``common`` in ``tokens``, then of all other words.
 
-    Each common word is written as one letter of a string, and letters are counted by deletion.
+    Each common word is written as one letter of a string, and letters are counted by deletion. Only
+    words of at most ``longest`` bytes are looked up; those not found are written as a space.
     """
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"[:COMMON_WORDS]
-    found = F.filter(tokens, lambda w: F.array_contains(common, w))
-    written = F.array_join(F.transform(found, lambda w: F.substring(F.lit(letters), F.array_position(common, w).cast("int"), F.lit(1))), "")
+    letter = lambda w: F.substring(F.lit(" " + letters), F.array_position(common, w).cast("int") + 1, F.lit(1))
+    short = F.filter(tokens, lambda w: F.octet_length(w) <= F.col(longest))
+    written = F.coalesce(F.replace(F.array_join(F.transform(short, letter), ""), F.lit(" "), F.lit("")), F.lit(""))
     counts = lambda s: F.array(*[F.length(s) - F.length(F.replace(s, F.lit(x), F.lit(""))) for x in letters], F.size(tokens) - F.length(s))
-    return F.get(F.transform(F.array(F.coalesce(written, F.lit(""))), counts), 0)
+    return F.get(F.transform(F.array(written), counts), 0)
 
 
 def _class_histogram(flat: str) -> Column:
@@ -156,7 +159,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     counted = with_repeated_words(read, "tokens", "n_repeat_words").select(
         "doc_id", "lang", F.size("tokens").cast("long").alias("n_words"), F.length("flat").cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), "n_repeat_words",
-        _class_histogram("flat").alias("classes"), _word_histogram("tokens", "common_words").alias("common"),
+        _class_histogram("flat").alias("classes"), _word_histogram("tokens", "common_words", "longest").alias("common"),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     rows = staging.write(counted.withColumn("base_failed", failed))

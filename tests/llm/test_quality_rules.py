@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from lifeboat.llm.quality_rules import COMMON_WORDS, MAX_CLASS_DISTANCE, common_words, jensen_shannon, judge_quality
+from lifeboat.llm.quality_rules import COMMON_WORDS, MAX_CLASS_DISTANCE, _word_histogram, common_words, jensen_shannon, judge_quality
 
 
 def by_hand(text):
@@ -66,6 +66,14 @@ def test_common_words_are_those_of_most_documents(spark):
     assert found == {"x": sorted(sorted(seen, key=lambda w: (-seen[w], w))[:COMMON_WORDS]), None: ["a", "b"]}
 
 
+def test_word_histogram(spark):
+    rows = [(["b", "long", "a", "b", "é"], ["a", "b", "é"], 2), (["c"], ["a"], 1), ([], ["a"], 1), (["a"], None, None)]
+    docs = spark.createDataFrame(rows, "tokens array<string>, common array<string>, longest int")
+    counts = [r[0] for r in docs.select(_word_histogram("tokens", "common", "longest")).collect()]
+    rest = [0] * (COMMON_WORDS - 3)
+    assert counts == [[1, 2, 1, *rest, 1], [0, 0, 0, *rest, 1], [0, 0, 0, *rest, 0], [0, 0, 0, *rest, 1]]
+
+
 def test_languages_with_hardly_any_common_words_stay(make_docs):
     letters = str.maketrans("0123456789", "aeioukstln")
     text = lambda i: " ".join(f"sana{i * 1000 + k}" for k in range(150)).translate(letters)
