@@ -1,6 +1,7 @@
 """Splitting, label indexing, training, scoring and evaluation of binary classifiers.
 
-Models are MLlib pipelines (feature assembler, label indexer, classifier). The
+Models are MLlib pipelines (feature assembler, label indexer, classifier). A
+random forest fitted on many rows has one classifier for each tree. The
 label indexer orders labels by descending frequency, so a classifier predicts
 label *indices*; :func:`score` always decodes them back to the raw labels
 before anything is compared with the label column.
@@ -10,13 +11,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import add, and_
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
     NaiveBayes,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
@@ -88,8 +94,9 @@ class TrainingSet:
     """Training rows of coded features, kept for several fits.
 
     ``rows`` holds each distinct combination of features and label once, its number of rows as
-    ``weight``. Where every row matters by itself, as in bootstrap samples, ``repeated`` gives
-    them back one by one. Both have a placement and order that depend on the values alone, so a
+    ``weight``. Where every row matters by itself, as in the bootstrap samples of a forest,
+    ``repeated`` gives them back one by one; ``bootstrapped`` draws the samples of many rows as
+    numbers of repeats. All have a placement and order that depend on the values alone, so a
     seeded fit gives the same model however the input was partitioned.
     """
 
@@ -107,6 +114,24 @@ class TrainingSet:
             partitions_for(self.total), *values, "_block").sortWithinPartitions(*values, "_block")
         return placed.select("features", "label", F.explode(F.array_repeat(F.lit(1.0), F.col("_size"))).alias("weight"))
 
+    def bootstrapped(self, seed: int, samples: int) -> DataFrame:
+        """The combinations with ``drawn``, how often each of the bootstrap samples holds them.
+
+        A sample takes every row a Poisson(1) number of times, so a combination of n equal rows
+        comes a Poisson(n) number of times.
+        """
+
+        @F.pandas_udf("array<double>")
+        def draws(weight: pd.Series, mark: pd.Series) -> pd.Series:
+            return pd.Series([
+                np.random.default_rng(m & 0xFFFFFFFFFFFFFFFF).poisson(w, samples).astype(float) for w, m in zip(weight, mark)
+            ])
+
+        values = [c for c in self.rows.columns if c not in ("features", "weight")]
+        mark = F.xxhash64(F.lit(seed), *values)
+        few = self.rows.coalesce(-(-self.rows.count() // PARTITION_ROWS))
+        return few.select("features", "label", draws("weight", mark).alias("drawn"))
+
     def release(self) -> None:
         self.rows.unpersist()
 
@@ -139,8 +164,33 @@ def prepare(df: DataFrame, features: Sequence[str], label: str) -> TrainingSet:
 
 def fit(training: TrainingSet, algo: str, seed: int) -> PipelineModel:
     """Train ``algo`` on the prepared rows; the result scores raw feature rows."""
-    model = classifier(algo, seed).fit(training.repeated() if algo == "random_forest" else training.rows)
-    return PipelineModel(stages=[*training.prep.stages, model])
+    if algo != "random_forest":
+        models = [classifier(algo, seed).fit(training.rows)]
+    elif training.total <= PARTITION_ROWS:
+        models = [classifier(algo, seed).fit(training.repeated())]
+    else:
+        models = grow_trees(training, seed)
+    return PipelineModel(stages=[*training.prep.stages, *models])
+
+
+def grow_trees(training: TrainingSet, seed: int) -> list[RandomForestClassificationModel]:
+    """The trees of a random forest as forests of one, each on its own bootstrap sample.
+
+    The samples are weights of the distinct combinations, so the work doesn't grow with the rows.
+    """
+    forest = classifier("random_forest", seed)
+    trees = forest.getNumTrees()
+    samples = training.bootstrapped(seed, trees).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def tree(number: int) -> RandomForestClassificationModel:
+        sample = samples.select("features", "label", F.col("drawn")[number].alias("weight")).where("weight > 0")
+        single = {forest.numTrees: 1, forest.bootstrap: False, forest.featureSubsetStrategy: "sqrt", forest.seed: seed + number}
+        return forest.copy(single).fit(sample)
+
+    try:
+        return run_concurrently(lambda i=i: tree(i) for i in range(trees))
+    finally:
+        samples.unpersist()
 
 
 def fit_all(df: DataFrame, features: Sequence[str], label: str, seed: int, algorithms: Sequence[str] = ALGORITHMS) -> dict[str, PipelineModel]:
@@ -167,22 +217,44 @@ def score_each(models: dict[str, PipelineModel], df: DataFrame, features: Sequen
     """The ``keep`` columns and, for every model, a struct of its name with ``prediction`` (int) and
     ``probability`` (of raw label 1), both null when a feature is null.
 
-    All models score one read of ``df``. Rows with a missing feature are scored with zeros in its
-    place and then masked, so the job never fails on them and streaming inputs can be scored too.
+    Few combinations of codes occur, and a prediction depends on nothing else. So the models score
+    each combination once, and the rows look theirs up. ``df`` is read twice. A stream cannot know
+    its combinations beforehand; there every row is scored.
+    """
+    if df.isStreaming:
+        return _score_rows(models, df, features, keep)
+    codes = [f"_code{i}" for i in range(len(features))]
+    known = _score_rows(models, df.select(*features).distinct(), features, features).toDF(*codes, *models)
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(code)) for c, code in zip(features, codes)])
+    return df.join(F.broadcast(known), same, "left").select(*keep, *models)
+
+
+def _score_rows(models: dict[str, PipelineModel], df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """:func:`score_each` by a projection of ``df``.
+
+    Rows with a missing feature are scored with zeros in its place and then masked, so the job
+    never fails on them. A forest of several classifiers gives the mean of their probabilities.
     """
     values = F.array(*[F.coalesce(F.col(c), F.lit(0)).cast("double") for c in features])
     scored = df.select(*keep, complete_rows(df, features).alias("_complete"), array_to_vector(values).alias("_features"))
     for name, model in models.items():
-        labels = labels_of(model)
-        classes = model.stages[2].copy()
-        classes.setFeaturesCol("_features").setPredictionCol("_index").setProbabilityCol("_chances").setRawPredictionCol("_raw")
+        labels, trees = labels_of(model), model.stages[2:]
+        for i, tree in enumerate(trees):
+            classes = tree.copy()
+            classes.setFeaturesCol("_features").setPredictionCol("_index").setProbabilityCol(f"_chances{i}").setRawPredictionCol("_raw")
+            scored = classes.transform(scored).drop("_raw", *["_index"][: len(trees) - 1])
+        chances = [vector_to_array(F.col(f"_chances{i}")) for i in range(len(trees))]
+        mean = [reduce(add, [c[k] for c in chances]) / len(trees) for k in range(len(labels))]
+        if len(trees) > 1:
+            # The first of the likeliest labels, as a single classifier has it.
+            scored = scored.withColumn("_index", F.array_position(F.array(*mean), F.array_max(F.array(*mean))) - 1)
         raw = F.array(*[F.lit(int(float(v))) for v in labels])
         prediction = F.element_at(raw, F.col("_index").cast("int") + 1).cast("int")
-        survived = vector_to_array(F.col("_chances"))[labels.index("1")] if "1" in labels else F.lit(0.0)
-        scored = classes.transform(scored).withColumn(name, F.struct(
+        survived = mean[labels.index("1")] if "1" in labels else F.lit(0.0)
+        scored = scored.withColumn(name, F.struct(
             F.when(F.col("_complete"), prediction).alias("prediction"),
             F.when(F.col("_complete"), survived).cast("double").alias("probability"),
-        )).drop("_index", "_chances", "_raw")
+        )).drop("_index", *[f"_chances{i}" for i in range(len(trees))])
     return scored.drop("_complete", "_features")
 
 

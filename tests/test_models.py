@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from compare import duck_rows, spark_rows
 from lifeboat.operators import models as ml
@@ -108,6 +111,24 @@ def test_predictions_are_decoded_when_label_one_is_the_majority(spark):
     training.release()
 
 
+def test_forest_on_very_many_rows(spark, sf001):
+    """Every passenger counted 100 million times: only counts can be trained on, and they give the same forest but for chance."""
+    features = spark.createDataFrame(mo.build_feature_table(spark, sf001).collect())
+    training = ml.prepare(features, m.FEATURES, m.LABEL)
+    many = replace(training, rows=training.rows.withColumn("weight", F.col("weight") * 1e8), total=training.total * 10**8)
+    few, drawn, again = (ml.fit(t, "random_forest", 1) for t in (training, many, many))
+    assert len(drawn.stages[2:]) == 20
+    # Counts of n equal rows are spread as n draws are.
+    draws = [(r.weight, n) for r in many.bootstrapped(1, 20).join(many.rows, ["features", "label"]).collect() for n in r.drawn]
+    assert 0.7 < sum((n - w) ** 2 / w for w, n in draws) / len(draws) < 1.3
+    scored = [{r[m.ID]: r for r in ml.score(f, features, m.FEATURES, [m.ID]).collect()} for f in (few, drawn, again)]
+    assert scored[1] == scored[2] and len(scored[0]) == features.count()
+    known = [i for i, r in scored[0].items() if r.probability is not None]
+    assert all(scored[1][i].prediction == (scored[1][i].probability > 0.5) for i in known if scored[1][i].probability != 0.5)
+    assert sum(abs(scored[0][i].probability - scored[1][i].probability) for i in known) / len(known) < 0.1
+    training.release()
+
+
 def test_accuracy_counts_missing_predictions_as_wrong(spark):
     rows = [(1, 1, 1), (2, 0, None), (3, 0, 1), (4, 1, 1)]
     df = spark.createDataFrame(rows, "PassengerId long, Survived int, prediction int")
