@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lifeboat.functions.codes import extract_token
 from lifeboat.operators.dedupe import drop_copies
 from lifeboat.workspace import SCHEMA_PREFIX, working_table
 
@@ -118,8 +119,14 @@ def passengers(spark: SparkSession, data_dir: str, table: str = "manifest", colu
 
 
 def stored_passengers(spark: SparkSession, data_dir: str, columns) -> AbstractContextManager[DataFrame]:
-    """The passengers of the manifest as a written table, for the steps of one run that read them repeatedly."""
-    return working_table(passengers(spark, data_dir, columns=columns))
+    """The passengers of the manifest as a written table, for the steps of one run that read them repeatedly.
+
+    ``Name`` holds the name's title alone, all that features use: it is looked for once, not by every step.
+    """
+    rows = read_table(spark, data_dir, "manifest").select(ID, *[c for c in columns if c != ID])
+    if "Name" in rows.columns:
+        rows = rows.withColumn("Name", extract_token("Name", TITLE_PATTERN, 1))
+    return working_table(drop_copies(rows, ID))
 
 
 def fingerprint(spark: SparkSession, data_dir: str, table: str = "manifest") -> str:
