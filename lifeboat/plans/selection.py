@@ -28,11 +28,11 @@ def cross_validated_predictions(spark: SparkSession, data_dir: str, passengers:
     """Every passenger's fold and the four models' predictions, each made without that fold's passengers.
 
     Per fold, feature statistics and models are fitted on the other folds' passengers only. The
-    folds' jobs run side by side. ``passengers`` is a written table. Returns the written table
+    folds' jobs run side by side, each on the stored rows of its folds. Returns the written table
     with the id, label, ``fold`` and a struct per model.
     """
-    dealt = passengers.withColumn("fold", fold_column(m.ID, seed, folds))
     with ExitStack() as fitted:
+        dealt = fitted.enter_context(working_table(passengers.withColumn("fold", fold_column(m.ID, seed, folds)), by=["fold"]))
 
         def fold(number: int):
             def task() -> DataFrame:

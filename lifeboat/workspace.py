@@ -22,7 +22,7 @@ import hashlib
 import os
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,9 +118,12 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return max((str(f.getPath().getParent().toString()) for f in fs.globStatus(pattern) or []), default=None)
 
 
-def write_files(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` to a new folder and return a read of it, which cuts the lineage."""
-    df.write.parquet(folder)
+def write_files(df: DataFrame, folder: str, by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` to a new folder and return a read of it, which cuts the lineage.
+
+    Rows with different values of the columns ``by``, the last ones, lie in different files.
+    """
+    df.write.partitionBy(*by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -145,12 +148,12 @@ def delete_files(spark: SparkSession, folder: str) -> None:
 
 
 @contextmanager
-def working_table(df: DataFrame) -> Iterator[DataFrame]:
+def working_table(df: DataFrame, by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """``df`` as a written table that several steps of one run read; deleted when the block ends."""
     spark = df.sparkSession
     folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/work-{uuid.uuid4().hex}"
     try:
-        yield write_files(df, folder)
+        yield write_files(df, folder, by)
     finally:
         delete_files(spark, folder)
 
