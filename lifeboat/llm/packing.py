@@ -189,13 +189,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
     if not keep_ids:
         return placed.drop("row")
 
-    @F.pandas_udf("binary")
-    def widened(ids, narrow):
-        return ids.where(~narrow, ids.map(lambda x: np.frombuffer(x, "<u2").astype("<u4").tobytes()))
-
+    # Two bytes are four hexadecimal digits. Rows are widened one at a time: whole batches of ids would fill the memory.
+    widened = F.unhex(F.regexp_replace(F.hex("ids"), "(.{4})", "$10000"))
     # The ids take part in this one exchange only.
     joined = placed.join(pieces.select("row", "narrow", "ids"), "row")
-    return joined.withColumn("ids", widened("ids", "narrow")).drop("row", "narrow")
+    return joined.withColumn("ids", F.when(F.col("narrow"), widened).otherwise(F.col("ids"))).drop("row", "narrow")
 
 
 def packed_sequences(pieces: DataFrame) -> DataFrame:

@@ -81,6 +81,14 @@ def test_whole_table_round_trip(table, request):
         assert tokens[p.sequence_id][4 * p.offset : 4 * (p.offset + p.length)] == p.ids
 
 
+def test_ids_are_not_gathered_in_batches(make_docs, capsys):
+    """Batches of 10,000 pieces with their ids take hundreds of megabytes for each running task."""
+    packed = pack_documents(make_docs(["a few words", "größer " * 3000]), keep_ids=True)
+    packed.explain()
+    assert "Python" not in capsys.readouterr().out
+    assert all(len(p.ids) == 4 * p.length for p in packed.collect())
+
+
 def test_odd_rows(make_docs):
     rng = random.Random(2)
     texts = [None, "", " \n", "é x y\x1cz", "don't stop, ÉA!", "wörter " * 30000, "ÀÖ Ÿ ßa. e\u0301t ΑΣ. İx ﬁ, ÷ × ÿ,, \xadx", "<|endoftext|>"] + ["a " * rng.randrange(9) for _ in range(4000)]
