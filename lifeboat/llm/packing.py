@@ -13,12 +13,13 @@ lengths, ranks the pieces within each length, and looks up every piece's place i
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from bisect import bisect_left, insort
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from lifeboat.llm.word_hashes import slices
 
 CAPACITY = 2048
 END = 0
-CACHED_WORDS = 400_000
+TEXT_BYTES, PART_BYTES = 8 << 20, 1 << 17
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, narrow boolean, ids binary"
 
@@ -64,22 +65,37 @@ def plan_steps(counts: dict[int, int], capacity: int) -> list[tuple[int, int, in
     return runs
 
 
-def _byte_letters() -> list[str]:
-    """The letter that byte-level vocabularies write for each byte: itself if printable, else one from U+0100 on."""
+def _byte_letters() -> np.ndarray:
+    """Code of the letter that byte-level vocabularies write for each byte: itself if printable, else one from U+0100 on.
+
+    Line feeds stay as they are.
+    """
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = iter(range(256, 512))
-    return [chr(b if b in printable else next(others)) for b in range(256)]
+    letters = np.array([b if b in printable else next(others) for b in range(256)], "<u4")
+    letters[10] = 10
+    return letters
+
+
+def encode_lists(lists: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each list's strings in a row; ``encode`` gets every distinct string once."""
+    strings = lists.flatten().dictionary_encode()
+    ids = encode(strings.dictionary).take(strings.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(lists.offsets), ids.values)
 
 
 class WordEncoder:
-    """Token ids of single words, each distinct word encoded once.
+    """Token ids of single words.
 
-    Most words are Latin letters and perhaps a comma or full stop. Their parts go straight to the
-    vocabulary's merges, which is several times faster than the tokenizer's full path. The latter takes all
-    other words, and all words if the two differ on a few samples.
+    Most words are Latin letters, perhaps with ASCII punctuation around them. Their letters and their
+    punctuation go straight to the vocabulary's merges, which is several times faster than the tokenizer's
+    full path. The latter takes all other words, and all words if the two differ on a few samples.
     """
 
-    LATIN = re.compile("([a-zß-öø-ÿ]+)([.,]?)")
+    LETTERS, MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]", r"[!-/:-@\[-`{-~]"
+    # An apostrophe before letters is no mark of its own: tokenizers keep endings such as 'll together.
+    WORD = rf"^([!-&(-/:-@\[-`{{-~]*)({LETTERS}+)({MARKS}*)$"
+    PART = f"^({LETTERS}+|{MARKS}+)$"
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -87,38 +103,34 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model, self.letters = self.tokenizer.model, _byte_letters()
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
-        samples = ["Été,", "words", "A.", "größer"]
-        self.direct = [self._parts(w) for w in samples] == self._full(samples)
-
-    def _full(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-
-    def _part(self, text: str) -> bytes:
-        ids = self.parts.get(text)
-        if ids is None:
-            written = text if text.isascii() else "".join([self.letters[b] for b in text.encode()])
-            ids = self.parts[text] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(written)])
-        return ids
-
-    def _parts(self, word: str) -> bytes | None:
-        found = self.LATIN.fullmatch(word.lower())
-        return self._part(found[1]) + self._part(found[2]) if found else None
-
-    def learn(self, texts: list[list[bytes]]) -> dict[bytes, bytes]:
-        """Ids of at least the words in ``texts``."""
-        if len(self.words) > CACHED_WORDS:
-            self.words, self.parts = {}, {"": b""}
-        rest = []
-        for word in set().union(*texts).difference(self.words):
-            ids = self._parts(word.decode()) if self.direct else None
-            if ids is None:
-                rest.append(word)
-            else:
-                self.words[word] = ids
-        self.words.update(zip(rest, self._full([w.decode() for w in rest])))
-        return self.words
+        samples = pa.array(["Été,", "words", "A.", "größer", '("so")...', "--"])
+        self.direct = True
+        self.direct = self.encode(samples).to_pylist() == self._full(samples.to_pylist())
+
+    def _full(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _merged(self, parts: list[str]) -> list[list[int]]:
+        lines = np.frombuffer("\n".join(parts).lower().encode(), np.uint8)
+        written = self.letters[lines].tobytes().decode("utf-32-le").split("\n")
+        return [[t.id for t in self.model.tokenize(p)] for p in written]
+
+    def _part_ids(self, parts: pa.Array) -> pa.ListArray:
+        done = []
+        for begin, stop in slices(parts, PART_BYTES):
+            some = parts.slice(begin, stop - begin)
+            plain = pc.and_(pc.match_substring_regex(some, self.PART), self.direct)
+            merged = iter(self._merged(some.filter(plain).to_pylist()))
+            rest = iter(self._full(some.filter(pc.invert(plain)).to_pylist()))
+            done.append(pa.array([next(merged if p else rest) for p in plain.to_pylist()], pa.list_(pa.uint32())))
+        return pa.concat_arrays(done)
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word."""
+        if not self.direct:
+            return self._part_ids(words)
+        parts = pc.ascii_trim_whitespace(pc.replace_substring_regex(words, self.WORD, r"\1 \2 \3"))
+        return encode_lists(pc.ascii_split_whitespace(parts), self._part_ids)
 
 
 def _stored(ids: bytes) -> tuple[bool, bytes]:
@@ -131,20 +143,21 @@ def _stored(ids: bytes) -> tuple[bool, bytes]:
 def _tokenised(tokenizer_path: str, capacity: int, keep_ids: bool):
     """Tasks that turn texts into pieces of at most ``capacity`` ids.
 
-    The tokenizer drops white space and never joins across it, so each distinct word is encoded once
-    and texts are put together from the ids of their words.
+    The tokenizer drops white space and never joins across it, so neighbouring texts of about TEXT_BYTES
+    are taken together, each of their distinct words is encoded once, and the texts are put together from
+    the ids of their words.
     """
 
     def run(batches):
         encoder, end = WordEncoder(tokenizer_path), np.uint32(END).tobytes()
         for batch in batches:
-            texts = batch["text"]
-            for begin, stop in slices(texts):
-                words = [(text or "").encode().split() for text in texts.slice(begin, stop - begin).to_pylist()]
-                known = encoder.learn(words)
+            for begin, stop in slices(batch["text"], TEXT_BYTES):
+                texts = pc.fill_null(batch["text"].slice(begin, stop - begin), "")
+                found = encode_lists(pc.ascii_split_whitespace(texts), encoder.encode)
+                numbers, bounds = found.values.to_numpy(), found.offsets.to_pylist()
                 rows = []
-                for doc_id, found in zip(batch["doc_id"].slice(begin, stop - begin).to_pylist(), words):
-                    ids = b"".join(map(known.__getitem__, found)) + end
+                for doc_id, first, last in zip(batch["doc_id"].slice(begin, stop - begin).to_pylist(), bounds, bounds[1:]):
+                    ids = numbers[first:last].tobytes() + end
                     for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[start : start + 4 * capacity]
                         narrow, kept = _stored(part) if keep_ids else (None, None)

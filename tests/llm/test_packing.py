@@ -4,10 +4,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from lifeboat.llm.packing import pack_documents, packed_sequences, plan_steps
+from lifeboat.llm.packing import WordEncoder, pack_documents, packed_sequences, plan_steps
 
 CAPACITY = 2048
 
@@ -81,6 +82,20 @@ def test_whole_table_round_trip(table, request):
         assert tokens[p.sequence_id][4 * p.offset : 4 * (p.offset + p.length)] == p.ids
 
 
+def test_punctuation_keeps_words_off_the_full_path(monkeypatch):
+    """The tokenizer's full path takes several times as long for a word."""
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    full, slow = encoder._full, []
+    monkeypatch.setattr(encoder, "_full", lambda words: slow.extend(words) or full(words))
+    words = ["plain", "(Größe),", "cost$$$", "--", "100%", "it's", "'tis", "H\u0331"]
+    assert encoder.encode(pa.array(words)).to_pylist() == full(words)
+    assert slow == words[4:]
+    # Words made up for the test.
+    rng = random.Random(3)
+    words = ["".join(rng.choices("aHtsmldvreÉßÿŸİΣµ'\"(.-_$19\u0301\u0331\x1c中", k=rng.randrange(9))) for _ in range(5000)]
+    assert encoder.encode(pa.array(words)).to_pylist() == full(words)
+
+
 def test_ids_are_not_gathered_in_batches(make_docs, capsys):
     """Batches of 10,000 pieces with their ids take hundreds of megabytes for each running task."""
     packed = pack_documents(make_docs(["a few words", "größer " * 3000]), keep_ids=True)
